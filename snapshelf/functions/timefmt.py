@@ -48,3 +48,14 @@ def copy_name(name: Column, version: Column) -> Column:
 def dated_schema(schema: Column, ts: Column) -> Column:
     """Dated schema of a version: ``<schema>_<yyyy_MM_dd>`` of ``ts`` in UTC."""
     return F.concat(schema, F.lit("_"), utc_date_tag(ts))
+
+
+def wall_as_instant(wall: Column) -> Column:
+    """The instant whose UTC rendering is the wall time ``wall`` (for APIs,
+    such as event-time watermarks, that take zoned timestamps only)."""
+    return F.from_utc_timestamp(wall.cast("timestamp"), F.current_timezone())
+
+
+def instant_as_wall(ts: Column) -> Column:
+    """Inverse of :func:`wall_as_instant`: the UTC wall time of an instant."""
+    return F.convert_timezone(None, F.lit("UTC"), ts)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshelf.sources import files
 from snapshelf.sources.schemas import NOTICES
 
 NOTICE_COLUMNS = NOTICES.names
@@ -47,13 +48,14 @@ def new_rows(valid: DataFrame, existing: DataFrame) -> DataFrame:
     return valid.join(existing, cond, "left_anti")
 
 
-def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(feed_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+def read_feed(spark: SparkSession, feed_dir: str, skip_load: str | None = None) -> DataFrame | None:
+    """Rows of the feed table, optionally without one load's folder."""
+    if not files.exists(spark, feed_dir):
         return None
-    return spark.read.schema(NOTICES).parquet(feed_dir).select(*NOTICE_COLUMNS)
+    df = spark.read.schema(NOTICES).parquet(feed_dir)
+    if skip_load is not None:
+        df = df.filter(~F.col("_metadata.file_path").contains(f"/load={skip_load}/"))
+    return df.select(*NOTICE_COLUMNS)
 
 
 def append_notices(spark: SparkSession, notices: DataFrame, feed_dir: str, quarantine_dir: str,
@@ -63,9 +65,11 @@ def append_notices(spark: SparkSession, notices: DataFrame, feed_dir: str, quara
     Each load writes its own sub-folder, so a failed load leaves no partial
     rows in the table and a reload of the same files adds nothing.
     """
-    load = load_id or uuid.uuid4().hex
+    load = load_id or f"L{uuid.uuid4().hex}"
     valid, bad = split_notices(notices)
-    existing = read_feed(spark, feed_dir)
+    # A replayed load is compared with everything but its own earlier output,
+    # so replaying it rewrites the same rows instead of dropping them.
+    existing = read_feed(spark, feed_dir, skip_load=load)
     fresh = valid if existing is None else new_rows(valid, existing)
     target = f"{feed_dir}/load={load}"
     fresh.write.mode("overwrite").parquet(target)
