@@ -59,7 +59,7 @@ def latest_versions(object_log: DataFrame) -> DataFrame:
 
 
 def changed_objects(catalog: DataFrame, source_digests: DataFrame, stored_digests: DataFrame,
-                    object_log: DataFrame, empty: F.Column | None = None) -> DataFrame:
+                    object_log: DataFrame, empty: F.Column | None = None, positions: bool = True) -> DataFrame:
     """Source objects a full sync must copy, with the reason, largest first.
 
     ``source_digests``: ``(object_schema, object_name, fingerprint)`` of the
@@ -67,7 +67,8 @@ def changed_objects(catalog: DataFrame, source_digests: DataFrame, stored_digest
     table_version, fingerprint)`` of stored versions.  ``empty`` is the digest
     of an object without rows.  Reasons: ``new`` (never copied),
     ``no_fingerprint`` (latest copy has no recorded digest, e.g. a feed copy),
-    ``changed`` (content digests differ).
+    ``changed`` (content digests differ).  ``positions`` adds the 1-based
+    rank by size (largest first; NULL sizes last).
     """
     latest = latest_versions(object_log)
     src = source_digests.select(*OBJECT_KEY, F.col("fingerprint").alias("_src_fp"))
@@ -82,6 +83,8 @@ def changed_objects(catalog: DataFrame, source_digests: DataFrame, stored_digest
                .when(F.col("target_fingerprint").isNull(), F.lit("no_fingerprint"))
                .when(F.coalesce("_src_fp", empty_fp) != F.coalesce("_tgt_fp", empty_fp), F.lit("changed")))
     picked = rows.select(*OBJECT_KEY, reason.alias("reason"), "bytes").filter(F.col("reason").isNotNull())
+    if not positions:
+        return picked
     ordered = global_positions(picked, [F.col("bytes").desc_nulls_last(), F.col("object_schema").asc(),
                                         F.col("object_name").asc()])
     return ordered.select(*OBJECT_KEY, "reason", "bytes", F.col("position").cast("int").alias("position"))

@@ -75,6 +75,7 @@ class SnapshotStore:
         self.run_log_dir = f"{self.root}/meta/run_log"
         self.published_dir = f"{self.root}/meta/published"
         self._last_id = 0
+        self._log = None
 
     # -- file system --------------------------------------------------------
     def _fs(self, path: str):
@@ -108,11 +109,18 @@ class SnapshotStore:
         return i
 
     def object_log(self) -> DataFrame:
-        """All object-log rows (empty with its schema while nothing is committed)."""
-        if not self.exists(self.log_dir):
-            return self.spark.createDataFrame([], OBJECT_LOG)
-        df = self.spark.read.schema(OBJECT_LOG).option("basePath", self.log_dir).parquet(self.log_dir)
-        return df.select(*OBJECT_LOG.names)
+        """All object-log rows (empty with its schema while nothing is committed).
+
+        The file listing is kept until this store object commits again, so the
+        many steps of one sync do not list the log folder over and over.
+        """
+        if self._log is None:
+            if not self.exists(self.log_dir):
+                self._log = self.spark.createDataFrame([], OBJECT_LOG)
+            else:
+                df = self.spark.read.schema(OBJECT_LOG).option("basePath", self.log_dir).parquet(self.log_dir)
+                self._log = df.select(*OBJECT_LOG.names)
+        return self._log
 
     def run_log(self) -> DataFrame:
         if not self.exists(self.run_log_dir):
@@ -125,11 +133,14 @@ class SnapshotStore:
         out = rows.select(*OBJECT_LOG.names).filter(F.col("run_id") == F.lit(run_id))
         (out.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id").parquet(self.log_dir))
+        self._log = None
 
     def adopt_log(self, rows: DataFrame) -> None:
-        """Take over an existing object log (every run at once, by partition)."""
-        (rows.select(*OBJECT_LOG.names).repartition("run_id").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.log_dir))
+        """Start a new store from an existing object log (all runs in one write)."""
+        if self.exists(self.log_dir):
+            raise FileExistsError(f"{self.log_dir} already holds a log")
+        rows.select(*OBJECT_LOG.names).repartition("run_id").write.partitionBy("run_id").parquet(self.log_dir)
+        self._log = None
 
     def log_call(self, method: str, status: str, message: str, session_id: int,
                  scheduler_session_id: int | None = None, partition_id: int | None = None) -> None:

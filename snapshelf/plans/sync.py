@@ -94,18 +94,29 @@ def _run(store: SnapshotStore, method: str, body: Callable[[int], DataFrame], me
     return out
 
 
-def execute_copies(store: SnapshotStore, plan_df: DataFrame, source_rows: DataFrame, catalog: DataFrame,
-                   source_digests: DataFrame | None, run_id: int, run_ts: dt.datetime,
-                   fingerprint_schemas_off: Sequence[str],
+PLAN_SCHEMA = ("object_schema string, object_name string, request_id long, request_ts timestamp, "
+               "prev_schema_name string, prev_table_version int, curr_schema_name string, "
+               "curr_table_version int, source_row_count long, source_fingerprint string")
+
+
+def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFrame, catalog: DataFrame,
+                   run_id: int, run_ts: dt.datetime, fingerprint_schemas_off: Sequence[str],
                    on_copied: Callable[[list], None] | None, feed_mode: bool) -> DataFrame:
     """Write the planned copies, profile them and commit the run.  Returns
-    the committed rows of the run (empty when nothing was planned)."""
-    plan = plan_df.collect()
+    the committed rows of the run (empty when nothing was planned).
+
+    ``planned`` is evaluated exactly once: its rows (one per object to copy)
+    are collected and every later step uses a small frame rebuilt from that
+    list, so the profiling of the source is never repeated.
+    """
+    spark = store.spark
+    plan = planned.select(*[c.split()[0] for c in PLAN_SCHEMA.split(", ")]).collect()
     if not plan:
         return store.object_log().limit(0)
+    plan_df = spark.createDataFrame(plan, PLAN_SCHEMA)
     log = store.object_log()
     logged = (log.filter(F.col("action") == "CREATE")
-                 .join(plan_df.select(*OBJECT_KEY, "curr_schema_name", "curr_table_version"),
+                 .join(F.broadcast(plan_df.select(*OBJECT_KEY, "curr_schema_name", "curr_table_version")),
                        OBJECT_KEY + ["curr_schema_name", "curr_table_version"], "left_semi").limit(1).collect())
     if logged:
         raise RuntimeError(f"refusing to overwrite logged version {logged[0]['curr_schema_name']}."
@@ -122,17 +133,12 @@ def execute_copies(store: SnapshotStore, plan_df: DataFrame, source_rows: DataFr
     cat = user_objects(catalog).select(*OBJECT_KEY, F.col("last_altered").alias("source_commit_ts"),
                                        F.col("bytes").alias("source_bytes"))
     full = plan_df.join(cat, OBJECT_KEY, "left").join(prof, OBJECT_KEY, "left")
-    if source_digests is not None and not feed_mode:
-        full = full.join(source_digests.select(*OBJECT_KEY, F.col("row_count").alias("source_row_count"),
-                                               F.col("fingerprint").alias("source_fingerprint")),
-                         OBJECT_KEY, "left")
-    else:
-        counts = source_rows.join(plan_df.select(*OBJECT_KEY), OBJECT_KEY, "left_semi").groupBy(*OBJECT_KEY).agg(
-            F.count(F.lit(1)).alias("source_row_count"))
-        full = full.join(counts, OBJECT_KEY, "left").withColumn("source_fingerprint", F.lit(None).cast("string"))
+    if feed_mode:
+        # No content profile in feed mode: the rows copied are the rows read.
+        full = full.withColumn("source_row_count", F.col("target_row_count"))
     fp_on = F.lit(not feed_mode) & ~off
-    full = full.select(
-        "*", F.lit(run_ts).cast("timestamp").alias("target_commit_ts"), fp_on.alias("fingerprint_check"))
+    full = full.select("*", F.lit(run_ts).cast("timestamp").alias("target_commit_ts"),
+                       fp_on.alias("fingerprint_check"))
     full = (full.withColumn("source_fingerprint", F.when(fp_on, F.col("source_fingerprint")))
                 .withColumn("target_fingerprint", F.when(fp_on, F.col("target_fingerprint")))
                 .withColumn("source_row_count", F.coalesce("source_row_count", F.lit(0)).cast("long"))
@@ -172,12 +178,15 @@ def sync_full(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, sou
         cols = content_columns(source_rows)
         src = object_digests(source_rows)
         stored = _stored_digests(store, log, source_rows)
-        changed = changed_objects(catalog, src, stored, log, empty_digest(source_rows.schema, cols))
+        changed = changed_objects(catalog, src, stored, log, empty_digest(source_rows.schema, cols),
+                                  positions=False)
         requests = requests_full(catalog, run_ts)
-        plan_df = _plan(changed.join(requests, OBJECT_KEY, "inner"), log)
-        out = execute_copies(store, plan_df, source_rows, catalog, src, rid, run_ts,
-                             settings.unfingerprinted, on_copied, feed_mode=False)
-        return out
+        profile = src.select(*OBJECT_KEY, F.col("row_count").alias("source_row_count"),
+                             F.col("fingerprint").alias("source_fingerprint"))
+        planned = (_plan(changed.join(requests, OBJECT_KEY, "inner"), log).join(profile, OBJECT_KEY, "left")
+                   .withColumn("source_fingerprint", F.coalesce("source_fingerprint", empty_digest(source_rows.schema, cols))))
+        return execute_copies(store, planned, source_rows, catalog, rid, run_ts,
+                              settings.unfingerprinted, on_copied, feed_mode=False)
 
     out = _run(store, "SYNC", body, f"call SYNC run {rid}")
     if compact_after and out.limit(1).count():
@@ -208,8 +217,9 @@ def sync_feed(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, sou
     def body(_session: int) -> DataFrame:
         log = store.object_log()
         reqs = select_feed_requests(notices, catalog, log, start, settings, use_watermark)
-        plan_df = _plan(reqs, log)
-        return execute_copies(store, plan_df, source_rows, catalog, None, rid, run_ts,
+        planned = (_plan(reqs, log).withColumn("source_row_count", F.lit(None).cast("long"))
+                   .withColumn("source_fingerprint", F.lit(None).cast("string")))
+        return execute_copies(store, planned, source_rows, catalog, rid, run_ts,
                               settings.unfingerprinted, None, feed_mode=True)
 
     out = _run(store, "SYNC", body, f"call SYNC feed run {rid}")

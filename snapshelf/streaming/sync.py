@@ -37,7 +37,9 @@ def sync_batch(spark: SparkSession, store: SnapshotStore, notices: DataFrame, ca
         log = store.object_log()
         valid, _ = split_notices(notices)
         reqs = select_feed_requests(valid, catalog, log, None, settings, use_watermark=False)
-        return execute_copies(store, _plan(reqs, log), source_rows, catalog, None, rid, now,
+        planned = (_plan(reqs, log).withColumn("source_row_count", F.lit(None).cast("long"))
+                   .withColumn("source_fingerprint", F.lit(None).cast("string")))
+        return execute_copies(store, planned, source_rows, catalog, rid, now,
                               settings.unfingerprinted, None, feed_mode=True)
 
     out = _run(store, "SYNC", body, f"call SYNC stream run {rid}")
