@@ -44,26 +44,33 @@ def job_status_begin(due: DataFrame, run_log: DataFrame) -> DataFrame:
                     F.col("_ts").alias("begin_ts"))
 
 
-def call_durations(run_log: DataFrame) -> DataFrame:
-    """Each logged call start with its outcome: the earliest ``END`` or
-    ``FAILURE`` of the same session and method at or after it (ties: smaller
-    id), else ``RUNNING``.
+def paired_calls(run_log: DataFrame) -> DataFrame:
+    """Each ``BEGIN`` row with its outcome: the earliest ``END`` or ``FAILURE``
+    of the same session and method at or after it (ties: smaller id), as a
+    struct ``_out`` of ``(ts, st, id)``; NULL while the call still runs.
 
     Starts and outcomes are merged in time order per (session, method) and
     each start looks forward to the next outcome, so no start is paired with
     every outcome of its session.
     """
     ev = run_log.filter(F.col("status").isin("BEGIN", "END", "FAILURE")).select(
-        "session_id", "method", "partition_id", "id", "create_ts", "status",
+        "scheduler_session_id", "session_id", "method", "partition_id", "id", "create_ts", "status",
         F.when(F.col("status") == "BEGIN", F.lit(0)).otherwise(F.lit(1)).alias("_kind"))
-    outcome = F.when(F.col("_kind") == 1, F.struct(F.col("create_ts").alias("ts"), F.col("status").alias("st")))
+    outcome = F.when(F.col("_kind") == 1, F.struct(F.col("create_ts").alias("ts"), F.col("status").alias("st"),
+                                                  F.col("id").alias("id")))
     w = (Window.partitionBy("session_id", "method").orderBy("create_ts", "_kind", "id")
                .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    nxt = ev.withColumn("_out", F.first(outcome, ignorenulls=True).over(w)).filter(F.col("_kind") == 0)
+    return ev.withColumn("_out", F.first(outcome, ignorenulls=True).over(w)).filter(F.col("_kind") == 0)
+
+
+def call_durations(run_log: DataFrame) -> DataFrame:
+    """Each logged call start with its outcome (``END``, ``FAILURE``, or
+    ``RUNNING`` when none) and its duration in seconds."""
+    nxt = paired_calls(run_log)
     return nxt.select("session_id", "method", "partition_id", F.col("create_ts").alias("begin_ts"),
                       F.coalesce(F.col("_out.st"), F.lit("RUNNING")).alias("outcome"),
-                      (F.unix_micros(F.col("_out.ts")) - F.unix_micros(F.col("create_ts"))).cast("double")
-                      .__truediv__(F.lit(1e6)).alias("seconds"))
+                      ((F.unix_micros(F.col("_out.ts")) - F.unix_micros(F.col("create_ts"))).cast("double")
+                       / F.lit(1e6)).alias("seconds"))
 
 
 def failure_summary(run_log: DataFrame) -> DataFrame:

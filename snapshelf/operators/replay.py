@@ -90,3 +90,44 @@ def restorable_history(object_log: DataFrame, keep: int = 14) -> DataFrame:
     oldest_run = oldest.join(runs.select(F.col("idx").alias("_oi"), F.col("run_id").alias("oldest")), "_oi", "left")
     return (counts.join(oldest_run, "idx", "left")
                   .select("run_id", F.col("restorable").cast("long"), F.col("oldest").cast("long")))
+
+
+def feed_replay(notices: DataFrame, catalog: DataFrame, zone: str, schema: str,
+                sync_hour_utc: int = 6) -> DataFrame:
+    """Version history of listed feed objects rebuilt from notifications
+    alone, as a daily feed-driven sync at ``sync_hour_utc`` would make it.
+
+    A notice is seen by the first sync at or after it was notified (its
+    ingestion time when the notification time is missing).  Each sync copies
+    an object when its newest notice seen that day (feed ranking) is newer
+    than every notice copied before; older late arrivals copy nothing, as the
+    incremental sync skips them.  Versions count the copies per object.
+    """
+    from snapshelf.functions.timefmt import dated_schema, wall_to_utc
+    from snapshelf.functions.ordering import top_per_key
+    from snapshelf.functions.ids import notice_request_id
+    from snapshelf.sources.notices import split_notices
+
+    listed = catalog.filter(F.col("object_schema") == schema).select(F.col("object_name").alias("view_name")).distinct()
+    valid, _ = split_notices(notices)
+    rows = valid.join(listed, "view_name", "left_semi")
+    seen_at = F.coalesce(wall_to_utc(F.col("notification_dt"), zone), wall_to_utc(F.col("ingestion_dt"), zone))
+    shifted = seen_at - F.expr(f"INTERVAL {sync_hour_utc} HOURS")
+    day0 = F.date_trunc("day", shifted)
+    sync_at = (F.when(shifted == day0, day0).otherwise(day0 + F.expr("INTERVAL 1 DAY"))
+               + F.expr(f"INTERVAL {sync_hour_utc} HOURS"))
+    tagged = rows.withColumn("_sync", sync_at)
+    counts = tagged.groupBy("view_name", "_sync").agg(F.count(F.lit(1)).alias("notices"))
+    top = top_per_key(tagged, ["view_name", "_sync"],
+                      [F.col("ingestion_dt"), F.col("notification_dt"), F.col("delivery_version")])
+    ranked = top.join(counts, ["view_name", "_sync"]).withColumn(
+        "_k", F.struct("ingestion_dt", "notification_dt", "delivery_version"))
+    w = Window.partitionBy("view_name").orderBy("_sync").rowsBetween(Window.unboundedPreceding, -1)
+    kept = ranked.withColumn("_prev", F.max("_k").over(w)).filter(F.col("_prev").isNull() | (F.col("_k") > F.col("_prev")))
+    wv = Window.partitionBy("view_name").orderBy("_sync")
+    req_ts = wall_to_utc(F.col("ingestion_dt"), zone)
+    return kept.select(F.lit(schema).alias("object_schema"), F.col("view_name").alias("object_name"),
+                       F.row_number().over(wv).cast("int").alias("table_version"),
+                       (F.unix_millis("_sync")).alias("run_id"),
+                       notice_request_id().alias("request_id"), req_ts.alias("request_ts"),
+                       dated_schema(F.lit(schema), req_ts).alias("curr_schema_name"), "notices")

@@ -326,3 +326,22 @@ def object_growth(spark, root):
 
 
 
+
+
+def feed_replay(spark, root):
+    """Daily feed-driven version history rebuilt from the notifications."""
+    from snapshelf.operators.replay import feed_replay as _fr
+    return _fr(_t(spark, root, "change_notices"), _t(spark, root, "source_catalog"), DEPLOYMENT.zone,
+               DEPLOYMENT.feed_schema)
+
+
+def next_change_forecast(spark, root):
+    """Chance and expected bytes of each object's copy in the next sync."""
+    from snapshelf.operators.models import next_change_forecast as _f
+    return _f(_t(spark, root, "object_log"), _t(spark, root, "source_catalog"))
+
+
+def copy_duration_model(spark, root):
+    """Learned seconds per object, per gigabyte and per million rows copied."""
+    from snapshelf.operators.models import copy_duration_model as _m
+    return _m(_t(spark, root, "run_log"), _t(spark, root, "due_partitions"), _t(spark, root, "object_log"))
