@@ -136,8 +136,8 @@ def reclaimable_by_keep(object_log: DataFrame, max_keep: int = 14) -> DataFrame:
 
     A live version survives ``keep`` exactly when the newest sync run naming it
     has position <= keep (1 = newest).  So each version contributes to every
-    keep below that position: aggregate by position, then one small
-    non-equi join against the ``max_keep`` settings.
+    keep below that position: aggregate by position (one row per sync run at
+    most), then one non-equi join against the ``max_keep`` settings.
     """
     spark = object_log.sparkSession
     w = Window.orderBy(F.col("run_id").desc())
@@ -148,7 +148,7 @@ def reclaimable_by_keep(object_log: DataFrame, max_keep: int = 14) -> DataFrame:
     per_pos = (alive.join(newest_use, VERSION_KEY, "inner")
                .groupBy("_min_pos").agg(F.count(F.lit(1)).alias("_v"), F.sum("target_bytes").alias("_b")))
     keeps = spark.range(1, max_keep + 1).select(F.col("id").cast("int").alias("keep"))
-    return (keeps.join(F.broadcast(per_pos), F.col("_min_pos") > F.col("keep"), "left")
+    return (keeps.join(per_pos, F.col("_min_pos") > F.col("keep"), "left")
                  .groupBy("keep").agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias("versions"),
                                       F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("bytes")))
 

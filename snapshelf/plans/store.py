@@ -174,7 +174,9 @@ class SnapshotStore:
         t = targets.select(*OBJECT_KEY,
                            dir_token_col(F.col("curr_schema_name")).alias(NS),
                            dir_token_col(copy_name(F.col("object_name"), F.col("curr_table_version"))).alias(COPY))
-        out = rows.join(t, OBJECT_KEY, "inner").drop(*OBJECT_KEY)
+        # REBALANCE lets AQE gather each version into few files while still
+        # splitting a hot object's rows over many tasks.
+        out = rows.join(t, OBJECT_KEY, "inner").drop(*OBJECT_KEY).hint("rebalance", NS, COPY)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(NS, COPY).parquet(self.data_dir))
 
@@ -193,12 +195,13 @@ class SnapshotStore:
         plus each row's file path and size.  ``targets`` holds
         ``(object_schema, object_name, curr_schema_name, version)``; versions
         without files hold no rows.  ``None`` when none has files."""
+        have = set(self.list_copies())
         found = []
         for schema, name, ns, version in targets:
-            cname = f"{name}_{version:06d}"
-            path = self.version_dir(ns, cname)
-            if self.exists(path):
-                found.append((schema, name, int(version), f"{NS}={dir_token(ns)}/{COPY}={dir_token(cname)}", path))
+            cname = f"{name}_{int(version):06d}"
+            if (dir_token(ns), dir_token(cname)) in have:
+                found.append((schema, name, int(version), f"{NS}={dir_token(ns)}/{COPY}={dir_token(cname)}",
+                              self.version_dir(ns, cname)))
         if not found:
             return None
         tags = self.spark.createDataFrame(
@@ -214,12 +217,13 @@ class SnapshotStore:
 
     def list_copies(self) -> list[tuple[str, str]]:
         """``(ns token, copy token)`` of every version folder in the store."""
+        fs, p = self._fs(f"{self.data_dir}/{NS}=*/{COPY}=*")
+        found = fs.globStatus(p) or []
         out = []
-        for ns in self.list_dirs(self.data_dir):
-            if ns.startswith(f"{NS}="):
-                for c in self.list_dirs(f"{self.data_dir}/{ns}"):
-                    if c.startswith(f"{COPY}="):
-                        out.append((ns[len(NS) + 1:], c[len(COPY) + 1:]))
+        for st in found:
+            if st.isDirectory():
+                path = st.getPath()
+                out.append((path.getParent().getName()[len(NS) + 1:], path.getName()[len(COPY) + 1:]))
         return out
 
     def replace_unlogged(self, schema: str, copy: str) -> bool:
