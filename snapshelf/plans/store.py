@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapshelf.functions.timefmt import copy_name
-from snapshelf.sources.schemas import OBJECT_KEY, OBJECT_LOG, PUBLISHED, RUN_LOG
+from snapshelf.sources.schemas import CATALOG, OBJECT_KEY, OBJECT_LOG, PUBLISHED, RUN_LOG
 
 _SAFE = re.compile(r"^[A-Za-z0-9_.\-]+$")
 _SAFE_SQL = r"^[A-Za-z0-9_.\-]+$"
@@ -231,6 +231,29 @@ class SnapshotStore:
         callers check first that no log row names it."""
         return self._delete_owned(self.version_dir(schema, copy))
 
+    def catalog(self, catalog_name: str = "SNAPSHOT_DB") -> DataFrame:
+        """Listing of the store in catalog form: one row per version folder
+        with its dated schema, copy name, bytes, rows and last change.
+
+        Sizes and times come from the file listing (``binaryFile`` without
+        reading content); row counts from Parquet footers.  Versions written
+        without rows have no folder and are not listed.
+        """
+        from snapshelf.sources.listing import token_name
+
+        if not self.list_copies():
+            return self.spark.createDataFrame([], CATALOG)
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .load(self.data_dir).select(NS, COPY, "length", "modificationTime"))
+        sizes = files.groupBy(NS, COPY).agg(F.sum("length").alias("bytes"),
+                                            F.max("modificationTime").alias("last_altered"))
+        counts = self.spark.read.parquet(self.data_dir).groupBy(NS, COPY).agg(F.count(F.lit(1)).alias("row_count"))
+        return (sizes.join(counts, [NS, COPY], "left")
+                     .select(F.lit("BASE TABLE").alias("object_type"), F.lit(catalog_name).alias("object_catalog"),
+                             token_name(F.col(NS)).alias("object_schema"), token_name(F.col(COPY)).alias("object_name"),
+                             F.col("bytes").cast("long"), F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+                             F.col("last_altered").cast("timestamp")))
+
     def delete_version(self, ns_token: str, copy_token: str) -> bool:
         return self._delete_owned(f"{self.data_dir}/{NS}={ns_token}/{COPY}={copy_token}")
 
