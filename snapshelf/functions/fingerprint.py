@@ -42,7 +42,12 @@ def _encode(col: Column, dtype: T.DataType) -> Column:
         return F.struct(col.isNull().alias("n"), inner.alias("v"))
     if isinstance(dtype, T.ArrayType):
         elem = dtype.elementType
-        items = F.transform(col, lambda x: _encode(x, elem))
+        if isinstance(elem, (T.StructType, T.ArrayType, T.MapType)) or type(elem).__name__ == "VariantType":
+            items = F.transform(col, lambda x: _encode(x, elem))
+        else:
+            # A flag array zipped with the values: the lambda only tests for
+            # NULL, which is far cheaper than building a struct per element.
+            items = F.arrays_zip(F.transform(col, lambda x: x.isNull()), col)
         return F.struct(col.isNull().alias("n"), F.size(col).alias("k"), items.alias("v"))
     if isinstance(dtype, T.MapType):
         entry = T.StructType([T.StructField("key", dtype.keyType),
