@@ -165,19 +165,34 @@ def _plan(selected: DataFrame, object_log: DataFrame) -> DataFrame:
                     F.coalesce(F.col("prev_table_version") + 1, F.lit(1)).cast("int").alias("curr_table_version")))
 
 
+def _logged_digests(object_log: DataFrame) -> DataFrame:
+    """Target digests recorded by the copies' ``CREATE`` rows."""
+    return latest_versions(object_log).select(
+        *OBJECT_KEY, F.col("curr_table_version").alias("table_version"), F.col("target_fingerprint").alias("fingerprint"))
+
+
 def sync_full(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, source_rows: DataFrame,
               run_ts: dt.datetime, run_id: int | None = None, settings: SyncSettings = SyncSettings(),
-              on_copied: Callable[[list], None] | None = None, compact_after: bool = True) -> DataFrame:
+              on_copied: Callable[[list], None] | None = None, compact_after: bool = True,
+              compare: str = "content") -> DataFrame:
     """One full sync: copy every object whose content differs from its latest
     stored version, commit the run, then compact.  Returns the run's log rows
-    (none when nothing changed: such a run gets no id)."""
+    (none when nothing changed: such a run gets no id).
+
+    ``compare="content"`` digests the stored rows of each latest version;
+    ``compare="log"`` trusts the target digests this library logged when it
+    wrote them, which saves reading the stored versions (use it only for
+    logs whose digests were all written by this library).
+    """
+    if compare not in ("content", "log"):
+        raise ValueError("compare must be 'content' or 'log'")
     rid = run_id if run_id is not None else store.next_run_id(run_ts)
 
     def body(_session: int) -> DataFrame:
         log = store.object_log()
         cols = content_columns(source_rows)
         src = object_digests(source_rows)
-        stored = _stored_digests(store, log, source_rows)
+        stored = _stored_digests(store, log, source_rows) if compare == "content" else _logged_digests(log)
         changed = changed_objects(catalog, src, stored, log, empty_digest(source_rows.schema, cols),
                                   positions=False)
         requests = requests_full(catalog, run_ts)

@@ -177,3 +177,15 @@ def test_feed_sync_copies_once_and_ignores_replays(spark, data_dir, tmp_path):
     got = {(r["object_name"], r["action"], r["fingerprint_check"], r["curr_schema_name"]) for r in first.collect()}
     assert got == {("nation", "CREATE", False, "FEED_2024_01_03"), ("orders", "CREATE", False, "FEED_2024_01_03")}
     assert sync_feed(spark, store, cat, rows, notices, None, day(5), 5000, settings).count() == 0
+
+
+def test_sync_against_logged_digests_sees_the_same_changes(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    store = SnapshotStore(spark, str(tmp_path / "s"))
+    cat, rows = state(spark, root, 1)
+    sync_full(spark, store, cat, rows, day(1), 1000, SETTINGS, compact_after=False, compare="log")
+    cat, rows = state(spark, root, 3)
+    assert sync_full(spark, store, cat, rows, day(3), 3000, SETTINGS, compact_after=False, compare="log").count() == 3
+    by_log = {(r["object_name"], r["action"]) for r in store.object_log().filter(F.col("run_id") == 3000).collect()}
+    assert by_log == {("nation", "REFERENCE"), ("customer", "REFERENCE"), ("orders", "CREATE")}
+    assert sync_full(spark, store, cat, rows, day(4), 4000, SETTINGS, compact_after=False, compare="log").count() == 0
