@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from snapshelf.functions.fingerprint import table_fingerprint as _table_fingerprint
-from snapshelf.operators import audit, buckets, content, feeds, notices, reports, retention, timetravel, versions
+from snapshelf.operators import (audit, buckets, content, feeds, models, notices, replay, reports, retention,
+                                 timetravel, versions)
 from snapshelf.sources.tables import read_table, user_objects
 
 UTC = dt.timezone.utc
@@ -221,8 +222,7 @@ def live_bytes_by_day(spark, root):
 
 
 def restorable_history(spark, root):
-    from snapshelf.operators.replay import restorable_history as _rh
-    return _rh(_t(spark, root, "object_log"), DEPLOYMENT.keep)
+    return replay.restorable_history(_t(spark, root, "object_log"), DEPLOYMENT.keep)
 
 
 # -- time travel and publishing ----------------------------------------------
@@ -330,18 +330,15 @@ def object_growth(spark, root):
 
 def feed_replay(spark, root):
     """Daily feed-driven version history rebuilt from the notifications."""
-    from snapshelf.operators.replay import feed_replay as _fr
-    return _fr(_t(spark, root, "change_notices"), _t(spark, root, "source_catalog"), DEPLOYMENT.zone,
+    return replay.feed_replay(_t(spark, root, "change_notices"), _t(spark, root, "source_catalog"), DEPLOYMENT.zone,
                DEPLOYMENT.feed_schema)
 
 
 def next_change_forecast(spark, root):
     """Chance and expected bytes of each object's copy in the next sync."""
-    from snapshelf.operators.models import next_change_forecast as _f
-    return _f(_t(spark, root, "object_log"), _t(spark, root, "source_catalog"))
+    return models.next_change_forecast(_t(spark, root, "object_log"), _t(spark, root, "source_catalog"))
 
 
 def copy_duration_model(spark, root):
     """Learned seconds per object, per gigabyte and per million rows copied."""
-    from snapshelf.operators.models import copy_duration_model as _m
-    return _m(_t(spark, root, "run_log"), _t(spark, root, "due_partitions"), _t(spark, root, "object_log"))
+    return models.copy_duration_model(_t(spark, root, "run_log"), _t(spark, root, "due_partitions"), _t(spark, root, "object_log"))
