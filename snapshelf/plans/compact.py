@@ -18,6 +18,8 @@ from snapshelf.operators.retention import drop_records, expired_versions
 from snapshelf.operators.versions import live_versions
 from snapshelf.plans.store import COPY, NS, SnapshotStore, dir_token_col
 
+EXPIRED_SCHEMA = "object_schema string, object_name string, curr_schema_name string, curr_table_version int"
+
 
 def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int | None = None,
             now: dt.datetime | None = None) -> DataFrame:
@@ -31,9 +33,11 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
     try:
         log = store.object_log()
         protected = store.published_versions()
-        expired = expired_versions(log, keep, protected)
+        # The versions to drop are the list this job acts on: evaluate once.
+        expired_list = expired_versions(log, keep, protected).collect()
         rid = run_id
-        if expired.limit(1).count():
+        if expired_list:
+            expired = spark.createDataFrame(expired_list, EXPIRED_SCHEMA)
             rid = rid if rid is not None else store.next_run_id(now + dt.timedelta(minutes=30))
             store.commit_run(drop_records(log, expired, rid, now), rid)
         log = store.object_log()
