@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snapshelf.functions.fingerprint import table_fingerprint as _table_fingerprint
 from snapshelf.operators import (audit, buckets, content, feeds, models, notices, replay, reports, retention,
                                  timetravel, versions)
-from snapshelf.sources.tables import read_table, user_objects
+from snapshelf.plans import sync
+from snapshelf.plans.store import SnapshotStore, new_work_dir
+from snapshelf.sources import notices as loader
+from snapshelf.sources.tables import read_table, table_path, user_objects
 
 UTC = dt.timezone.utc
 
@@ -342,3 +345,19 @@ def next_change_forecast(spark, root):
 def copy_duration_model(spark, root):
     """Learned seconds per object, per gigabyte and per million rows copied."""
     return models.copy_duration_model(_t(spark, root, "run_log"), _t(spark, root, "due_partitions"), _t(spark, root, "object_log"))
+
+
+def snapshot_copy(spark, root, schema: str = "MARKETS", name: str = "TRADES_TICK", version: int = 61):
+    """Copy one whole source object as a new version in a fresh store under
+    the checkpoint root, and return what the version holds."""
+    store = SnapshotStore(spark, new_work_dir(spark, "store"))
+    return sync.snapshot_copy(store, _t(spark, root, "source_rows"), schema, name, version, DEPLOYMENT.run_ts)
+
+
+def load_change_notices(spark, root):
+    """Load the delivered notices into a fresh feed table, twice: the second
+    load adds nothing.  Returns the table."""
+    work = new_work_dir(spark, "feed")
+    path = table_path(root, "change_notices")
+    loader.load_change_notices(spark, path, f"{work}/feed", f"{work}/quarantine")
+    return loader.load_change_notices(spark, path, f"{work}/feed", f"{work}/quarantine")

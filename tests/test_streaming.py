@@ -146,3 +146,17 @@ def test_stream_job_status_equals_batch_after_restart(spark, data_dir, work_dir)
     q.awaitTermination()
     got = rows_of(ss.current_status(spark, due, f"{work_dir}/t"))
     assert got == rows_of(job_status(due, log))
+
+
+def test_stream_jobs_over_a_table_folder_equal_batch_answers(spark, data_dir):
+    from snapshelf.plans import jobs
+    from snapshelf.streaming import jobs as stream_jobs
+
+    root = f"{data_dir}/sf0.001"
+    assert rows_of(stream_jobs.stream_job_status(spark, root)) == rows_of(jobs.job_status(spark, root))
+    assert rows_of(stream_jobs.stream_notice_ingest(spark, root)) == rows_of(jobs.load_change_notices(spark, root))
+    latest = {r["view_name"]: r["delivery_version"] for r in stream_jobs.stream_latest_notice(spark, root).collect()}
+    notices = read_table(spark, root, "change_notices")
+    valid, _ = split_notices(notices)
+    want = top_per_key(valid, ["view_name"], [F.col("ingestion_dt"), F.col("notification_dt"), F.col("delivery_version")])
+    assert latest == {r["view_name"]: r["delivery_version"] for r in want.collect()}
