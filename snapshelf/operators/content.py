@@ -7,13 +7,14 @@ job per object, and a hot object is pre-aggregated in every task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshelf.functions.fingerprint import (digest_aggregates, digest_from_aggregates, empty_digest,
-                                             grouped_fingerprint, row_hashes)
+                                             grouped_fingerprint, row_hashes, table_fingerprint)
 from snapshelf.sources.schemas import OBJECT_KEY
 from snapshelf.sources.tables import user_objects
 
@@ -135,3 +136,24 @@ def approx_distinct_rows(source_rows: DataFrame, exact_below: int = 1000, rsd: f
                   .select(*OBJECT_KEY, "rows",
                           F.least(F.coalesce("_exact", "_approx"), F.col("rows")).cast("long")
                           .alias("distinct_estimate")))
+
+
+def table_digests(tables: Mapping[tuple[str, str], DataFrame], batch: int = 16) -> DataFrame:
+    """Row count and digest of many differently shaped tables, keyed by
+    ``(object_schema, object_name)``.
+
+    Each table is one global aggregate (one row); tables are evaluated
+    ``batch`` at a time as one union job, which bounds the plan size however
+    many tables there are.  Only one row per table reaches the driver.
+    """
+    items = list(tables.items())
+    if not items:
+        raise ValueError("no tables to profile")
+    spark = items[0][1].sparkSession
+    out = []
+    for start in range(0, len(items), batch):
+        parts = [table_fingerprint(df).select(F.lit(s).alias("object_schema"), F.lit(n).alias("object_name"),
+                                              "row_count", "fingerprint")
+                 for (s, n), df in items[start:start + batch]]
+        out.extend(reduce(DataFrame.unionByName, parts).collect())
+    return spark.createDataFrame(out, "object_schema string, object_name string, row_count long, fingerprint string")

@@ -107,3 +107,17 @@ def test_equal_multisets_have_equal_digests(spark, rows, rnd):
     if rows:
         c = table_fingerprint(spark.createDataFrame(rows[1:], schema)).collect()[0]
         assert c != a
+
+
+def test_digests_of_differently_shaped_tables(spark, data_dir):
+    from snapshelf.operators.content import table_digests
+    from snapshelf.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    names = ["nation", "region", "customer", "orders", "part", "supplier", "embeddings"]
+    tables = {("TPCH", n): read_table(spark, root, n) for n in names}
+    got = {r["object_name"]: (r["row_count"], r["fingerprint"]) for r in table_digests(tables, batch=3).collect()}
+    for n in names:
+        one = table_fingerprint(read_table(spark, root, n).repartition(4)).collect()[0]
+        assert got[n] == (one["row_count"], one["fingerprint"])
+    assert len({fp for _, fp in got.values()}) == len(names)
