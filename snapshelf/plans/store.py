@@ -182,14 +182,15 @@ class SnapshotStore:
             .partitionBy(NS, COPY).parquet(self.data_dir))
 
     def read_version(self, schema: str, copy: str, payload: T.StructType | None = None) -> DataFrame:
-        """Rows of one stored version (empty if the version holds no rows)."""
+        """Rows of one stored version in the schema it was written with.
+        A version without rows has no files; ``payload`` then gives the
+        schema of the empty result."""
         path = self.version_dir(schema, copy)
         if not self.exists(path):
             if payload is None:
                 raise FileNotFoundError(path)
             return self.spark.createDataFrame([], payload)
-        reader = self.spark.read if payload is None else self.spark.read.schema(payload)
-        return reader.parquet(path)
+        return self.spark.read.parquet(path)
 
     def read_versions(self, targets: list[tuple[str, str, str, int]]) -> DataFrame | None:
         """Rows of many versions at once, tagged with their key and version,
