@@ -22,6 +22,7 @@ from snapshelf.operators import (audit, buckets, content, feeds, models, notices
                                  timetravel, versions)
 from snapshelf.plans import sync
 from snapshelf.plans.store import SnapshotStore, new_work_dir
+from snapshelf.plans.sync_tables import sync_tables
 from snapshelf.sources import notices as loader
 from snapshelf.sources.tables import read_table, table_path, user_objects
 
@@ -361,3 +362,23 @@ def load_change_notices(spark, root):
     path = table_path(root, "change_notices")
     loader.load_change_notices(spark, path, f"{work}/feed", f"{work}/quarantine")
     return loader.load_change_notices(spark, path, f"{work}/feed", f"{work}/quarantine")
+
+
+#: Tables of the shared source kept one table per object.
+SHARED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
+
+
+def sync_shared_tables(spark, root, schema: str = "TPCH"):
+    """First full sync of the folder's shared tables, one table per object,
+    into a fresh store, then a repeat over the unchanged tables, which must
+    copy nothing.  Returns the first run's log rows."""
+    store = SnapshotStore(spark, new_work_dir(spark, "tables"))
+    tables = {(schema, t): _t(spark, root, t) for t in SHARED_TABLES}
+    settings = sync.SyncSettings(database=DEPLOYMENT.database, feed_schema=None, keep=DEPLOYMENT.keep)
+    first = sync_tables(spark, store, tables, DEPLOYMENT.run_ts, settings=settings)
+    again = sync_tables(spark, store, tables, DEPLOYMENT.run_ts + dt.timedelta(days=1), settings=settings)
+    if again.limit(1).count():
+        raise RuntimeError("a repeated sync of unchanged tables copied something")
+    return first.select("run_id", "object_schema", "object_name", "action", "curr_schema_name", "curr_table_version",
+                        "source_row_count", "target_row_count", "source_fingerprint", "target_fingerprint",
+                        "target_bytes")
