@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +79,14 @@ def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key,
             list(pool.map(lambda p: _copy_one(store, tables[p[0]], p[0], p[2], p[3]), plan))
         copies = {(k[0], k[1]): _stored(store, ns, k[1], v, tables[k]) for k, _, ns, v in plan}
         back = {(r["object_schema"], r["object_name"]): r for r in table_digests(copies).collect()}
-        sizes = {}
-        for k, _, ns, v in plan:
-            files = copies[k].select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-            sizes[k] = files.distinct().agg(F.sum("s")).collect()[0][0] or 0
+        # File sizes of all copies in one job: only the metadata columns of
+        # each copy are selected, so their differing schemas can be unioned.
+        files = reduce(DataFrame.unionByName, [
+            copies[k].select(F.lit(k[0]).alias("s"), F.lit(k[1]).alias("n"),
+                             F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
+            for k, _, _, _ in plan])
+        sizes = {(r["s"], r["n"]): r["bytes"] for r in
+                 files.distinct().groupBy("s", "n").agg(F.sum("b").alias("bytes")).collect()}
         cat = {}
         if catalog is not None:
             cat = {(r["object_schema"], r["object_name"]): r for r in catalog.collect()
@@ -92,7 +97,7 @@ def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key,
             rows.append((k[0], k[1], None, run_ts, prev["curr_schema_name"] if prev else None,
                          int(prev["curr_table_version"]) if prev else None, ns, v,
                          src[k]["fingerprint"], back[k]["fingerprint"],
-                         c["last_altered"] if c else run_ts, run_ts, c["bytes"] if c else None, int(sizes[k]),
+                         c["last_altered"] if c else run_ts, run_ts, c["bytes"] if c else None, int(sizes.get(k) or 0),
                          int(src[k]["row_count"]), int(back[k]["row_count"]), True))
         planned = spark.createDataFrame(rows, (
             "object_schema string, object_name string, request_id long, request_ts timestamp, "
