@@ -15,10 +15,15 @@ NAMES = (
     "storage_by_namespace", "object_growth", "repeated_notices", "notice_daily_volume", "notice_lag_stats",
     "version_lineage", "manifest_diff", "restorable_runs", "published_staleness", "published_mismatch",
     "run_summary", "call_durations", "failure_summary", "reclaimable_by_keep", "row_diff",
-    "object_change_summary", "manifest_at", "manifest_as_of_time",
+    "object_change_summary", "manifest_at", "manifest_as_of_time", "late_notices",
 )
 
 
+#: Jobs whose statement covers every column but an open-ended hash, named
+#: here with the column the statement leaves out.
+WITHOUT_COLUMN = {"feed_latest": "request_id", "feed_bootstrap": "request_id"}
+
+
 def reference_sql(name: str) -> str:
     """Text of ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
