@@ -7,7 +7,6 @@ from collections import defaultdict
 from zoneinfo import ZoneInfo
 
 import duckdb
-import numpy as np
 from pyspark.sql import functions as F
 
 from snapshelf.operators.content import approx_distinct_rows
@@ -138,4 +137,3 @@ def test_lag_quantiles_are_observed_nearest_rank_values(spark, sf001):
             else:
                 rank = xs.index(v) + 1
                 assert abs(rank - q * n) <= 0.01 * n + xs.count(v)
-    assert np is not None
