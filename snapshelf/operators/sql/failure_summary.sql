@@ -7,7 +7,7 @@ WITH c AS (
       AND x.create_ts >= b.create_ts
     ORDER BY x.create_ts, x.id LIMIT 1) o ON true
   WHERE b.status = 'BEGIN')
-SELECT CAST(begin_ts AS DATE) AS day, method, count(*) AS calls,
+SELECT CAST(timezone('UTC', begin_ts) AS DATE) AS day, method, count(*) AS calls,
        count(*) FILTER (WHERE outcome = 'END') AS ended, count(*) FILTER (WHERE outcome = 'FAILURE') AS failed,
        count(*) FILTER (WHERE outcome = 'RUNNING') AS running,
        count(*) FILTER (WHERE outcome = 'FAILURE') / count(*) AS failure_rate
