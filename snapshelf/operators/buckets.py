@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshelf.functions.ordering import global_positions
@@ -43,7 +43,16 @@ def fixed_batches(objects: DataFrame, group: str = "object_schema", order: str =
                   size: int = 16) -> DataFrame:
     """Consecutive batches of at most ``size`` objects within each group
     (ordered by ``order`` in code-point order), numbered from 0, with the
-    number of objects per batch."""
-    w = Window.partitionBy(group).orderBy(F.col(order).asc())
-    numbered = objects.select(group, F.floor((F.row_number().over(w) - 1) / size).cast("int").alias("batch"))
+    number of objects per batch.
+
+    Objects get one global position in ``(group, order)`` order (range
+    partitioned, never one task per group); a group's rank is its position
+    minus the group's first position, so a group holding a third of all
+    objects is still numbered by many tasks.
+    """
+    pos = global_positions(objects.select(group, order), [F.col(group).asc(), F.col(order).asc()],
+                           position="_pos")
+    first = pos.groupBy(group).agg(F.min("_pos").alias("_first"))
+    numbered = pos.join(first, group).select(
+        group, F.floor((F.col("_pos") - F.col("_first")) / size).cast("int").alias("batch"))
     return numbered.groupBy(group, "batch").agg(F.count(F.lit(1)).alias("items"))
