@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column | str],
@@ -30,59 +28,40 @@ def top_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column | str]
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], sum_of: str | None = None,
-                     position: str = "position", running: str = "running_sum") -> DataFrame:
-    """Add a global 1-based ``position`` in ``order`` and, optionally, the running
-    sum of the integer column ``sum_of`` up to and including each row.
+                     position: str = "position", running: str = "running_sum",
+                     partitions: int | None = None) -> DataFrame:
+    """Add a global 1-based ``position`` in ``order`` and, optionally, the exact
+    running sum of the integer column ``sum_of`` up to and including each row.
 
-    ``order`` must be a total order.  Rows are range-partitioned and sorted by
-    Spark; each partition numbers its rows locally (Arrow batches), and the
-    per-partition counts and sums -- one row per partition, a size bounded by
-    the partition count -- are turned into offsets and broadcast back.  No
-    step gathers all rows into one task.  The numbered frame is checkpointed
-    so that both passes see the same partitioning.
+    ``order`` must be a total order.  Rows are range-partitioned on it, each
+    range is numbered by a window over its own partition id (so ranges are
+    balanced and no task holds more than its range), and the per-range counts
+    and sums -- one row per range, a size bounded by the partition count --
+    become offsets that are broadcast back.  Everything stays in the JVM.
+    The numbered frame is checkpointed so that both passes see the same
+    ranges.
     """
-    sorted_df = df.orderBy(*order)
-    out_schema = T.StructType(df.schema.fields + [
-        T.StructField("_pid", T.IntegerType()),
-        T.StructField("_local", T.LongType()),
-        T.StructField("_local_sum", T.DecimalType(38, 0)),
-    ])
-    sum_col = sum_of
-
-    def local_index(batches):
-        # Defined here so that it ships to Python workers by value.
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        idx = 0
-        acc = 0
-        for pdf in batches:
-            n = len(pdf)
-            pdf["_pid"] = pid
-            pdf["_local"] = range(idx + 1, idx + n + 1)
-            idx += n
-            run = []
-            if sum_col is not None:
-                for v in pdf[sum_col].tolist():
-                    acc += int(v) if v is not None and v == v else 0
-                    run.append(Decimal(acc))
-            else:
-                run = [Decimal(0)] * n
-            pdf["_local_sum"] = run
-            yield pdf
-
-    numbered = sorted_df.mapInPandas(local_index, out_schema)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    ranged = df.repartitionByRange(max(1, n), *order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*order)
+    numbered = ranged.withColumn("_local", F.row_number().over(w))
+    if sum_of is not None:
+        value = F.coalesce(F.col(sum_of).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+        numbered = (numbered.withColumn("_v", value)
+                            .withColumn("_local_sum", F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    else:
+        numbered = numbered.withColumn("_v", F.lit(0).cast("decimal(38,0)")).withColumn("_local_sum", F.col("_v"))
     numbered = numbered.checkpoint(eager=True)
-    per_part = numbered.groupBy("_pid").agg(F.max("_local").alias("_cnt"),
-                                            F.max("_local_sum").alias("_tot"))
-    # One row per partition: a window over it is tiny by construction.
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.sum("_v").alias("_tot"))
+    # One row per range partition: a window over it is tiny by construction.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_pid",
-                              F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"),
-                              F.coalesce(F.sum("_tot").over(w), F.lit(0)).cast("decimal(38,0)").alias("_off_sum"))
+                              F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+                              F.coalesce(F.sum("_tot").over(before), F.lit(0)).cast("decimal(38,0)").alias("_off_sum"))
     joined = numbered.join(F.broadcast(offsets), "_pid")
     cols = [F.col(f"`{c}`") for c in df.columns]
-    cols.append((F.col("_local") + F.col("_off")).alias(position))
+    cols.append((F.col("_local") + F.col("_off")).cast("long").alias(position))
     if sum_of is not None:
         cols.append((F.col("_local_sum") + F.col("_off_sum")).cast("decimal(38,0)").alias(running))
     return joined.select(*cols)
