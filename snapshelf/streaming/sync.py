@@ -27,9 +27,13 @@ from snapshelf.streaming.notices import notice_stream
 
 def sync_batch(spark: SparkSession, store: SnapshotStore, notices: DataFrame, catalog: DataFrame,
                source_rows: DataFrame, settings: SyncSettings, namespace: str | None,
-               now: dt.datetime | None = None) -> DataFrame:
+               now: dt.datetime | None = None, skip_older: bool = False) -> DataFrame:
     """Sync the objects requested by one batch of notices; returns the run's
-    log rows (none when every request was already logged)."""
+    log rows (none when every request was already logged).
+
+    With ``skip_older``, a request older than the object's latest copied
+    request (a notice that arrived late, after a newer one was copied) is
+    skipped: the newer copy already holds its change."""
     now = now or dt.datetime.now(dt.timezone.utc)
     rid = store.next_run_id(now)
 
@@ -37,6 +41,10 @@ def sync_batch(spark: SparkSession, store: SnapshotStore, notices: DataFrame, ca
         log = store.object_log()
         valid, _ = split_notices(notices)
         reqs = select_feed_requests(valid, catalog, log, None, settings, use_watermark=False)
+        if skip_older:
+            last = latest_create(log).select(*OBJECT_KEY, F.col("request_ts").alias("_last"))
+            reqs = (reqs.join(last, OBJECT_KEY, "left")
+                        .filter(F.col("_last").isNull() | (F.col("request_ts") >= F.col("_last"))).drop("_last"))
         planned = (_plan(reqs, log).withColumn("source_row_count", F.lit(None).cast("long"))
                    .withColumn("source_fingerprint", F.lit(None).cast("string")))
         return execute_copies(store, planned, source_rows, catalog, rid, now,
@@ -51,11 +59,12 @@ def sync_batch(spark: SparkSession, store: SnapshotStore, notices: DataFrame, ca
 def stream_sync(spark: SparkSession, store: SnapshotStore, source: str, catalog: DataFrame,
                 source_rows: DataFrame, checkpoint: str, settings: SyncSettings = SyncSettings(),
                 namespace: str | None = None, max_files_per_trigger: int | None = None,
-                available_now: bool = True, pattern: str | None = None) -> StreamingQuery:
+                available_now: bool = True, pattern: str | None = None,
+                skip_older: bool = False) -> StreamingQuery:
     """Run :func:`sync_batch` for every micro-batch of the notice stream."""
 
     def each(batch: DataFrame, _batch_id: int) -> None:
-        sync_batch(spark, store, batch, catalog, source_rows, settings, namespace)
+        sync_batch(spark, store, batch, catalog, source_rows, settings, namespace, skip_older=skip_older)
 
     w = (notice_stream(spark, source, max_files_per_trigger, pattern).writeStream.foreachBatch(each)
          .option("checkpointLocation", checkpoint))

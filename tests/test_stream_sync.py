@@ -3,6 +3,8 @@ and restarted from its checkpoint."""
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from snapshelf.operators.feeds import feed_latest
@@ -54,3 +56,26 @@ def test_restart_copies_each_new_request_once(spark, data_dir, work_dir):
     assert got == want
     published = {r["run_id"] for r in store.published("PUB").collect()}
     assert published == {log.agg(F.max("run_id")).collect()[0][0]}
+
+
+@pytest.mark.parametrize("skip_older,versions", [(False, 3), (True, 2)])
+def test_a_late_older_notice(spark, work_dir, skip_older, versions):
+    from snapshelf.sources.schemas import CATALOG, NOTICES
+    from snapshelf.streaming.sync import sync_batch
+
+    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    catalog = spark.createDataFrame([("BASE TABLE", "DB", "F", "A", 1, 1, ts)], CATALOG)
+    rows = spark.createDataFrame([("F", "A", 1)], "object_schema string, object_name string, k int")
+    settings = SyncSettings(feed_schema="F", zone="UTC", keep=100)
+    store = SnapshotStore(spark, f"{work_dir}/store")
+
+    def notice(version, hour):
+        return ("A", "r", version, dt.datetime(2024, 1, 2, hour), None)
+
+    for i, batch in enumerate([[notice(1, 1)], [notice(3, 5)], [notice(2, 3)]]):
+        sync_batch(spark, store, spark.createDataFrame(batch, NOTICES), catalog, rows, settings, None,
+                   now=ts + dt.timedelta(days=i + 1), skip_older=skip_older)
+    creates = store.object_log().filter(F.col("action") == "CREATE")
+    assert creates.count() == versions
+    last = creates.orderBy(F.col("curr_table_version").desc()).first()
+    assert (last["request_ts"] == dt.datetime(2024, 1, 2, 5)) == skip_older
