@@ -4,7 +4,6 @@ and restarted from its checkpoint."""
 import datetime as dt
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from snapshelf.operators.feeds import feed_latest
