@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapshelf.functions.ids import notice_request_id
 from snapshelf.functions.ordering import top_per_key
-from snapshelf.functions.timefmt import dated_schema, wall_to_utc
+from snapshelf.functions.timefmt import dated_schema, instant_as_wall, wall_as_instant, wall_to_utc
 from snapshelf.operators.retention import sync_runs
 from snapshelf.operators.versions import VERSION_KEY, create_rows, sync_rows
 from snapshelf.sources.notices import split_notices
@@ -111,10 +111,12 @@ def feed_replay(notices: DataFrame, catalog: DataFrame, zone: str, schema: str,
     valid, _ = split_notices(notices)
     rows = valid.join(listed, "view_name", "left_semi")
     seen_at = F.coalesce(wall_to_utc(F.col("notification_dt"), zone), wall_to_utc(F.col("ingestion_dt"), zone))
-    shifted = seen_at - F.expr(f"INTERVAL {sync_hour_utc} HOURS")
-    day0 = F.date_trunc("day", shifted)
-    sync_at = (F.when(shifted == day0, day0).otherwise(day0 + F.expr("INTERVAL 1 DAY"))
-               + F.expr(f"INTERVAL {sync_hour_utc} HOURS"))
+    # Day arithmetic on the UTC wall clock, independent of the session zone.
+    shifted = instant_as_wall(seen_at) - F.expr(f"INTERVAL {sync_hour_utc} HOURS")
+    day0 = F.date_trunc("day", shifted).cast("timestamp_ntz")
+    sync_wall = (F.when(shifted == day0, day0).otherwise(day0 + F.expr("INTERVAL 1 DAY"))
+                 + F.expr(f"INTERVAL {sync_hour_utc} HOURS"))
+    sync_at = wall_as_instant(sync_wall)
     tagged = rows.withColumn("_sync", sync_at)
     counts = tagged.groupBy("view_name", "_sync").agg(F.count(F.lit(1)).alias("notices"))
     top = top_per_key(tagged, ["view_name", "_sync"],
