@@ -59,3 +59,9 @@ def wall_as_instant(wall: Column) -> Column:
 def instant_as_wall(ts: Column) -> Column:
     """Inverse of :func:`wall_as_instant`: the UTC wall time of an instant."""
     return F.convert_timezone(None, F.lit("UTC"), ts)
+
+
+def wall_literal(wall) -> Column:
+    """A zone-less wall-clock literal, built from its text so that no session
+    or machine time zone shifts it."""
+    return F.lit(wall.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

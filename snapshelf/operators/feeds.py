@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapshelf.functions.ids import catalog_request_id, notice_request_id
 from snapshelf.functions.ordering import top_per_key
-from snapshelf.functions.timefmt import wall_to_utc
+from snapshelf.functions.timefmt import wall_literal, wall_to_utc
 from snapshelf.sources.tables import user_objects
 
 #: Log high-water mark used when the log is still empty.
@@ -61,7 +61,7 @@ def feed_latest(notices: DataFrame, start: dt.datetime | None, zone: str, schema
     ``start`` (provider wall clock), as requests with UTC times."""
     rows = notices
     if start is not None:
-        rows = rows.filter(F.col("ingestion_dt") >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.filter(F.col("ingestion_dt") >= wall_literal(start))
     return notices_as_requests(_newest_notice(rows), zone, schema)
 
 
@@ -71,7 +71,7 @@ def feed_bootstrap(notices: DataFrame, catalog: DataFrame, start: dt.datetime, z
     listed in the catalog under ``schema`` (names compared exactly)."""
     listed = catalog.filter(F.col("object_schema") == F.lit(schema)).select(
         F.col("object_name").alias("view_name"))
-    rows = (notices.filter(F.col("ingestion_dt") < F.lit(start).cast("timestamp_ntz"))
+    rows = (notices.filter(F.col("ingestion_dt") < wall_literal(start))
                    .join(listed, "view_name", "left_semi"))
     return notices_as_requests(_newest_notice(rows), zone, schema)
 
