@@ -90,6 +90,31 @@ def changed_objects(catalog: DataFrame, source_digests: DataFrame, stored_digest
     return ordered.select(*OBJECT_KEY, "reason", "bytes", F.col("position").cast("int").alias("position"))
 
 
+def fingerprint_drift(catalog: DataFrame, source_digests: DataFrame, stored_digests: DataFrame,
+                      object_log: DataFrame, empty: F.Column | None = None) -> DataFrame:
+    """Objects whose source content differs from their latest stored version
+    although the catalog's ``last_altered`` is not later than the source
+    commit time that copy recorded: providers that rewrite tables without
+    touching the catalog, which a feed- or catalog-driven sync never sees.
+
+    Digests are taken as in :func:`changed_objects`; ``empty`` is the digest
+    of an object without rows.  Objects never copied are not listed.
+    """
+    latest = latest_create(object_log).select(*OBJECT_KEY, "curr_table_version", "source_commit_ts")
+    src = source_digests.select(*OBJECT_KEY, F.col("fingerprint").alias("_src_fp"))
+    tgt = stored_digests.select(*OBJECT_KEY, F.col("table_version").alias("curr_table_version"),
+                                F.col("fingerprint").alias("_tgt_fp"))
+    empty_fp = empty if empty is not None else F.lit(None).cast("string")
+    listed = user_objects(catalog).select(*OBJECT_KEY, "last_altered", "bytes").distinct()
+    rows = (listed.join(latest, OBJECT_KEY, "inner")
+            .filter(F.col("last_altered") <= F.col("source_commit_ts"))
+            .join(src, OBJECT_KEY, "left")
+            .join(tgt, OBJECT_KEY + ["curr_table_version"], "left"))
+    drifted = F.coalesce("_src_fp", empty_fp) != F.coalesce("_tgt_fp", empty_fp)
+    return rows.filter(drifted).select(*OBJECT_KEY, "curr_table_version", "source_commit_ts",
+                                       "last_altered", "bytes")
+
+
 def next_versions(requests: DataFrame, catalog: DataFrame, object_log: DataFrame) -> DataFrame:
     """Plan each request: current location, next version and dated schema.
 

@@ -157,6 +157,13 @@ def changed_objects(spark, root):
     return versions.changed_objects(_t(spark, root, "source_catalog"), src, tgt, _t(spark, root, "object_log"), empty)
 
 
+def fingerprint_drift(spark, root):
+    """Objects whose content changed although the catalog says they did not."""
+    src, tgt, empty = _source_and_stored_digests(spark, root)
+    return versions.fingerprint_drift(_t(spark, root, "source_catalog"), src, tgt, _t(spark, root, "object_log"),
+                                      empty)
+
+
 def next_versions(spark, root):
     return versions.next_versions(feed_latest(spark, root), user_objects(_t(spark, root, "source_catalog")),
                                   _t(spark, root, "object_log"))
