@@ -242,9 +242,9 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW, carry: Sequence[str
     its result; different texts of one id are ordered by a hash of the text.
     """
     spark = documents.sparkSession
-    rest = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.lit(None).cast("int")
-    docs = documents.select("doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("id"),
-                            F.xxhash64("text").alias("key"), "text", rest.alias("rest"))
+    inner = [f"c{i}" for i in range(len(carry))]
+    docs = documents.select("doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("key"),
+                            "text", *[F.col(f"`{c}`").alias(n) for c, n in zip(carry, inner, strict=True)])
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = max(8, chars // (4 * GATHER))               # about GATHER windows in each
     place = "id long, key long, spots binary"
@@ -263,17 +263,16 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW, carry: Sequence[str
 
     send, meet = _repeats(groups, size)
     marked = docs.join(copies, ["id", "key"], "left").join(anchors, ["id", "key"], "left")
+    # All columns of docs go along here, so that Spark moves the texts once for this join and the last.
     windows = (marked.filter("copy IS NULL AND anchors IS NOT NULL")
-               .select("id", "key", "text", F.expr("aggregate(anchors, X'', (a, b) -> concat(a, b))").alias("anchors"))
+               .withColumn("anchors", F.expr("aggregate(anchors, X'', (a, b) -> concat(a, b))"))
                .mapInPandas(send, f"group int, hashes binary, {_SPOTS}")
                .groupBy("group").applyInPandas(meet, place)
                .groupBy("id", "key").agg(F.collect_list("spots").alias("windows")))
 
     out = docs.join(copies, ["id", "key"], "left").join(windows, ["id", "key"], "left")
     kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
-    inner = [f"c{i}" for i in range(len(carry))]
-    cut = out.select("doc_id", "text", "copy", "windows", *[F.col(f"rest.`{c}`").alias(n) for c, n in zip(carry, inner, strict=True)])
-    cut = cut.mapInPandas(_cut(size, inner), "doc_id long, text string, n_words long, n_removed long"
+    cut = out.mapInPandas(_cut(size, inner), "doc_id long, text string, n_words long, n_removed long"
                           + "".join(f", {n} {kinds[c]}" for c, n in zip(carry, inner, strict=True)))
     return cut.select("doc_id", "text", "n_words", "n_removed", *[F.col(n).alias(c) for c, n in zip(carry, inner, strict=True)])
 
