@@ -27,7 +27,7 @@ def top_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column | str]
     return out.select(*keys, *[F.col(f"_top._c{i}").alias(c) for i, c in enumerate(rest)])
 
 
-def _require_checkpoint_dir(spark) -> None:
+def require_checkpoint_dir(spark) -> None:
     """Checkpoints go to the shared folder the session names in
     ``spark.checkpoint.dir``; take it from the session when the context has
     none yet, and fail clearly when neither names one."""
@@ -55,7 +55,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], sum_of: str | None
     ranges.
     """
     spark = df.sparkSession
-    _require_checkpoint_dir(spark)
+    require_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     ranged = df.repartitionByRange(max(1, n), *order).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid").orderBy(*order)
