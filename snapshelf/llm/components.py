@@ -18,7 +18,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     require_checkpoint_dir(edges.sparkSession)
     a, b = edges.columns
-    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct()
+    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct().checkpoint()
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))

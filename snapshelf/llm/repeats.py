@@ -35,8 +35,8 @@ from snapshelf.sources.tables import read_table
 
 #: Words in a window.
 WINDOW = 20
-#: Windows a task gathers before it sends them, and about as many meet in one group.
-GATHER = 1 << 21
+#: Windows a task gathers before it sends them, and about as many words meet in one group.
+GATHER = 1 << 20
 
 _LAST = (1 << 63) - 1
 _SPOTS = "ids binary, keys binary, spots binary"
@@ -85,7 +85,7 @@ def _anchors(groups: int, size: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, held, turn = [], 0, 0
         for batch in batches:
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], 1 << 20):
                 w = split_words(batch["text"][part].tolist())
                 starts = window_starts(w, block)
                 h = window_hashes(w.hashes, block)[starts]
@@ -166,7 +166,7 @@ def _repeats(groups: int, size: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, held, turn = [], 0, 0
         for batch in batches:
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], 1 << 20):
                 frame = batch[part]
                 w = split_words(frame["text"].tolist())
                 marked = np.zeros(len(w.hashes) + 2 * block, bool)
@@ -204,7 +204,7 @@ def _repeats(groups: int, size: int):
 def _cut(size: int, carried: Sequence[str]):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], 1 << 20):
                 frame = batch[part]
                 w = split_words(frame["text"].tolist())
                 texts, removed = frame["text"].tolist(), np.zeros(len(frame), np.int64)
@@ -246,7 +246,7 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW, carry: Sequence[str
     docs = documents.select("doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("key"),
                             "text", *[F.col(f"`{c}`").alias(n) for c, n in zip(carry, inner, strict=True)])
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    groups = max(8, chars // (4 * GATHER))               # about GATHER windows in each
+    groups = max(8, chars // (8 * GATHER))               # words are about eight characters
     place = "id long, key long, spots binary"
 
     # Later copies of a whole text are known without looking at their windows.
