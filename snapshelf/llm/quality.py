@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshelf.llm.labels import examples, held_out
 from snapshelf.llm.words import chunks, split_words
 from snapshelf.sources.tables import read_table
 
@@ -26,6 +27,8 @@ MAX_EXAMPLES = 20_000
 #: Size of the hashed vocabulary (a power of two).
 BUCKETS = 1 << 14
 RANK = 6
+#: Least number of steps of a fit, so that few examples are seen more often.
+STEPS = 100
 #: A document is kept if its score reaches this.
 THRESHOLD = 0.3
 
@@ -124,9 +127,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str]
     the share of good examples (1 if there are none).
     """
     n = len(metadata)
-    chosen = (labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL")
-              .groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("good"))
-              .orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_examples))
+    chosen = examples(labels, "quality", max_examples).withColumnRenamed("label", "good")
     rows = _inputs(documents, metadata).filter("text IS NOT NULL").join(F.broadcast(chosen), "id")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,7 +165,7 @@ def _fit(rows: list, metadata: tuple[str, ...], epochs: int, seed: int) -> Quali
     model.factors[:] = rng.normal(0, 0.01, model.factors.shape)
     slow_w, slow_v = np.full(d + BUCKETS, 1e-6, np.float32), np.full_like(model.factors, 1e-6)
     weight = np.where(good > 0, 0.5 / good.mean(), 0.5 / (1 - good.mean())) ** 0.5
-    for epoch in range(epochs):
+    for _ in range(max(epochs, STEPS * 256 // len(rows))):
         order = rng.permutation(len(rows))
         for at in range(0, len(order), 256):
             pick = order[at:at + 256]
@@ -198,36 +199,35 @@ def _fit(rows: list, metadata: tuple[str, ...], epochs: int, seed: int) -> Quali
     return model
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better), one row per row of ``documents``.
+def quality_score(spark: SparkSession, model: QualityModel, text: str = "text") -> Column:
+    """Score (0 to 1, higher is better) of whole texts, as a column.
 
-    Whole texts are read; a null text scores like an empty one.  Other columns
-    of the input are not returned, so their names cannot clash.
+    A null text scores like an empty one.  The metadata columns of the model must be there.
     """
-    n = len(model.metadata)
-    shared = documents.sparkSession.sparkContext.broadcast(model)   # fixed size
+    shared = spark.sparkContext.broadcast(model)         # fixed size
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                frame = batch[part]
-                buckets, first, structure = text_features(frame["text"].tolist())
-                dense = m.dense(structure, _metadata(frame, n))
-                yield pd.DataFrame({"doc_id": frame["id"], "score": m.score(buckets, first, dense).astype(float)})
+    def score(texts: pd.Series, metadata: pd.DataFrame) -> pd.Series:
+        m, out = shared.value, []
+        for part in chunks(texts, 1 << 20):
+            buckets, first, structure = text_features(texts[part].tolist())
+            dense = m.dense(structure, _metadata(metadata[part], len(m.metadata)))
+            out.append(m.score(buckets, first, dense).astype(float))
+        return pd.Series(np.concatenate(out) if out else [], dtype=float)
 
-    return _inputs(documents, model.metadata).mapInPandas(score, "doc_id long, score double")
+    score.__annotations__ = {"texts": pd.Series, "metadata": pd.DataFrame, "return": pd.Series}
+    columns = [F.col(f"`{c}`").cast("double").alias(f"m{i}") for i, c in enumerate(model.metadata)]
+    return F.pandas_udf(score, "double")(F.col(text), F.struct(*(columns or [F.lit(None).cast("double").alias("m0")])))
 
 
-def held_out(column: str = "doc_id", folds: int = 5, fold: int = 0):
-    """Whether a row is kept from training: a stable hash of its id picks one fold."""
-    return F.coalesce(F.crc32(F.col(column).cast("string")) % folds == fold, F.lit(False))
+def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``score``, one row per row of ``documents``."""
+    return documents.select("doc_id", quality_score(documents.sparkSession, model).alias("score"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents with a machine fitted to the labels outside the held-out fold."""
     documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    model = fit_quality(documents, labels.filter(~held_out()), metadata=("n_chars",))
+    model = fit_quality(documents, labels.filter(~held_out(5, 0)), metadata=("n_chars",))
     scored = score_quality(documents, model)
-    return scored.select("doc_id", held_out().alias("held_out"), "score",
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -62,13 +62,13 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def split_words(texts: Sequence[str | None]) -> Words:
-    """Words of ``texts``; a null text has none."""
+def split_words(texts: Sequence[str | None], separators: np.ndarray = SPACES) -> Words:
+    """Words of ``texts``, parted by the bytes that ``separators`` flags; a null text has none."""
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     sizes = np.fromiter((len(r) + 1 for r in raw), np.int64, len(raw))
     offsets = np.concatenate(([0], np.cumsum(sizes)))
     data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
-    word = ~SPACES[data]
+    word = ~separators[data]
     edge = np.flatnonzero(word[1:] != word[:-1]) + 1
     if len(word) and word[0]:
         edge = np.concatenate(([0], edge))
@@ -81,6 +81,15 @@ def split_words(texts: Sequence[str | None]) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets)
 
 
+def prefix_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the words longer than ``size`` bytes, and a hash of their first ``size`` bytes."""
+    at = np.flatnonzero(words.ends - words.starts > size)
+    total = np.zeros(len(at), np.uint64)
+    for i in range(size):
+        total += _BYTE_CODES[words.data[words.starts[at] + i]] * np.uint64(pow(_BASE, i, 1 << 64))
+    return at, mix(total, size)
+
+
 def chunks(texts: Sequence[str | None], limit: int = 2 << 20) -> Iterator[slice]:
     """Slices of ``texts`` of about ``limit`` characters, or of one longer text."""
     lo = size = 0
