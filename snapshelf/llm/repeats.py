@@ -113,23 +113,32 @@ def _anchors(groups: int, size: int):
                 keep.append(np.append(shared, 0)[at] == mine if len(shared) else np.zeros(len(mine), bool))
             else:
                 keep.append(None)                        # repeats that a task has found by itself
-        return _by_document(rows, keep)
+        return _send_back(rows, keep, groups)
 
     return send, meet
 
 
-def _by_document(rows: pd.DataFrame, keep: Sequence[np.ndarray | None]) -> pd.DataFrame:
-    """One row per document with the kept ``spots``."""
+def _send_back(rows: pd.DataFrame, keep: Sequence[np.ndarray | None], groups: int) -> pd.DataFrame:
+    """The kept spots, packed by the group that gathers their document."""
     def column(name: str, kind) -> np.ndarray:
         parts = (np.frombuffer(x, kind) for x in rows[name])
         return np.concatenate([x if k is None else x[k] for x, k in zip(parts, keep, strict=True)])
 
     ids, keys, spots = column("ids", np.int64), column("keys", np.int64), column("spots", np.int32)
+    home = _ranges(keys.view(np.uint64), groups)
+    order = np.lexsort((spots, keys, ids, home))         # documents in order compress well
+    homes, edge = np.unique(home[order], return_index=True)
+    return pd.DataFrame({"home": homes, **{name: [x.tobytes() for x in np.split(v[order], edge[1:])] if len(v) else []
+                                           for name, v in (("ids", ids), ("keys", keys), ("spots", spots))}})
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per document with all its spots."""
+    ids, keys, spots = (np.frombuffer(b"".join(rows[c]), k) for c, k in (("ids", np.int64), ("keys", np.int64), ("spots", np.int32)))
     order = np.lexsort((spots, keys, ids))
     ids, keys, spots = ids[order], keys[order], spots[order]
-    edge = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])))) if len(ids) else []
-    return pd.DataFrame({"id": ids[edge], "key": keys[edge],
-                         "spots": [x.tobytes() for x in np.split(spots, edge[1:])] if len(ids) else []})
+    edge = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1]))))
+    return pd.DataFrame({"id": ids[edge], "key": keys[edge], "spots": [x.tobytes() for x in np.split(spots, edge[1:])]})
 
 
 def _ordered(h, ids, keys, spots):
@@ -196,7 +205,7 @@ def _repeats(groups: int, size: int):
         found = pd.DataFrame({"ids": [ids[later].tobytes()], "keys": [keys[later].tobytes()],
                               "spots": [spots[later].tobytes()]})
         rows = pd.concat([rows[~np.array(own, bool)][["ids", "keys", "spots"]], found])
-        return _by_document(rows, [None] * len(rows))
+        return _send_back(rows, [None] * len(rows), groups)
 
     return send, meet
 
@@ -215,7 +224,7 @@ def _cut(size: int, carried: Sequence[str]):
                         gone[:] = end - first >= size
                     elif windows is not None:
                         change = np.zeros(end - first + 1, np.int64)
-                        at = np.unique(np.frombuffer(b"".join(windows), np.int32))
+                        at = np.unique(np.frombuffer(windows, np.int32))
                         change[at] += 1
                         change[at + size] -= 1
                         gone = np.cumsum(change[:-1]) > 0
@@ -258,17 +267,16 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW, carry: Sequence[str
     send, meet = _anchors(groups, size)
     anchors = (docs.select("id", "key", "text")
                .mapInPandas(send, f"group int, hashes binary, asked binary, {_SPOTS}")
-               .groupBy("group").applyInPandas(meet, place)
-               .groupBy("id", "key").agg(F.collect_list("spots").alias("anchors")))
+               .groupBy("group").applyInPandas(meet, f"home int, {_SPOTS}")
+               .groupBy("home").applyInPandas(_by_document, place).withColumnRenamed("spots", "anchors"))
 
     send, meet = _repeats(groups, size)
     marked = docs.join(copies, ["id", "key"], "left").join(anchors, ["id", "key"], "left")
     # All columns of docs go along here, so that Spark moves the texts once for this join and the last.
     windows = (marked.filter("copy IS NULL AND anchors IS NOT NULL")
-               .withColumn("anchors", F.expr("aggregate(anchors, X'', (a, b) -> concat(a, b))"))
                .mapInPandas(send, f"group int, hashes binary, {_SPOTS}")
-               .groupBy("group").applyInPandas(meet, place)
-               .groupBy("id", "key").agg(F.collect_list("spots").alias("windows")))
+               .groupBy("group").applyInPandas(meet, f"home int, {_SPOTS}")
+               .groupBy("home").applyInPandas(_by_document, place).withColumnRenamed("spots", "windows"))
 
     out = docs.join(copies, ["id", "key"], "left").join(windows, ["id", "key"], "left")
     kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
