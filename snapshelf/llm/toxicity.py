@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text is a TF-IDF vector over the terms that occur in toxic examples far more
-often than chance allows.  Terms are words and the first bytes of longer words,
+A text is a TF-IDF vector over the terms that occur in toxic examples almost only,
+and more often than chance allows.  Terms are words and the first bytes of longer words,
 so other endings of a known stem count too.  The examples nearest by cosine are
 found exactly with an inverted index whose blocks know the largest weight of
 each term: blocks are scored in the order of their upper bounds until no other
@@ -24,8 +24,10 @@ from snapshelf.sources.tables import read_table
 
 #: Most labelled examples and most terms that a model holds.
 MAX_EXAMPLES, MAX_TERMS = 20_000, 4096
+#: Least share of toxic examples among those with a term.
+PURITY = 0.8
 #: Bytes of the word beginnings that count as terms.
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
 #: Neighbours that vote, weight of the overall rate beside them, examples in a block.
 NEIGHBOURS, PRIOR, BLOCK = 15, 0.5, 64
 #: A document is flagged if its score reaches this.
@@ -70,7 +72,7 @@ def toxic_terms(labelled: DataFrame, limit: int = MAX_TERMS) -> np.ndarray:
     rate = size["toxic"] / size["n"]
     part = lambda k, p: F.when(k > 0, k * F.log(k / (F.col("n") * p))).otherwise(0.0)
     ratio = 2 * (part(F.col("toxic"), F.lit(rate)) + part(F.col("n") - F.col("toxic"), F.lit(1 - rate)))
-    strong = terms.withColumn("ratio", ratio).filter(F.col("toxic") > 2 * rate * F.col("n")).filter("toxic > 2").orderBy(F.desc("ratio"), "term").limit(limit)
+    strong = terms.withColumn("ratio", ratio).filter(F.col("toxic") >= PURITY * F.col("n")).filter("toxic > 2").orderBy(F.desc("ratio"), "term").limit(limit)
     least = 2 * np.log(max(terms.filter("n > 2").count(), 2))
     return np.sort(np.array([r["term"] for r in strong.collect() if r["ratio"] > least], np.int64))
 
@@ -79,10 +81,14 @@ class ExampleIndex:
     """Exact nearest examples by cosine, from postings in blocks of examples."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray):
-        self.ids, self.labels, self.idf = ids, labels, idf
+        self.idf = idf
         empty = np.array([not len(t) for t, _ in vectors], bool)
         self.rate = (labels.sum() + 1) / (len(labels) + 2)
         self.blank = (labels[empty].sum() + self.rate) / (empty.sum() + 1)      # share of toxic texts without any term
+        # Only examples with terms can be near; those with the same main term share blocks, which tightens their bounds.
+        main = [t[np.argmax(self.weigh(t, n))] if len(t) else -1 for t, n in vectors]
+        order = np.lexsort((ids, main))[empty.sum():]
+        self.ids, self.labels, vectors = ids[order], labels[order], [vectors[i] for i in order]
         sizes = [len(t) for t, _ in vectors]
         terms = np.concatenate([t for t, _ in vectors]) if vectors else np.empty(0, int)
         weights = np.concatenate([self.weigh(t, n) for t, n in vectors]) if vectors else np.empty(0)
@@ -115,7 +121,7 @@ class ExampleIndex:
                 scores[self.example[s] - b * BLOCK] += q * self.weight[s]
             hit = np.flatnonzero(scores)
             best, near = np.append(best, hit + b * BLOCK), np.append(near, scores[hit])
-            order = np.lexsort((best, -near.round(12)))[:k]
+            order = np.lexsort((self.ids[best], -near.round(12)))[:k]
             best, near = best[order], near[order]
         return best, near
 
