@@ -115,27 +115,17 @@ def object_change_summary(source_rows: DataFrame, stored_rows: DataFrame) -> Dat
                     added.alias("added"), removed.alias("removed"), status.alias("status"))
 
 
-def approx_distinct_rows(source_rows: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_rows(source_rows: DataFrame) -> DataFrame:
     """Per object: row count and an estimate of distinct whole rows.
 
-    Every row is reduced to a 128-bit hash pair.  Large objects use a
-    HyperLogLog++ sketch (``approx_count_distinct``, bounded memory, merged
-    map-side); objects with fewer than ``exact_below`` rows are counted
-    exactly.  The estimate is capped at the row count.
+    Every row is reduced to a hash that goes into a theta sketch of 4096 entries:
+    one scan, bounded memory, merged map-side.  The sketch is exact up to that many
+    distinct rows.  The estimate is capped at the row count.
     """
-    cols = content_columns(source_rows)
-    h1, h2 = row_hashes(source_rows.schema, cols)
-    hashed = source_rows.select(*OBJECT_KEY, h1.alias("_h1"), h2.alias("_h2"))
-    sketch = hashed.groupBy(*OBJECT_KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.struct("_h1", "_h2"), rsd).alias("_approx"))
-    small = sketch.filter(F.col("rows") < exact_below).select(*OBJECT_KEY)
-    exact = (hashed.join(small, OBJECT_KEY, "left_semi").dropDuplicates()
-                   .groupBy(*OBJECT_KEY).agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketch.join(exact, OBJECT_KEY, "left")
-                  .select(*OBJECT_KEY, "rows",
-                          F.least(F.coalesce("_exact", "_approx"), F.col("rows")).cast("long")
-                          .alias("distinct_estimate")))
+    row = F.xxhash64(*row_hashes(source_rows.schema, content_columns(source_rows)))
+    return (source_rows.select(*OBJECT_KEY, row.alias("_row")).groupBy(*OBJECT_KEY)
+            .agg(F.count(F.lit(1)).alias("rows"), F.theta_sketch_estimate(F.theta_sketch_agg("_row", 12)).alias("_n"))
+            .select(*OBJECT_KEY, "rows", F.least("_n", "rows").cast("long").alias("distinct_estimate")))
 
 
 def table_digests(tables: Mapping[tuple[str, str], DataFrame], batch: int = 16) -> DataFrame:

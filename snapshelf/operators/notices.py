@@ -38,12 +38,14 @@ def _lags(notices: DataFrame) -> DataFrame:
 
 def notice_lag_stats(notices: DataFrame) -> DataFrame:
     """Per object: distinct notices, missing and negative lags, min/avg/max lag
-    in seconds (wall-clock difference)."""
+    in seconds (wall-clock difference).  The average is one division of whole
+    microseconds, so it does not depend on the order of rows."""
+    micros = F.round(F.col("lag") * 1_000_000).cast("long")
     return _lags(notices).groupBy("view_name").agg(
         F.count(F.lit(1)).alias("notices"),
         F.count_if(F.col("notification_dt").isNull()).alias("missing"),
         F.count_if(F.col("lag") < 0).alias("negative"),
-        F.min("lag").alias("min_lag"), F.avg("lag").alias("avg_lag"), F.max("lag").alias("max_lag"))
+        F.min("lag").alias("min_lag"), (F.sum(micros) / F.count("lag") / 1_000_000).alias("avg_lag"), F.max("lag").alias("max_lag"))
 
 
 def notice_lag_quantiles(notices: DataFrame, accuracy: int = 10000) -> DataFrame:

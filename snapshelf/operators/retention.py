@@ -159,7 +159,7 @@ def live_bytes_by_day(object_log: DataFrame) -> DataFrame:
     A version counts at sync S when created at or before S and not dropped by
     the first compaction after S.  Each version is an interval of S: it adds
     its bytes at its creation and removes them at the compaction before the
-    one that dropped it, so the per-S totals are a running sum over the
+    one that dropped it (or at its creation, if that is later), so the per-S totals are a running sum over the
     (small) series of run times.
     """
     creates = create_rows(object_log).select(*VERSION_KEY, F.col("run_id").alias("_c"), "target_bytes")
@@ -172,7 +172,7 @@ def live_bytes_by_day(object_log: DataFrame) -> DataFrame:
     # A version dropped at the first compaction ever is never counted.
     plus = ver.select(F.col("_c").alias("t"), F.col("target_bytes").alias("db"), F.lit(1).alias("dv"))
     minus_src = ver.filter(F.col("dropped_run").isNotNull())
-    minus = minus_src.select(F.coalesce("_p", F.col("_c")).alias("t"), (-F.col("target_bytes")).alias("db"),
+    minus = minus_src.select(F.greatest("_p", "_c").alias("t"), (-F.col("target_bytes")).alias("db"),
                              F.lit(-1).alias("dv"))
     events = (plus.unionByName(minus).groupBy("t")
               .agg(F.sum("db").alias("db"), F.sum("dv").alias("dv"))

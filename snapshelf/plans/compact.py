@@ -39,6 +39,8 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
         if expired_list:
             expired = spark.createDataFrame(expired_list, EXPIRED_SCHEMA)
             rid = rid if rid is not None else store.next_run_id(now + dt.timedelta(minutes=30))
+            if not log.filter(F.col("run_id") == rid).isEmpty():
+                raise ValueError(f"run {rid} is in the log already; its rows would be lost")
             store.commit_run(drop_records(log, expired, rid, now), rid)
         log = store.object_log()
         existing = store.list_copies()
@@ -59,6 +61,6 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
         store.log_call("COMPACT", "FAILURE", f"call COMPACT {keep}\n{type(exc).__name__}: {exc}", session)
         raise
     store.log_call("COMPACT", "END", f"call COMPACT {keep}: {deleted} copies deleted", session)
-    if rid is None:
+    if not expired_list:
         return log.limit(0)
     return store.object_log().filter((F.col("run_id") == rid) & (F.col("action") == "DROP"))

@@ -20,7 +20,7 @@ from snapshelf.sources.schemas import CATALOG
 
 def token_name(token: Column) -> Column:
     """Name stored in a directory token (``x-<hex>`` or the name itself)."""
-    return F.when(token.startswith("x-"), F.decode(F.unhex(F.substring(token, 3, 1 << 20)), "UTF-8")).otherwise(token)
+    return F.when(token.startswith("x-"), F.decode(F.unhex(F.substring(token, F.lit(3), F.length(token))), "UTF-8")).otherwise(token)
 
 
 def folder_catalog(spark: SparkSession, root: str, catalog_name: str) -> DataFrame:

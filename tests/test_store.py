@@ -104,10 +104,12 @@ def test_compaction_is_idempotent_and_removes_empty_schemas(spark, history):
     assert {(r["object_name"], r["curr_table_version"]) for r in dropped.collect()} == {
         ("orders", 1), ("orders", 2), ("customer", 1)}
     assert dropped.filter(F.col("fingerprint_check").isNotNull()).count() == 0
+    again = compact(spark, store, 1, run_id=dropped.first()["run_id"], now=day(7))
+    assert again.count() == 0 and store.object_log().filter("action = 'DROP'").count() == 3
     assert all(ns != "S_2024_01_02" for ns, _ in store.list_copies())
     assert compact(spark, store, 1, now=day(8)).count() == 0
     statuses = [r["status"] for r in store.run_log().filter(F.col("method") == "COMPACT").orderBy("id").collect()]
-    assert statuses == ["BEGIN", "END", "BEGIN", "END"]
+    assert statuses == ["BEGIN", "END"] * 3
 
 
 def test_publish_rollback_and_out_of_range(spark, data_dir, tmp_path):
