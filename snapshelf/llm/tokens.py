@@ -27,7 +27,7 @@ from snapshelf.sources.tables import read_table
 #: Tokenizer file that the jobs read from the folder of tokenizers.
 VOCABULARY = "byte_bpe_50k.json"
 #: Words, and pairs of tokens, that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 #: How byte-level BPE splits a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -147,7 +147,7 @@ def encode_texts(documents: DataFrame, source: str, decode: bool = False) -> Dat
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = encoder(shared.value)
         for batch in batches:
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], 1 << 20):
                 ids = bpe.encode([t or "" for t in batch["text"][part]])
                 out = pd.DataFrame({"doc_id": batch["doc_id"][part], "ids": ids})
                 yield out.assign(decoded=[bpe.decode(i) for i in ids]) if decode else out

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 
@@ -31,14 +30,19 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    def series(base: int) -> np.ndarray:
-        steps = np.full(size, base, np.uint64)
-        steps[:1] = 1
-        return np.multiply.accumulate(steps)
-    return series(_BASE), series(pow(_BASE, -1, 1 << 64))
+#: Bytes hashed at a time, so that the powers of the base need no table as long as the text.
+_BLOCK = 1 << 16
+
+
+def _powers(base: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2**64, from 1 on, as many as a block has bytes."""
+    steps = np.full(_BLOCK, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_UP, _DOWN = _powers(_BASE), _powers(_INVERSE)
 
 
 @dataclass
@@ -73,11 +77,13 @@ def split_words(texts: Sequence[str | None], separators: np.ndarray = SPACES) ->
     if len(word) and word[0]:
         edge = np.concatenate(([0], edge))
     starts, ends = edge[0::2], edge[1::2]
-    size = 1 << max(16, int(len(data)).bit_length())
-    up, down = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
+    for lo in range(0, len(data), _BLOCK):
+        block = data[lo:lo + _BLOCK]
+        total[lo + 1:lo + 1 + len(block)] = _BYTE_CODES[block] * _UP[:len(block)] * np.uint64(pow(_BASE, lo, 1 << 64))
+    np.cumsum(total, out=total)
+    back = np.array([pow(_INVERSE, lo, 1 << 64) for lo in range(0, len(data), _BLOCK)], np.uint64)
+    hashes = mix((total[ends] - total[starts]) * _DOWN[starts % _BLOCK] * back[starts // _BLOCK])
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets)
 
 
