@@ -13,11 +13,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapshelf.sources import files
 from snapshelf.sources.schemas import NOTICES
 
 NOTICE_COLUMNS = NOTICES.names
+QUARANTINE = T.StructType([*NOTICES.fields, T.StructField("reason", T.StringType())])
 REQUIRED = ["view_name", "resource_id", "delivery_version", "ingestion_dt"]
 
 
@@ -48,14 +50,16 @@ def new_rows(valid: DataFrame, existing: DataFrame) -> DataFrame:
     return valid.join(existing, cond, "left_anti")
 
 
-def read_feed(spark: SparkSession, feed_dir: str, skip_load: str | None = None) -> DataFrame | None:
-    """Rows of the feed table, optionally without one load's folder."""
+def read_feed(spark: SparkSession, feed_dir: str, skip_load: str | None = None,
+              schema: T.StructType = NOTICES) -> DataFrame | None:
+    """Rows of the feed table (or, with its schema, of the quarantine table),
+    optionally without one load's folder."""
     if not files.exists(spark, feed_dir):
         return None
-    df = spark.read.schema(NOTICES).parquet(feed_dir)
+    df = spark.read.schema(schema).parquet(feed_dir)
     if skip_load is not None:
         df = df.filter(~F.col("_metadata.file_path").contains(f"/load={skip_load}/"))
-    return df.select(*NOTICE_COLUMNS)
+    return df.select(*schema.names)
 
 
 def append_notices(spark: SparkSession, notices: DataFrame, feed_dir: str, quarantine_dir: str,
@@ -63,7 +67,8 @@ def append_notices(spark: SparkSession, notices: DataFrame, feed_dir: str, quara
     """Validate, quarantine, de-duplicate and append; returns the rows added.
 
     Each load writes its own sub-folder, so a failed load leaves no partial
-    rows in the table and a reload of the same files adds nothing.
+    rows in the table and a reload of the same files adds nothing, to the
+    feed or to the quarantine.
     """
     load = load_id or f"L{uuid.uuid4().hex}"
     valid, bad = split_notices(notices)
@@ -73,7 +78,9 @@ def append_notices(spark: SparkSession, notices: DataFrame, feed_dir: str, quara
     fresh = valid if existing is None else new_rows(valid, existing)
     target = f"{feed_dir}/load={load}"
     fresh.write.mode("overwrite").parquet(target)
-    bad.withColumn("load", F.lit(load)).write.mode("append").parquet(quarantine_dir)
+    held = read_feed(spark, quarantine_dir, skip_load=load, schema=QUARANTINE)
+    fresh_bad = bad if held is None else new_rows(bad, held)
+    fresh_bad.write.mode("overwrite").parquet(f"{quarantine_dir}/load={load}")
     return spark.read.schema(NOTICES).parquet(target).count()
 
 

@@ -2,8 +2,8 @@
 
 A table is a folder of complete versions ``v=<batch id>``; each micro-batch
 writes the merged table as the version of its batch id (replacing it if the
-batch is replayed after a restart) and readers take the highest version.  A
-version is written by one Spark job, so readers never see half a merge.
+batch is replayed after a restart) and readers take the highest finished
+version, so they never see half a merge.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ def current_version(spark: SparkSession, table_dir: str, before: int | None = No
     versions = [d for d in files.list_dirs(spark, table_dir) if d.startswith("v=")]
     if before is not None:
         versions = [d for d in versions if int(d[2:]) < before]
-    return f"{table_dir}/{max(versions)}" if versions else None
+    done = (v for v in sorted(versions, reverse=True) if files.exists(spark, f"{table_dir}/{v}/_SUCCESS"))
+    newest = next(done, None)
+    return f"{table_dir}/{newest}" if newest else None
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ equal the batch answers however the input is batched, and a restart from
 the checkpoint adds nothing twice."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +161,25 @@ def test_stream_jobs_over_a_table_folder_equal_batch_answers(spark, data_dir):
     valid, _ = split_notices(notices)
     want = top_per_key(valid, ["view_name"], [F.col("ingestion_dt"), F.col("notification_dt"), F.col("delivery_version")])
     assert latest == {r["view_name"]: r["delivery_version"] for r in want.collect()}
+
+
+def test_invalid_notices_are_quarantined_once(spark, work_dir):
+    from snapshelf.sources.notices import append_notices
+
+    when = dt.datetime(2024, 1, 2, 8)
+    # Rows made up for the test: one valid, two without a required value.
+    rows = spark.createDataFrame([("A", "r", 1, when, None), (None, "r", 2, when, None), ("B", "r", 1, None, None)], NOTICES)
+    feed, quarantine = f"{work_dir}/feed", f"{work_dir}/quarantine"
+    for load in ("B1", "B1", "B2"):                      # a replayed batch, then the same files again
+        append_notices(spark, rows, feed, quarantine, load_id=load)
+        assert read_feed(spark, feed).count() == 1
+        assert sorted(r["reason"] for r in spark.read.parquet(quarantine).collect()) == [
+            "ingestion_dt is null", "view_name is null"]
+
+
+def test_readers_skip_a_version_that_is_being_written(spark, work_dir):
+    table = f"{work_dir}/table"
+    df = spark.createDataFrame([("A", 1)], "k string, n int")
+    tables.upsert(spark, table, df, ["k"], 0)
+    os.makedirs(f"{table}/v={1:012d}/_temporary")
+    assert [tuple(r) for r in tables.read_current(spark, table, df.schema).collect()] == [("A", 1)]
