@@ -39,11 +39,12 @@ def feed_from_catalog(catalog: DataFrame, now: dt.datetime) -> DataFrame:
         F.lit(now).cast("timestamp").alias("request_ts"))
 
 
-def _newest_notice(notices: DataFrame) -> DataFrame:
+def newest_notice(notices: DataFrame, *ties: F.Column) -> DataFrame:
     """Newest notice per ``view_name``: ingestion, then notification (NULL
-    lowest), then delivery version, all descending; exact repeats are one."""
+    lowest), then delivery version, then ``ties``, all descending; exact
+    repeats are one."""
     return top_per_key(notices, ["view_name"],
-                       [F.col("ingestion_dt"), F.col("notification_dt"), F.col("delivery_version")])
+                       [F.col("ingestion_dt"), F.col("notification_dt"), F.col("delivery_version"), *ties])
 
 
 def notices_as_requests(notices: DataFrame, zone: str, schema: str) -> DataFrame:
@@ -62,7 +63,7 @@ def feed_latest(notices: DataFrame, start: dt.datetime | None, zone: str, schema
     rows = notices
     if start is not None:
         rows = rows.filter(F.col("ingestion_dt") >= wall_literal(start))
-    return notices_as_requests(_newest_notice(rows), zone, schema)
+    return notices_as_requests(newest_notice(rows), zone, schema)
 
 
 def feed_bootstrap(notices: DataFrame, catalog: DataFrame, start: dt.datetime, zone: str,
@@ -73,7 +74,7 @@ def feed_bootstrap(notices: DataFrame, catalog: DataFrame, start: dt.datetime, z
         F.col("object_name").alias("view_name"))
     rows = (notices.filter(F.col("ingestion_dt") < wall_literal(start))
                    .join(listed, "view_name", "left_semi"))
-    return notices_as_requests(_newest_notice(rows), zone, schema)
+    return notices_as_requests(newest_notice(rows), zone, schema)
 
 
 def log_watermark(object_log: DataFrame) -> DataFrame:

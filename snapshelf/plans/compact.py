@@ -51,12 +51,10 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
                           .select(dir_token_col(F.col("curr_schema_name")).alias(NS),
                                   dir_token_col(copy_name(F.col("object_name"), F.col("curr_table_version"))).alias(COPY))
                           .distinct())
-            for r in have.join(dropped, [NS, COPY], "left_semi").collect():
-                deleted += int(store.delete_version(r[NS], r[COPY]))
+            deleted = store.delete_versions(have.join(dropped, [NS, COPY], "left_semi").select(NS, COPY).collect())
             live = live_versions(log).select(dir_token_col(F.col("curr_schema_name")).alias(NS)).distinct()
             spaces = spark.createDataFrame([(e[0],) for e in existing], f"{NS} string").distinct()
-            for r in spaces.join(live, NS, "left_anti").collect():
-                store.delete_namespace(r[NS])
+            store.delete_namespaces(r[NS] for r in spaces.join(live, NS, "left_anti").collect())
     except BaseException as exc:
         store.log_call("COMPACT", "FAILURE", f"call COMPACT {keep}\n{type(exc).__name__}: {exc}", session)
         raise

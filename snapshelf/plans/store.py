@@ -6,6 +6,7 @@ log and published pointers, all plain Parquet under one root::
     <root>/meta/run_log/                                  call starts and outcomes
     <root>/meta/published/<namespace>/mappings/<id>/      staged name mappings
     <root>/meta/published/<namespace>/pointer/            append-only pointer log
+    <root>/meta/followed_notices/                         notices that stream-driven syncs acted on
 
 Many copies are written by *one* distributed write partitioned by location,
 not one job per object.  A run's log rows are committed by one write that
@@ -25,14 +26,17 @@ import datetime as dt
 import re
 import time
 import uuid
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapshelf.functions.timefmt import copy_name
 from snapshelf.sources.listing import token_name
-from snapshelf.sources.schemas import CATALOG, OBJECT_KEY, OBJECT_LOG, PUBLISHED, RUN_LOG
+from snapshelf.sources.schemas import CATALOG, NOTICES, OBJECT_KEY, OBJECT_LOG, PUBLISHED, RUN_LOG
 
 _SAFE = re.compile(r"^[A-Za-z0-9_.\-]+$")
 _SAFE_SQL = r"^[A-Za-z0-9_.\-]+$"
@@ -65,6 +69,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/snapshelf-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def copy_targets(spark: SparkSession, targets: Sequence[tuple[str, str, str, int]]) -> DataFrame:
+    """A frame of ``(object_schema, object_name, curr_schema_name, version)``.
+
+    It is made from an Arrow table, whose size Spark knows: a small list of
+    copies is then broadcast, and rows of other objects are never shuffled.
+    """
+    names = [*OBJECT_KEY, "curr_schema_name", "curr_table_version"]
+    types = [pa.string(), pa.string(), pa.string(), pa.int32()]
+    columns = [pa.array([t[i] for t in targets], kind) for i, kind in enumerate(types)]
+    return spark.createDataFrame(pa.table(columns, names))
+
+
 class SnapshotStore:
     """A versioned snapshot store under ``root``."""
 
@@ -75,6 +91,7 @@ class SnapshotStore:
         self.log_dir = f"{self.root}/meta/object_log"
         self.run_log_dir = f"{self.root}/meta/run_log"
         self.published_dir = f"{self.root}/meta/published"
+        self.notices_dir = f"{self.root}/meta/followed_notices"
         self._last_id = 0
         self._log = None
 
@@ -102,6 +119,11 @@ class SnapshotStore:
         fs, p = self._fs(path)
         return bool(fs.delete(p, True)) if fs.exists(p) else False
 
+    def _delete_all(self, paths: Iterable[str]) -> int:
+        """Delete many folders at once; returns how many existed."""
+        with ThreadPoolExecutor(16) as pool:
+            return sum(pool.map(self._delete_owned, paths))
+
     # -- ids and logs -------------------------------------------------------
     def new_id(self) -> int:
         """Increasing id (epoch microseconds) for log rows and sessions."""
@@ -228,10 +250,10 @@ class SnapshotStore:
                 out.append((path.getParent().getName()[len(NS) + 1:], path.getName()[len(COPY) + 1:]))
         return out
 
-    def replace_unlogged(self, schema: str, copy: str) -> bool:
-        """Remove a copy at ``schema.copy`` that a stopped attempt left behind;
-        callers check first that no log row names it."""
-        return self._delete_owned(self.version_dir(schema, copy))
+    def replace_unlogged(self, copies: Iterable[tuple[str, str]]) -> None:
+        """Remove copies, given as ``(schema, copy)``, that a stopped attempt left
+        behind; callers check first that no log row names them."""
+        self._delete_all(self.version_dir(*c) for c in copies)
 
     def catalog(self, catalog_name: str = "SNAPSHOT_DB") -> DataFrame:
         """Listing of the store in catalog form: one row per version folder
@@ -254,11 +276,27 @@ class SnapshotStore:
                              F.col("bytes").cast("long"), F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
                              F.col("last_altered").cast("timestamp")))
 
-    def delete_version(self, ns_token: str, copy_token: str) -> bool:
-        return self._delete_owned(f"{self.data_dir}/{NS}={ns_token}/{COPY}={copy_token}")
+    def delete_versions(self, tokens: Iterable[tuple[str, str]]) -> int:
+        """Delete version folders, given as ``(ns token, copy token)``; returns how many there were."""
+        return self._delete_all(f"{self.data_dir}/{NS}={ns}/{COPY}={copy}" for ns, copy in tokens)
+
+    def delete_namespaces(self, ns_tokens: Iterable[str]) -> int:
+        return self._delete_all(f"{self.data_dir}/{NS}={ns}" for ns in ns_tokens)
+
+    def version_bytes(self, schema: str, copy: str) -> int:
+        """Size of one stored version's files; 0 if it was written without rows."""
+        fs, p = self._fs(self.version_dir(schema, copy))
+        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+    # -- notices ------------------------------------------------------------
+    def followed_notices(self) -> DataFrame:
+        """Notices that stream-driven syncs have acted on, at least the newest of each object."""
+        if not self.exists(self.notices_dir):
+            return self.spark.createDataFrame([], NOTICES)
+        return self.spark.read.schema(NOTICES).parquet(self.notices_dir)
 
-    def delete_namespace(self, ns_token: str) -> bool:
-        return self._delete_owned(f"{self.data_dir}/{NS}={ns_token}")
+    def follow_notices(self, notices: DataFrame) -> None:
+        notices.select(*NOTICES.names).coalesce(1).write.mode("append").parquet(self.notices_dir)
 
     # -- published layer ----------------------------------------------------
     def _pub(self, namespace: str) -> str:

@@ -1,8 +1,8 @@
 """Sync: copy the objects that changed into new versions and log the run.
 
 A full sync profiles every source object (one grouped digest over the long
-source table), compares it with the stored content of each object's latest
-version, copies what differs and logs ``CREATE`` rows for the copies and
+source table), compares it with the digest of each object's latest version,
+copies what differs and logs ``CREATE`` rows for the copies and
 ``REFERENCE`` rows for every other known object.  A feed-driven sync copies
 the objects with new notifications and compares nothing.  Both commit the
 run's rows in one write, then compact.
@@ -13,7 +13,7 @@ Only the list of objects to copy reaches the driver; payload rows never do.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from snapshelf.operators.versions import (changed_objects, create_rows_for, late
                                           reference_rows)
 from snapshelf.functions.timefmt import dated_schema
 from snapshelf.plans.compact import compact
-from snapshelf.plans.store import SnapshotStore
+from snapshelf.plans.store import SnapshotStore, copy_targets
 from snapshelf.sources.schemas import OBJECT_KEY
 from snapshelf.sources.tables import user_objects
 
@@ -37,9 +37,8 @@ class SyncSettings:
     """How a store follows its source.
 
     ``feed_schema``: schema whose objects are driven by the provider's change
-    feed; content digests are switched off there.  ``zone``: provider wall
-    clock of notification times.  ``keep``: sync runs retained by the
-    compaction after each sync.
+    feed.  ``zone``: provider wall clock of notification times.  ``keep``: sync
+    runs retained by the compaction after each sync.
     """
 
     database: str = "SHARED_DB"
@@ -47,24 +46,35 @@ class SyncSettings:
     zone: str = "US/Eastern"
     keep: int = 14
 
-    @property
-    def unfingerprinted(self) -> tuple[str, ...]:
-        return (self.feed_schema,) if self.feed_schema else ()
-
 
 class SyncInterrupted(RuntimeError):
     """Raised by a hook to stop a sync between its copies and its commit."""
 
 
+#: Marks logged digests that this library computed; later syncs need not read those versions again.
+OWN_DIGEST = "rows:"
+
+
 def _stored_digests(store: SnapshotStore, object_log: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """Digests of the latest stored version of every logged object."""
-    latest = latest_versions(object_log).select(*OBJECT_KEY, "curr_schema_name", "curr_table_version").collect()
-    rows = store.read_versions([(r[0], r[1], r[2], int(r[3])) for r in latest])
-    cols = content_columns(source_rows)
+    """Digests of the latest stored version of every object with a logged digest.
+
+    Digests cover the names and types of the columns, so a version with other
+    columns than the source counts as changed.  Versions whose digest another
+    tool logged are read and digested anew.
+    """
+    latest = latest_versions(object_log)
+    own = F.col("target_fingerprint").startswith(OWN_DIGEST)
+    known = latest.filter(own).select(*OBJECT_KEY, F.col("curr_table_version").alias("table_version"),
+                                      F.substring("target_fingerprint", len(OWN_DIGEST) + 1, 1000).alias("fingerprint"))
+    rest = latest.filter(~own).select(*OBJECT_KEY, "curr_schema_name", "curr_table_version").collect()
+    rows = store.read_versions([(r[0], r[1], r[2], int(r[3])) for r in rest])
     if rows is None:
-        return grouped_fingerprint(source_rows.limit(0).withColumn("table_version", F.lit(0)),
-                                   OBJECT_KEY + ["table_version"], cols)
-    return grouped_fingerprint(rows.drop("_file", "_file_size"), OBJECT_KEY + ["table_version"], cols)
+        return known
+    rows = rows.drop("_file", "_file_size")
+    cols = [c for c in content_columns(source_rows) if c in rows.columns]
+    cols += [c for c in content_columns(rows) if c not in cols]
+    read = grouped_fingerprint(rows, OBJECT_KEY + ["table_version"], cols)
+    return known.unionByName(read.select(*known.columns))
 
 
 def _copy_profile(store: SnapshotStore, plan: list, source_rows: DataFrame, fingerprint: bool) -> DataFrame:
@@ -103,8 +113,8 @@ PLAN_SCHEMA = ("object_schema string, object_name string, request_id long, reque
 
 
 def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFrame, catalog: DataFrame,
-                   run_id: int, run_ts: dt.datetime, fingerprint_schemas_off: Sequence[str],
-                   on_copied: Callable[[list], None] | None, feed_mode: bool) -> DataFrame:
+                   run_id: int, run_ts: dt.datetime, on_copied: Callable[[list], None] | None,
+                   feed_mode: bool) -> DataFrame:
     """Write the planned copies, profile them and commit the run.  Returns
     the committed rows of the run (empty when nothing was planned).
 
@@ -124,14 +134,13 @@ def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFr
     if logged:
         raise RuntimeError(f"refusing to overwrite logged version {logged[0]['curr_schema_name']}."
                            f"{logged[0]['object_name']}")
-    for p in plan:
-        # An unlogged copy left by a stopped attempt is replaced, even when the
-        # object has no rows now (the write below would then create nothing).
-        store.replace_unlogged(p["curr_schema_name"], f"{p['object_name']}_{int(p['curr_table_version']):06d}")
-    store.write_versions(source_rows, plan_df)
+    # An unlogged copy left by a stopped attempt is replaced, even when the
+    # object has no rows now (the write below would then create nothing).
+    store.replace_unlogged((p["curr_schema_name"], f"{p['object_name']}_{p['curr_table_version']:06d}") for p in plan)
+    store.write_versions(source_rows, copy_targets(spark, [
+        (p["object_schema"], p["object_name"], p["curr_schema_name"], p["curr_table_version"]) for p in plan]))
     if on_copied is not None:
         on_copied(plan)
-    off = F.col("object_schema").isin(*fingerprint_schemas_off) if fingerprint_schemas_off else F.lit(False)
     prof = _copy_profile(store, plan, source_rows, fingerprint=not feed_mode)
     cat = user_objects(catalog).select(*OBJECT_KEY, F.col("last_altered").alias("source_commit_ts"),
                                        F.col("bytes").alias("source_bytes"))
@@ -139,11 +148,12 @@ def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFr
     if feed_mode:
         # No content profile in feed mode: the rows copied are the rows read.
         full = full.withColumn("source_row_count", F.col("target_row_count"))
-    fp_on = F.lit(not feed_mode) & ~off
-    full = full.select("*", F.lit(run_ts).cast("timestamp").alias("target_commit_ts"),
-                       fp_on.alias("fingerprint_check"))
-    full = (full.withColumn("source_fingerprint", F.when(fp_on, F.col("source_fingerprint")))
-                .withColumn("target_fingerprint", F.when(fp_on, F.col("target_fingerprint")))
+    else:
+        empty = empty_digest(source_rows.schema, content_columns(source_rows))
+        full = full.withColumns({c: F.concat(F.lit(OWN_DIGEST), F.coalesce(c, empty))
+                                 for c in ("source_fingerprint", "target_fingerprint")})
+    full = (full.withColumn("target_commit_ts", F.lit(run_ts).cast("timestamp"))
+                .withColumn("fingerprint_check", F.lit(not feed_mode))
                 .withColumn("source_row_count", F.coalesce("source_row_count", F.lit(0)).cast("long"))
                 .withColumn("target_row_count", F.coalesce("target_row_count", F.lit(0)).cast("long"))
                 .withColumn("target_bytes", F.coalesce("target_bytes", F.lit(0)).cast("long")))
@@ -166,34 +176,19 @@ def _plan(selected: DataFrame, object_log: DataFrame) -> DataFrame:
                     F.coalesce(F.col("prev_table_version") + 1, F.lit(1)).cast("int").alias("curr_table_version")))
 
 
-def _logged_digests(object_log: DataFrame) -> DataFrame:
-    """Target digests recorded by the copies' ``CREATE`` rows."""
-    return latest_versions(object_log).select(
-        *OBJECT_KEY, F.col("curr_table_version").alias("table_version"), F.col("target_fingerprint").alias("fingerprint"))
-
-
 def sync_full(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, source_rows: DataFrame,
               run_ts: dt.datetime, run_id: int | None = None, settings: SyncSettings = SyncSettings(),
-              on_copied: Callable[[list], None] | None = None, compact_after: bool = True,
-              compare: str = "content") -> DataFrame:
+              on_copied: Callable[[list], None] | None = None, compact_after: bool = True) -> DataFrame:
     """One full sync: copy every object whose content differs from its latest
     stored version, commit the run, then compact.  Returns the run's log rows
-    (none when nothing changed: such a run gets no id).
-
-    ``compare="content"`` digests the stored rows of each latest version;
-    ``compare="log"`` trusts the target digests this library logged when it
-    wrote them, which saves reading the stored versions (use it only for
-    logs whose digests were all written by this library).
-    """
-    if compare not in ("content", "log"):
-        raise ValueError("compare must be 'content' or 'log'")
+    (none when nothing changed: such a run gets no id)."""
     rid = run_id if run_id is not None else store.next_run_id(run_ts)
 
     def body(_session: int) -> DataFrame:
         log = store.object_log()
         cols = content_columns(source_rows)
         src = object_digests(source_rows)
-        stored = _stored_digests(store, log, source_rows) if compare == "content" else _logged_digests(log)
+        stored = _stored_digests(store, log, source_rows)
         changed = changed_objects(catalog, src, stored, log, empty_digest(source_rows.schema, cols),
                                   positions=False)
         requests = requests_full(catalog, run_ts)
@@ -202,7 +197,7 @@ def sync_full(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, sou
         planned = (_plan(changed.join(requests, OBJECT_KEY, "inner"), log).join(profile, OBJECT_KEY, "left")
                    .withColumn("source_fingerprint", F.coalesce("source_fingerprint", empty_digest(source_rows.schema, cols))))
         return execute_copies(store, planned, source_rows, catalog, rid, run_ts,
-                              settings.unfingerprinted, on_copied, feed_mode=False)
+                              on_copied, feed_mode=False)
 
     out = _run(store, "SYNC", body, f"call SYNC run {rid}")
     if compact_after and out.limit(1).count():
@@ -235,7 +230,7 @@ def sync_feed(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, sou
         planned = (_plan(reqs, log).withColumn("source_row_count", F.lit(None).cast("long"))
                    .withColumn("source_fingerprint", F.lit(None).cast("string")))
         return execute_copies(store, planned, source_rows, catalog, rid, run_ts,
-                              settings.unfingerprinted, None, feed_mode=True)
+                              None, feed_mode=True)
 
     out = _run(store, "SYNC", body, f"call SYNC feed run {rid}")
     if compact_after and out.limit(1).count():
@@ -258,8 +253,8 @@ def snapshot_copy(store: SnapshotStore, rows: DataFrame, schema: str, name: str,
     if logged:
         raise RuntimeError(f"version {version} of {schema}.{name} is logged and immutable")
     mine = rows.filter((F.col("object_schema") == schema) & (F.col("object_name") == name))
-    store.replace_unlogged(t["curr_schema_name"], f"{name}_{version:06d}")
-    store.write_versions(mine, target)
+    store.replace_unlogged([(t["curr_schema_name"], f"{name}_{version:06d}")])
+    store.write_versions(mine, copy_targets(store.spark, [(schema, name, t["curr_schema_name"], version)]))
     payload = [c for c in rows.schema.fields if c.name not in OBJECT_KEY]
     back = store.read_version(t["curr_schema_name"], f"{name}_{version:06d}", T.StructType(payload))
     return back.select(F.lit(schema).alias("object_schema"), F.lit(name).alias("object_name"), *back.columns)

@@ -1,7 +1,7 @@
 """Sync of a source kept as one table per object, with any payload schema.
 
 Each source table is digested (in bounded batches of union jobs) and
-compared with its latest stored version; every changed table is written as
+compared with the digest of its latest stored version; every changed table is written as
 its own new version -- several writes run at once from a small thread pool,
 each a distributed Spark write -- and the run is committed in one log write,
 as for long sources.  Versions of one object may differ in schema: each
@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +20,16 @@ from pyspark.sql import functions as F
 from snapshelf.operators.content import table_digests
 from snapshelf.operators.versions import create_rows_for, latest_versions, reference_rows
 from snapshelf.plans.compact import compact
-from snapshelf.plans.store import SnapshotStore
-from snapshelf.plans.sync import SyncSettings, _run
+from snapshelf.plans.store import SnapshotStore, copy_targets
+from snapshelf.plans.sync import OWN_DIGEST, SyncSettings, _run
 
 Key = tuple[str, str]
 
 
 def _copy_one(store: SnapshotStore, df: DataFrame, key: Key, ns: str, version: int) -> None:
-    spark = store.spark
     rows = df.select(F.lit(key[0]).alias("object_schema"), F.lit(key[1]).alias("object_name"), "*")
-    target = spark.createDataFrame([(key[0], key[1], ns, version)],
-                                   "object_schema string, object_name string, curr_schema_name string, "
-                                   "curr_table_version int")
-    store.replace_unlogged(ns, f"{key[1]}_{version:06d}")
-    store.write_versions(rows, target)
+    store.replace_unlogged([(ns, f"{key[1]}_{version:06d}")])
+    store.write_versions(rows, copy_targets(store.spark, [(*key, ns, version)]))
 
 
 def _stored(store: SnapshotStore, ns: str, name: str, version: int, like: DataFrame) -> DataFrame:
@@ -43,13 +38,11 @@ def _stored(store: SnapshotStore, ns: str, name: str, version: int, like: DataFr
 
 def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key, DataFrame], run_ts: dt.datetime,
                 run_id: int | None = None, settings: SyncSettings = SyncSettings(feed_schema=None),
-                catalog: DataFrame | None = None, compare: str = "content", parallelism: int = 4,
+                catalog: DataFrame | None = None, parallelism: int = 4,
                 compact_after: bool = True) -> DataFrame:
     """One full sync of ``tables``; returns the run's log rows (none when
     nothing changed).  ``catalog`` (optional) supplies sizes and last-change
     times; without it the run time stands in for the change time."""
-    if compare not in ("content", "log"):
-        raise ValueError("compare must be 'content' or 'log'")
     rid = run_id if run_id is not None else store.next_run_id(run_ts)
     dated = run_ts.astimezone(dt.timezone.utc).strftime("%Y_%m_%d")
 
@@ -57,15 +50,13 @@ def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key,
         log = store.object_log()
         src = {(r["object_schema"], r["object_name"]): r for r in table_digests(tables).collect()}
         latest = {(r["object_schema"], r["object_name"]): r for r in latest_versions(log).collect()}
-        stored = {}
-        if compare == "content":
-            present = {k: _stored(store, latest[k]["curr_schema_name"], k[1], int(latest[k]["curr_table_version"]),
-                                  tables[k]) for k in tables if k in latest}
-            if present:
-                stored = {(r["object_schema"], r["object_name"]): r["fingerprint"]
-                          for r in table_digests(present).collect()}
-        else:
-            stored = {k: r["target_fingerprint"] for k, r in latest.items()}
+        stored = {k: r["target_fingerprint"].removeprefix(OWN_DIGEST) for k, r in latest.items()
+                  if (r["target_fingerprint"] or "").startswith(OWN_DIGEST)}
+        unknown = {k: _stored(store, latest[k]["curr_schema_name"], k[1], int(latest[k]["curr_table_version"]),
+                              tables[k]) for k in tables if k in latest and k not in stored}
+        if unknown:
+            stored |= {(r["object_schema"], r["object_name"]): r["fingerprint"]
+                       for r in table_digests(unknown).collect()}
         plan = []
         for k in sorted(tables):
             prev = latest.get(k)
@@ -79,14 +70,6 @@ def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key,
             list(pool.map(lambda p: _copy_one(store, tables[p[0]], p[0], p[2], p[3]), plan))
         copies = {(k[0], k[1]): _stored(store, ns, k[1], v, tables[k]) for k, _, ns, v in plan}
         back = {(r["object_schema"], r["object_name"]): r for r in table_digests(copies).collect()}
-        # File sizes of all copies in one job: only the metadata columns of
-        # each copy are selected, so their differing schemas can be unioned.
-        files = reduce(DataFrame.unionByName, [
-            copies[k].select(F.lit(k[0]).alias("s"), F.lit(k[1]).alias("n"),
-                             F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
-            for k, _, _, _ in plan])
-        sizes = {(r["s"], r["n"]): r["bytes"] for r in
-                 files.distinct().groupBy("s", "n").agg(F.sum("b").alias("bytes")).collect()}
         cat = {}
         if catalog is not None:
             cat = {(r["object_schema"], r["object_name"]): r for r in catalog.collect()
@@ -96,8 +79,9 @@ def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key,
             c = cat.get(k)
             rows.append((k[0], k[1], None, run_ts, prev["curr_schema_name"] if prev else None,
                          int(prev["curr_table_version"]) if prev else None, ns, v,
-                         src[k]["fingerprint"], back[k]["fingerprint"],
-                         c["last_altered"] if c else run_ts, run_ts, c["bytes"] if c else None, int(sizes.get(k) or 0),
+                         OWN_DIGEST + src[k]["fingerprint"], OWN_DIGEST + back[k]["fingerprint"],
+                         c["last_altered"] if c else run_ts, run_ts, c["bytes"] if c else None,
+                         store.version_bytes(ns, f"{k[1]}_{v:06d}"),
                          int(src[k]["row_count"]), int(back[k]["row_count"]), True))
         planned = spark.createDataFrame(rows, (
             "object_schema string, object_name string, request_id long, request_ts timestamp, "

@@ -3,9 +3,12 @@
 Every micro-batch of notices becomes requests (newest notice per object in
 the batch, UTC times), keeps those whose request id the object log does not
 hold yet and whose object the catalog lists, copies those objects, commits
-one run and publishes it.  No state store is needed: the logged request ids
-make a replayed batch copy nothing, and a batch stopped before its commit is
-redone in full on restart (its unlogged copies are replaced).
+one run and publishes it.  A notice counts only if it outranks all that were
+followed before, so late and repeated older notices copy nothing.  The store
+keeps the followed notices; it adds those of a batch after the batch's commit,
+and the logged request ids make a batch that is replayed in between copy
+nothing.  A batch stopped before its commit is redone in full on restart (its
+unlogged copies are replaced).
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapshelf.operators.feeds import newest_notice
 from snapshelf.operators.versions import latest_create
 from snapshelf.plans.publish import publish
 from snapshelf.plans.store import SnapshotStore
@@ -25,32 +29,32 @@ from snapshelf.sources.schemas import OBJECT_KEY
 from snapshelf.streaming.notices import notice_stream
 
 
+def unfollowed(notices: DataFrame, followed: DataFrame) -> DataFrame:
+    """The newest notice of each object, if it outranks the object's ``followed`` ones."""
+    both = notices.withColumn("_old", F.lit(0)).unionByName(followed.withColumn("_old", F.lit(1)))
+    return newest_notice(both, F.col("_old")).filter("_old = 0").drop("_old")
+
+
 def sync_batch(spark: SparkSession, store: SnapshotStore, notices: DataFrame, catalog: DataFrame,
                source_rows: DataFrame, settings: SyncSettings, namespace: str | None,
-               now: dt.datetime | None = None, skip_older: bool = False) -> DataFrame:
+               now: dt.datetime | None = None) -> DataFrame:
     """Sync the objects requested by one batch of notices; returns the run's
-    log rows (none when every request was already logged).
-
-    With ``skip_older``, a request older than the object's latest copied
-    request (a notice that arrived late, after a newer one was copied) is
-    skipped: the newer copy already holds its change."""
+    log rows (none when no notice is newer than those followed before)."""
     now = now or dt.datetime.now(dt.timezone.utc)
     rid = store.next_run_id(now)
+    valid, _ = split_notices(notices)
+    newer = unfollowed(valid, store.followed_notices())
 
     def body(_session: int) -> DataFrame:
         log = store.object_log()
-        valid, _ = split_notices(notices)
-        reqs = select_feed_requests(valid, catalog, log, None, settings, use_watermark=False)
-        if skip_older:
-            last = latest_create(log).select(*OBJECT_KEY, F.col("request_ts").alias("_last"))
-            reqs = (reqs.join(last, OBJECT_KEY, "left")
-                        .filter(F.col("_last").isNull() | (F.col("request_ts") >= F.col("_last"))).drop("_last"))
+        reqs = select_feed_requests(newer, catalog, log, None, settings, use_watermark=False)
         planned = (_plan(reqs, log).withColumn("source_row_count", F.lit(None).cast("long"))
                    .withColumn("source_fingerprint", F.lit(None).cast("string")))
         return execute_copies(store, planned, source_rows, catalog, rid, now,
-                              settings.unfingerprinted, None, feed_mode=True)
+                              None, feed_mode=True)
 
     out = _run(store, "SYNC", body, f"call SYNC stream run {rid}")
+    store.follow_notices(newer)
     if namespace is not None and out.limit(1).count():
         publish(spark, store, namespace, 0)
     return out
@@ -59,12 +63,11 @@ def sync_batch(spark: SparkSession, store: SnapshotStore, notices: DataFrame, ca
 def stream_sync(spark: SparkSession, store: SnapshotStore, source: str, catalog: DataFrame,
                 source_rows: DataFrame, checkpoint: str, settings: SyncSettings = SyncSettings(),
                 namespace: str | None = None, max_files_per_trigger: int | None = None,
-                available_now: bool = True, pattern: str | None = None,
-                skip_older: bool = False) -> StreamingQuery:
+                available_now: bool = True, pattern: str | None = None) -> StreamingQuery:
     """Run :func:`sync_batch` for every micro-batch of the notice stream."""
 
     def each(batch: DataFrame, _batch_id: int) -> None:
-        sync_batch(spark, store, batch, catalog, source_rows, settings, namespace, skip_older=skip_older)
+        sync_batch(spark, store, batch, catalog, source_rows, settings, namespace)
 
     w = (notice_stream(spark, source, max_files_per_trigger, pattern).writeStream.foreachBatch(each)
          .option("checkpointLocation", checkpoint))

@@ -11,7 +11,7 @@ from snapshelf.operators.retention import drop_records, empty_namespaces, expire
 from snapshelf.operators.timetravel import RunNotFound, restorable_runs
 from snapshelf.plans.compact import compact
 from snapshelf.plans.publish import publish, read_as_of
-from snapshelf.plans.store import SnapshotStore
+from snapshelf.plans.store import SnapshotStore, copy_targets
 from snapshelf.plans.sync import SyncInterrupted, SyncSettings, snapshot_copy, sync_feed, sync_full
 from snapshelf.sources.schemas import CATALOG, NOTICES
 from snapshelf.sources.tables import read_table
@@ -181,13 +181,52 @@ def test_feed_sync_copies_once_and_ignores_replays(spark, data_dir, tmp_path):
     assert sync_feed(spark, store, cat, rows, notices, None, day(5), 5000, settings).count() == 0
 
 
-def test_sync_against_logged_digests_sees_the_same_changes(spark, data_dir, tmp_path):
+def test_sync_sees_changes_by_logged_digests(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     store = SnapshotStore(spark, str(tmp_path / "s"))
     cat, rows = state(spark, root, 1)
-    sync_full(spark, store, cat, rows, day(1), 1000, SETTINGS, compact_after=False, compare="log")
+    sync_full(spark, store, cat, rows, day(1), 1000, SETTINGS, compact_after=False)
     cat, rows = state(spark, root, 3)
-    assert sync_full(spark, store, cat, rows, day(3), 3000, SETTINGS, compact_after=False, compare="log").count() == 3
+    assert sync_full(spark, store, cat, rows, day(3), 3000, SETTINGS, compact_after=False).count() == 3
     by_log = {(r["object_name"], r["action"]) for r in store.object_log().filter(F.col("run_id") == 3000).collect()}
     assert by_log == {("nation", "REFERENCE"), ("customer", "REFERENCE"), ("orders", "CREATE")}
-    assert sync_full(spark, store, cat, rows, day(4), 4000, SETTINGS, compact_after=False, compare="log").count() == 0
+    assert sync_full(spark, store, cat, rows, day(4), 4000, SETTINGS, compact_after=False).count() == 0
+
+
+def test_full_sync_is_repeatable_for_feed_and_empty_objects_and_follows_columns(spark, tmp_path):
+    settings = SyncSettings(feed_schema="FEED", keep=100)
+    store = SnapshotStore(spark, str(tmp_path / "s"))
+    cat = spark.createDataFrame([("BASE TABLE", "DB", s, t, 1, 1, day(1)) for s, t in
+                                 [("FEED", "a"), ("S", "b"), ("S", "empty")]], CATALOG)
+    rows = spark.createDataFrame([("FEED", "a", 1), ("S", "b", 2)], "object_schema string, object_name string, k int")
+
+    def copied(rows, n):
+        out = sync_full(spark, store, cat, rows, day(n), n * 1000, settings)
+        return {(r["object_name"], r["curr_table_version"]) for r in out.filter("action = 'CREATE'").collect()}
+
+    assert copied(rows, 1) == {("a", 1), ("b", 1), ("empty", 1)}
+    assert copied(rows, 2) == set()
+    assert copied(rows.withColumn("extra", F.lit("x")), 3) >= {("a", 2), ("b", 2)}
+    assert copied(rows.withColumn("extra", F.lit("x")), 4) == set()
+    assert copied(rows.withColumn("k", F.col("k").cast("long")), 5) >= {("a", 3), ("b", 3)}
+    assert read_as_of(store, "S", "b", 1000).columns == ["k"]
+    assert read_as_of(store, "S", "b", 3000).columns == ["k", "extra"]
+
+
+def test_full_sync_reads_versions_whose_digests_another_tool_logged(spark, data_dir, tmp_path):
+    cat, rows = state(spark, f"{data_dir}/sf0.001", 1)
+    first, store = (SnapshotStore(spark, str(tmp_path / name)) for name in ("first", "adopted"))
+    log = sync_full(spark, first, cat, rows, day(1), 1000, SETTINGS)
+    store.adopt_log(log.withColumn("target_fingerprint", F.lit("another hash")))
+    store.write_versions(rows, log)
+    assert sync_full(spark, store, cat, rows, day(2), 2000, SETTINGS).count() == 0
+    changed = state(spark, f"{data_dir}/sf0.001", 4)[1]
+    out = sync_full(spark, store, cat, changed, day(4), 4000, SETTINGS)
+    assert {r["object_name"] for r in out.filter("action = 'CREATE'").collect()} == {"customer", "orders"}
+
+
+def test_copies_broadcast_their_targets(spark):
+    rows = spark.range(10).selectExpr("string(id % 2) AS object_schema", "string(id) AS object_name", "id")
+    joined = rows.join(copy_targets(spark, [("1", "3", "1_2024_01_01", 1)]), ["object_schema", "object_name"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -3,7 +3,6 @@ and restarted from its checkpoint."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from snapshelf.operators.feeds import feed_latest
@@ -57,8 +56,7 @@ def test_restart_copies_each_new_request_once(spark, data_dir, work_dir):
     assert published == {log.agg(F.max("run_id")).collect()[0][0]}
 
 
-@pytest.mark.parametrize("skip_older,versions", [(False, 3), (True, 2)])
-def test_a_late_older_notice(spark, work_dir, skip_older, versions):
+def test_late_and_repeated_older_notices_add_no_copy(spark, work_dir):
     from snapshelf.sources.schemas import CATALOG, NOTICES
     from snapshelf.streaming.sync import sync_batch
 
@@ -71,10 +69,10 @@ def test_a_late_older_notice(spark, work_dir, skip_older, versions):
     def notice(version, hour):
         return ("A", "r", version, dt.datetime(2024, 1, 2, hour), None)
 
-    for i, batch in enumerate([[notice(1, 1)], [notice(3, 5)], [notice(2, 3)]]):
+    for i, batch in enumerate([[notice(1, 1)], [notice(3, 5)], [notice(2, 3)], [notice(1, 1)], [notice(3, 5)]]):
         sync_batch(spark, store, spark.createDataFrame(batch, NOTICES), catalog, rows, settings, None,
-                   now=ts + dt.timedelta(days=i + 1), skip_older=skip_older)
+                   now=ts + dt.timedelta(days=i + 1))
     creates = store.object_log().filter(F.col("action") == "CREATE")
-    assert creates.count() == versions
+    assert creates.count() == 2
     last = creates.orderBy(F.col("curr_table_version").desc()).first()
-    assert (last["request_ts"] == dt.datetime(2024, 1, 2, 5)) == skip_older
+    assert last["request_ts"] == dt.datetime(2024, 1, 2, 5)
