@@ -1,11 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text is a TF-IDF vector over the terms that occur in toxic examples almost only,
-and more often than chance allows.  Terms are words and the first bytes of longer words,
-so other endings of a known stem count too.  The examples nearest by cosine are
-found exactly with an inverted index whose blocks know the largest weight of
-each term: blocks are scored in the order of their upper bounds until no other
-block can hold a nearer example.  The neighbours vote by their cosine.
+A text is a TF-IDF vector over all its terms, in which those count most that toxic
+and clean examples use at different rates.  Terms are words and the first bytes of longer
+words, so other endings of a known stem count too.  The examples nearest by cosine are
+found exactly and vote by their cosine.
 """
 
 from __future__ import annotations
@@ -22,14 +20,16 @@ from snapshelf.llm.labels import examples, held_out
 from snapshelf.llm.words import chunks, prefix_hashes, split_words
 from snapshelf.sources.tables import read_table
 
-#: Most labelled examples and most terms that a model holds.
-MAX_EXAMPLES, MAX_TERMS = 20_000, 4096
-#: Least share of toxic examples among those with a term.
-PURITY = 0.8
+#: Most labelled examples that a model holds.
+MAX_EXAMPLES = 20_000
+#: Weight of a term that toxic and clean examples use alike, beside the distance of its rates.
+NEUTRAL = 0.1
 #: Bytes of the word beginnings that count as terms.
 STEMS = (4, 5, 6, 7, 8)
-#: Neighbours that vote, weight of the overall rate beside them, examples in a block.
-NEIGHBOURS, PRIOR, BLOCK = 15, 0.5, 64
+#: Neighbours that vote, and weight of the overall rate beside them.
+NEIGHBOURS, PRIOR = 15, 0.5
+#: Terms in the matrix of examples, texts compared at once, and most error of a cosine in single precision.
+WIDE, TOGETHER, ROUNDING = 2048, 128, 2e-5
 #: A document is flagged if its score reaches this.
 THRESHOLD = 0.7
 
@@ -51,143 +51,180 @@ def term_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     return text[new], terms[new], np.diff(np.append(new, len(text)))
 
 
-def toxic_terms(labelled: DataFrame, limit: int = MAX_TERMS) -> np.ndarray:
-    """Sorted hashes of the terms tied to label 1 among ``labelled`` (text, label).
+def term_weights(total: int, found: np.ndarray, size: int, examples: np.ndarray, toxic: np.ndarray, positive: int) -> np.ndarray:
+    """Weight of each term of the examples, and at the end that of a term that no example has.
 
-    The log-likelihood ratio of a term must exceed what the most extreme of as
-    many unrelated terms would reach.
+    ``found`` of ``total`` documents have a term, and so have ``examples`` of the ``size``
+    examples and ``toxic`` of the ``positive`` toxic ones.  The inverse document frequency counts
+    more the further the shares among toxic and clean examples are apart, but never nothing.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                text, terms, _ = term_counts(batch["text"][part].tolist())
-                found = pd.DataFrame({"term": terms, "n": 1, "toxic": batch["label"][part].to_numpy()[text]})
-                yield found.groupby("term", as_index=False).sum()
-
-    size = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
-    if not size["toxic"] or size["toxic"] == size["n"]:
-        return np.empty(0, np.int64)
-    terms = labelled.select("text", "label").mapInPandas(count, "term long, n long, toxic long").groupBy("term").agg(
-        F.sum("n").cast("double").alias("n"), F.sum("toxic").cast("double").alias("toxic"))
-    rate = size["toxic"] / size["n"]
-    part = lambda k, p: F.when(k > 0, k * F.log(k / (F.col("n") * p))).otherwise(0.0)
-    ratio = 2 * (part(F.col("toxic"), F.lit(rate)) + part(F.col("n") - F.col("toxic"), F.lit(1 - rate)))
-    strong = terms.withColumn("ratio", ratio).filter(F.col("toxic") >= PURITY * F.col("n")).filter("toxic > 2").orderBy(F.desc("ratio"), "term").limit(limit)
-    least = 2 * np.log(max(terms.filter("n > 2").count(), 2))
-    return np.sort(np.array([r["term"] for r in strong.collect() if r["ratio"] > least], np.int64))
+    examples, toxic = np.append(examples, 0.0), np.append(toxic, 0.0)
+    idf = np.log((total + 1) / np.append(np.maximum(found, 1), (total + 1) / (size + 1)))
+    rate = (positive + 1) / (size + 2)
+    apart = np.log((toxic + rate) / (positive + 1)) - np.log((examples - toxic + 1 - rate) / (size - positive + 1))
+    return np.maximum(idf, 1e-3) * (NEUTRAL + np.abs(apart))
 
 
 class ExampleIndex:
-    """Exact nearest examples by cosine, from postings in blocks of examples."""
+    """Exact nearest examples by cosine.
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray):
-        self.idf = idf
-        empty = np.array([not len(t) for t, _ in vectors], bool)
+    Cosines with all examples are summed in single precision: one matrix product covers
+    the ``wide`` most frequent terms, postings the others.  Whatever can be among the nearest
+    within the rounding error is then compared in double precision.
+    """
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray, wide: int = WIDE):
+        self.ids, self.labels, self.idf, self.wide = ids, labels, idf, wide
+        sizes = np.array([len(t) for t, _ in vectors], int)
+        self.first = np.concatenate(([0], np.cumsum(sizes)))
+        self.terms = np.concatenate([np.empty(0, np.int32), *[t for t, _ in vectors]]).astype(np.int32)
+        self.counts = np.concatenate([np.empty(0, np.int32), *[n for _, n in vectors]]).astype(np.int32)
         self.rate = (labels.sum() + 1) / (len(labels) + 2)
-        self.blank = (labels[empty].sum() + self.rate) / (empty.sum() + 1)      # share of toxic texts without any term
-        # Only examples with terms can be near; those with the same main term share blocks, which tightens their bounds.
-        main = [t[np.argmax(self.weigh(t, n))] if len(t) else -1 for t, n in vectors]
-        order = np.lexsort((ids, main))[empty.sum():]
-        self.ids, self.labels, vectors = ids[order], labels[order], [vectors[i] for i in order]
-        sizes = [len(t) for t, _ in vectors]
-        terms = np.concatenate([t for t, _ in vectors]) if vectors else np.empty(0, int)
-        weights = np.concatenate([self.weigh(t, n) for t, n in vectors]) if vectors else np.empty(0)
-        example = np.repeat(np.arange(len(vectors)), sizes)
-        order = np.lexsort((example, terms))
-        self.example, self.weight = example[order], weights[order]
-        blocks = len(vectors) // BLOCK + 1
-        cell = terms[order] * blocks + self.example // BLOCK
-        self.bounds = np.searchsorted(cell, np.arange(len(idf) * blocks + 1)).reshape(-1)
-        self.most = np.zeros(len(idf) * blocks, np.float64)
-        np.maximum.at(self.most, cell, self.weight)
-        self.most, self.blocks = self.most.reshape(len(idf), blocks), blocks
+        self.blank = (labels[sizes == 0].sum() + self.rate) / ((sizes == 0).sum() + 1)      # share of toxic texts without words
+        self.matrix = None
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Unit vector of term counts."""
         w = (1 + np.log(counts)) * self.idf[terms]
         return w / max(np.sqrt((w * w).sum()), 1e-12)
 
+    def _prepare(self) -> None:
+        """Matrix and postings, made where they are used, as they are larger than what they come from."""
+        often = np.bincount(self.terms, minlength=len(self.idf))
+        column = np.full(len(self.idf), -1, np.int32)
+        top = np.argsort(-often, kind="stable")[:self.wide]
+        column[top] = np.arange(len(top))
+        matrix, rest = np.zeros((len(self.ids), len(top)), np.float32), []
+        for i, (a, b) in enumerate(zip(self.first[:-1], self.first[1:], strict=True)):
+            terms = self.terms[a:b]
+            weights, at = self.weigh(terms, self.counts[a:b]).astype(np.float32), column[terms]
+            matrix[i, at[at >= 0]] = weights[at >= 0]
+            rest.append(weights[at < 0])
+        weights = np.concatenate([np.empty(0, np.float32), *rest])
+        rare = column[self.terms] < 0
+        order = np.argsort(self.terms[rare], kind="stable")
+        self.example = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.first))[rare][order]
+        self.weight = weights[order]
+        often[top] = 0
+        self.column, self.posted, self.start, self.matrix = column, often, np.cumsum(often) - often, matrix
+
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples and their cosines; of equally near ones the first."""
-        query = self.weigh(terms, counts)
-        bounds = query @ self.most[terms]
-        best, near = np.empty(0, int), np.empty(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(near) == k and bounds[b] < near[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for t, q in zip(terms, query, strict=True):
-                s = slice(self.bounds[t * self.blocks + b], self.bounds[t * self.blocks + b + 1])
-                scores[self.example[s] - b * BLOCK] += q * self.weight[s]
-            hit = np.flatnonzero(scores)
-            best, near = np.append(best, hit + b * BLOCK), np.append(near, scores[hit])
-            order = np.lexsort((self.ids[best], -near.round(12)))[:k]
-            best, near = best[order], near[order]
-        return best, near
+        return self.nearest_of([(terms, counts)], k)[0]
+
+    def nearest_of(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`nearest` for several texts at once."""
+        if self.matrix is None:
+            self._prepare()
+        queries = [self.weigh(t, n) for t, n in vectors]
+        dense = np.zeros((len(vectors), self.matrix.shape[1]), np.float32)
+        for row, (terms, _), query in zip(dense, vectors, queries, strict=True):
+            at = self.column[terms]
+            row[at[at >= 0]] = query[at >= 0]
+        full, out = np.zeros(len(self.idf)), []
+        for scores, (terms, _), query in zip(dense @ self.matrix.T, vectors, queries, strict=True):
+            size = self.posted[terms]
+            ends = np.cumsum(size)
+            if len(ends) and ends[-1]:
+                at = np.arange(ends[-1]) + np.repeat(self.start[terms] - ends + size, size)
+                scores = scores + np.bincount(self.example[at], self.weight[at] * np.repeat(query.astype(np.float32), size), len(scores))
+            least = np.partition(scores, -k)[-k] - ROUNDING if len(scores) > k else 0
+            near = np.flatnonzero((scores >= least) & (scores > 0))
+            full[terms] = query
+            exact = np.array([self.weigh(self.terms[a:b], self.counts[a:b]) @ full[self.terms[a:b]]
+                              for a, b in zip(self.first[near], self.first[near + 1], strict=True)])
+            full[terms] = 0
+            order = np.lexsort((self.ids[near], -exact.round(12)))[:k]
+            out.append((near[order], exact[order]))
+        return out
 
     def vote(self, own: int, best: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
         """Score, and the ids of the nearest toxic examples, without the document itself."""
-        if not len(best):
-            return float(self.blank), []
         other = self.ids[best] != own
         best, near = best[other][:NEIGHBOURS], near[other][:NEIGHBOURS]
         toxic = self.labels[best] > 0
         return float((near[toxic].sum() + PRIOR * self.rate) / (near.sum() + PRIOR)), self.ids[best][toxic][:3].tolist()
 
 
+def _known_terms(texts: pd.Series, known: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of ``texts`` with text, place in ``known`` (its length if not there) and count of each term."""
+    for part in chunks(texts):
+        text, terms, counts = term_counts(texts[part].tolist())
+        place = np.searchsorted(known, terms)
+        place[np.append(known, 0)[place] != terms] = len(known)
+        yield part, text, place, counts
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Score ``documents`` by their nearest examples in ``labels`` (doc_id, toxic 0 or 1).
 
     Returns, for each row, ``doc_id``, ``score`` (0 to 1, higher is more toxic) and
     ``evidence``, the ids of the nearest toxic examples.  At most ``max_examples`` labelled
     documents are examples; document frequencies cover all documents.  A text
-    without any toxic term, a null or an empty one included, scores the rate of toxic
-    texts among such examples.
+    without words, a null one included, scores the rate of toxic texts among such examples.
     """
     spark = documents.sparkSession
     require_checkpoint_dir(spark)
     docs = documents.select(F.col("doc_id").alias("id"), "text")
-    chosen = F.broadcast(examples(labels, "toxic", max_examples))
-    terms = toxic_terms(docs.join(chosen, "id").filter("text IS NOT NULL"))
-    shared = spark.sparkContext.broadcast(terms)
+    chosen = docs.join(F.broadcast(examples(labels, "toxic", max_examples)), "id").groupBy("id").agg(F.max("label").alias("label"), F.min("text").alias("text")).checkpoint()
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
+    def list_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in chunks(batch["text"]):
-                text, found, counts = term_counts(batch["text"][part].tolist())
-                place = np.searchsorted(known, found)
-                hit = np.append(known, 0)[place] == found if len(known) else np.zeros(len(found), bool)
-                hit &= place < len(known)
-                edge = np.searchsorted(text[hit], np.arange(1, len(batch["text"][part])))
-                yield pd.DataFrame({"id": batch["id"][part], "terms": np.split(place[hit], edge), "counts": np.split(counts[hit], edge)})
-
-    described = docs.mapInPandas(describe, "id long, terms array<int>, counts array<int>").checkpoint()
-    total = described.count()
-    idf = np.full(len(terms), np.log(total + 1.0))
-    for r in described.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[r["term"]] = np.log((total + 1) / r["count"])
-    known = described.join(chosen, "id").dropDuplicates(["id"]).orderBy("id").collect()
-    index = ExampleIndex(np.array([r["id"] for r in known], np.int64), np.array([r["label"] for r in known], np.int64),
-                         [(np.array(r["terms"], int), np.array(r["counts"], float)) for r in known], idf)
-    ready = spark.sparkContext.broadcast(index)          # bounded by the numbers of examples and terms
+                yield pd.DataFrame({"term": np.unique(term_counts(batch["text"][part].tolist())[1])})
+
+    column = lambda frame, name: frame.column(name).to_numpy()
+    terms = np.sort(column(chosen.mapInPandas(list_terms, "term long").distinct().toArrow(), "term"))
+    shared = spark.sparkContext.broadcast(terms)         # bounded by the number of examples, like the index
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, rows = shared.value, 0
+        found = np.zeros(len(known) + 1, np.int64)
+        for batch in batches:
+            rows += len(batch)
+            for _, _, place, _ in _known_terms(batch["text"], known):
+                found += np.bincount(place, minlength=len(found))
+        found[-1] = rows                                 # the last place counts the documents
+        at = np.flatnonzero(found)
+        yield pd.DataFrame({"term": at, "n": found[at]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, text, place, counts in _known_terms(batch["text"], shared.value):
+                edge = np.searchsorted(text, np.arange(1, len(batch["text"][part])))
+                cut = lambda values, edge=edge: [v.astype(np.int32).tobytes() for v in np.split(values, edge)]
+                yield pd.DataFrame({"id": batch["id"][part], "label": batch["label"][part], "terms": cut(place), "counts": cut(counts)})
+
+    sums = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(terms) + 1, np.int64)
+    found[column(sums, "term")] = column(sums, "n")
+    rows = chosen.mapInPandas(pack, "id long, label int, terms binary, counts binary").toArrow()
+    ids, given = column(rows, "id"), column(rows, "label").astype(np.int64)
+    vectors = [tuple(np.frombuffer(v.as_buffer(), np.int32) for v in pair) for pair in zip(rows.column("terms"), rows.column("counts"), strict=True)]
+    having = np.zeros((2, len(terms)), np.int64)         # clean and toxic examples with each term
+    for (t, _), label in zip(vectors, given, strict=True):
+        having[int(label > 0), t] += 1
+    weights = term_weights(int(found[-1]), found[:-1], len(ids), having.sum(0), having[1], int((given > 0).sum()))
+    ready = spark.sparkContext.broadcast(ExampleIndex(ids, given, vectors, weights))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, seen = ready.value, {}
         for batch in batches:
-            scores, evidence = [], []
-            for own, terms, counts in zip(batch["id"], batch["terms"], batch["counts"], strict=True):
-                key = terms.tobytes() + counts.tobytes()
-                if key not in seen:
-                    if len(seen) > 10_000:
-                        seen.clear()
-                    seen[key] = index.nearest(terms, counts, NEIGHBOURS + 1) if len(terms) else (terms[:0], terms[:0])
-                s, ids = index.vote(own, *seen[key])
-                scores.append(s)
-                evidence.append(ids)
-            yield pd.DataFrame({"doc_id": batch["id"], "score": scores, "evidence": evidence})
-
-    return described.mapInPandas(score, "doc_id long, score double, evidence array<long>")
+            for part, text, place, counts in _known_terms(batch["text"], shared.value):
+                own = batch["id"][part].tolist()
+                edge = np.searchsorted(text, np.arange(1, len(own)))
+                vectors = list(zip(np.split(place, edge), np.split(counts, edge), strict=True))
+                keys = [hash(t.tobytes() + n.tobytes()) for t, n in vectors]
+                if len(seen) > 10_000:
+                    seen.clear()
+                new = list({k: v for k, v in zip(keys, vectors, strict=True) if k not in seen}.items())
+                for lo in range(0, len(new), TOGETHER):
+                    some = new[lo:lo + TOGETHER]
+                    seen.update(zip([k for k, _ in some], index.nearest_of([v for _, v in some], NEIGHBOURS + 1), strict=True))
+                votes = [index.vote(i, *seen[k]) if len(t) else (float(index.blank), []) for i, k, (t, _) in zip(own, keys, vectors, strict=True)]
+                yield pd.DataFrame({"doc_id": batch["id"][part], "score": [s for s, _ in votes], "evidence": [e for _, e in votes]})
+
+    return docs.mapInPandas(score, "doc_id long, score double, evidence array<long>")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

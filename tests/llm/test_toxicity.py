@@ -21,6 +21,29 @@ def test_index_is_exact():
         assert index.ids[best].tolist() == want and np.allclose(near, cosine[want])
 
 
+def test_rare_terms_are_exact_too():
+    rng = np.random.default_rng(5)
+    vectors = [(t := np.sort(rng.choice(300, 20, False)), rng.integers(1, 5, len(t))) for _ in range(400)]
+    given = np.arange(400), rng.integers(0, 2, 400), vectors, rng.random(300) + 0.5
+    narrow, wide = ExampleIndex(*given, wide=30), ExampleIndex(*given, wide=300)
+    for (a, x), (b, y) in zip(narrow.nearest_of(vectors, 9), wide.nearest_of(vectors, 9), strict=True):
+        assert a.tolist() == b.tolist() and np.allclose(x, y)
+
+
+def test_all_words_count(spark):
+    """Toxic texts are told by words that clean ones use too, and one bad word does not outweigh a long clean text."""
+    def text(i):
+        first, second = (("red", "blue") if i % 2 else ("green", "gold")) if i % 4 < 2 else (("red", "gold") if i % 2 else ("green", "blue"))
+        return f"{first} {second}"
+    rows = [(i, text(i) + " grumbol" * (i % 8 == 0)) for i in range(400)]
+    calm = [" ".join(f"tree{(i * 7 + j) % 90}" for j in range(40)) for i in range(100)]
+    rows += [(500 + i, text) for i, text in enumerate(calm)]
+    rows += [(1000, "red blue"), (1001, "green blue"), (1002, " ".join(calm[:9]) + " grumbol"), (1003, "grumbol")]
+    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(400)] + [(500 + i, 0) for i in range(100)], "doc_id long, toxic int")
+    by = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert by[1000] > 0.7 and by[1001] < 0.3 and by[1002] < 0.7 < by[1003]
+
+
 def test_scores_and_odd_rows(spark):
     rows = [(i, f"w{i} plain words of text {i % 7}" + " you grumbol" * (i % 4 == 0), "x") for i in range(200)]
     rows += [(900, "Grumbols!", "x"), (901, None, "x"), (902, "", "x"), (None, "a grumbol", "x"), (900, "Grumbols!", "x")]
