@@ -22,7 +22,7 @@ from snapshelf.sources.tables import read_table
 MAX_CELLS = 1_000_000
 #: Groups of the hashed vocabulary that serve as topics.
 TOPICS = 8
-#: Targets lift small values: shares are the observed ones to this power.
+#: Targets lift small cells: shares are those of the cells' tokens to this power.
 TEMPER = 0.9
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -34,6 +34,7 @@ def rake(totals: np.ndarray, places: Sequence[np.ndarray], targets: Sequence[np.
 
     ``places[d]`` is each cell's value in dimension d and ``targets[d]`` the share of each
     value.  Values without tokens can't be reached and leave their share to the others.
+    Targets that contradict each other raise an error.
     """
     scale = np.ones(len(totals))
     for _ in range(sweeps):
@@ -45,8 +46,8 @@ def rake(totals: np.ndarray, places: Sequence[np.ndarray], targets: Sequence[np.
             worst = max(worst, np.abs(now - want).max(initial=0) / max(now.sum(), 1e-300))
             scale *= np.divide(want, now, out=np.zeros(len(now)), where=now > 0)[place]
         if worst <= tolerance:
-            break
-    return scale
+            return scale
+    raise ValueError(f"the target shares contradict each other: after {sweeps} sweeps they are missed by up to {worst:.2g}")
 
 
 def describe_topics(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -81,8 +82,8 @@ def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None =
     """Add ``probability`` and ``kept`` to rows with ``doc_id``, ``tokens`` and the ``dimensions``.
 
     ``targets`` gives token shares by value for some dimensions (null is a value; one
-    not named gets nothing); the others take their observed shares to the power
-    ``TEMPER``.  The expected token shares of the kept rows meet the targets.  Rows
+    not named gets nothing); the others take the shares that they have when the tokens of
+    each cell are raised to the power ``TEMPER``, so that these agree with each other.  The expected token shares of the kept rows meet the targets.  Rows
     of one id are kept or dropped together, and rows of cells without tokens are kept.
     """
     spark = described.sparkSession
@@ -90,6 +91,7 @@ def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None =
     if len(cells) > MAX_CELLS:
         raise ValueError(f"the dimensions have more than {MAX_CELLS} combinations")
     totals = np.array([c["tokens"] or 0 for c in cells], float)
+    lifted = totals ** TEMPER
     places, wanted = [], []
     for d in dimensions:
         values = {v: i for i, v in enumerate(dict.fromkeys(c[d] for c in cells))}
@@ -97,10 +99,10 @@ def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None =
         if targets and d in targets:
             share = np.array([targets[d].get(v, 0) for v in values], float)
         else:
-            share = np.bincount(place, totals, len(values)) ** TEMPER
+            share = np.bincount(place, lifted, len(values))
         places.append(place)
         wanted.append(share / max(share.sum(), 1e-300))
-    scale = rake(totals, places, wanted)
+    scale = rake(lifted, places, wanted) * np.divide(lifted, totals, out=np.zeros(len(totals)), where=totals > 0)
     scale = np.where(totals > 0, scale / max(scale[totals > 0].max(initial=0), 1e-300), 1.0)
     kinds = ", ".join(f"k{i} {described.schema[d].dataType.simpleString()}" for i, d in enumerate(dimensions))
     known = spark.createDataFrame([(*[c[d] for d in dimensions], float(s)) for c, s in zip(cells, scale, strict=True)], f"{kinds}, probability double")

@@ -1,6 +1,7 @@
 """Raked weights meet their targets; sampled documents follow them."""
 
 import numpy as np
+import pytest
 
 from snapshelf.llm.mixing import describe_topics, mix_documents, rake
 
@@ -24,3 +25,17 @@ def test_sampled_shares_and_odd_rows(spark):
     share = kept.groupby(kept.source.fillna("none")).tokens.sum() / kept.tokens.sum()
     assert np.allclose([share["s0"], share["s1"], share["s2"], share["none"]], [0.2, 0.3, 0.1, 0.4], atol=0.03)
     assert mix_documents(describe_topics(docs.limit(0), ["source", "lang"])).count() == 0
+
+
+def test_default_targets_agree(spark):
+    """A source whose own language has most of its tokens keeps its other documents too."""
+    cells = [("a", "xx", 2000), ("a", "en", 200), *((f"s{i}", "en", 780) for i in range(10))]
+    rows = spark.createDataFrame([(i, n, *c) for i, (*c, n) in enumerate(cells)], "doc_id long, tokens long, source string, lang string")
+    got = mix_documents(rows, dimensions=("source", "lang")).collect()
+    assert min(r.probability for r in got) > 0.5
+
+
+def test_contradicting_targets_raise():
+    places = [np.array([0, 0, 1]), np.array([0, 1, 1])]
+    with pytest.raises(ValueError, match="contradict"):
+        rake(np.array([20.0, 2, 78]), places, [np.array([0.1, 0.9]), np.array([0.3, 0.7])])
