@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshelf.functions.ordering import require_checkpoint_dir
-from snapshelf.llm.mixing import describe_topics, mix_documents
+from snapshelf.llm.mixing import KEEP, describe_topics, mix_documents
 from snapshelf.llm.quality import THRESHOLD, fit_quality, quality_score
 from snapshelf.llm.repeats import remove_repeats
 from snapshelf.llm.similar import similar_documents
@@ -45,7 +45,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample documents so that sources, languages and topics are more even."""
-    mixed = mix_documents(describe_topics(docs, ["source", "lang"]))
+    mixed = mix_documents(describe_topics(docs, ["source", "lang"]), keep=KEEP)
     kept = mixed.filter("kept").select(F.col("doc_id").alias("chosen")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
 

@@ -1,8 +1,9 @@
 """Sample documents so that token shares meet targets by source, language and topic.
 
 Iterative proportional fitting scales the token totals of all (source, language,
-topic) cells to one set of target shares after the other until all hold.  The scale of
-a cell, relative to the greatest, is the probability of keeping its documents.
+topic) cells to one set of target shares after the other until all hold.  The scales of
+the cells, raised together until the sample has the size asked for, are the probabilities
+of keeping their documents.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ MAX_CELLS = 1_000_000
 TOPICS = 8
 #: Targets lift small cells: shares are those of the cells' tokens to this power.
 TEMPER = 0.9
+#: Share of the tokens that a mixture of all documents keeps.
+KEEP = 0.8
 
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -50,6 +53,21 @@ def rake(totals: np.ndarray, places: Sequence[np.ndarray], targets: Sequence[np.
     raise ValueError(f"the target shares contradict each other: after {sweeps} sweeps they are missed by up to {worst:.2g}")
 
 
+def level(totals: np.ndarray, scale: np.ndarray, keep: float) -> float:
+    """Factor of ``scale`` at which the cells, none more than whole, keep the share ``keep`` of all tokens."""
+    if not 0 < keep <= 1:
+        raise ValueError("the share to keep must be above 0 and at most 1")
+    used = np.flatnonzero((totals > 0) & (scale > 0))
+    order = used[np.argsort(-scale[used], kind="stable")]
+    if not len(order):
+        return 1.0
+    whole = np.cumsum(totals[order]) - totals[order]     # tokens of the cells of greater scale
+    part = np.cumsum((totals * scale)[order][::-1])[::-1]
+    factors = (keep * totals.sum() - whole) / part       # if just the cells before this one are kept whole
+    fits = np.flatnonzero(factors * scale[order] <= 1)
+    return float(factors[fits[0]] if len(fits) else 1 / scale[order[-1]])
+
+
 def describe_topics(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``tokens`` (words) and ``topic`` of each row, with the ``carry`` columns.
 
@@ -78,12 +96,16 @@ def describe_topics(documents: DataFrame, carry: Sequence[str] = ()) -> DataFram
 
 
 def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None = None,
-                  dimensions: Sequence[str] = DIMENSIONS, seed: int = 1) -> DataFrame:
-    """Add ``probability`` and ``kept`` to rows with ``doc_id``, ``tokens`` and the ``dimensions``.
+                  dimensions: Sequence[str] = DIMENSIONS, seed: int = 1, keep: float | None = None) -> DataFrame:
+    """Add ``wanted``, ``probability`` and ``kept`` to rows with ``doc_id``, ``tokens`` and the ``dimensions``.
 
     ``targets`` gives token shares by value for some dimensions (null is a value; one
     not named gets nothing); the others take the shares that they have when the tokens of
-    each cell are raised to the power ``TEMPER``, so that these agree with each other.  The expected token shares of the kept rows meet the targets.  Rows
+    each cell are raised to the power ``TEMPER``, so that these agree with each other.
+
+    ``keep`` is the share of all tokens to keep.  Cells too small for their part of it are kept
+    whole and fall short of their targets: ``wanted``, the probability that the targets
+    ask for, is above 1 there.  Without ``keep``, as much is kept as meets all targets.  Rows
     of one id are kept or dropped together, and rows of cells without tokens are kept.
     """
     spark = described.sparkSession
@@ -103,15 +125,16 @@ def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None =
         places.append(place)
         wanted.append(share / max(share.sum(), 1e-300))
     scale = rake(lifted, places, wanted) * np.divide(lifted, totals, out=np.zeros(len(totals)), where=totals > 0)
-    scale = np.where(totals > 0, scale / max(scale[totals > 0].max(initial=0), 1e-300), 1.0)
+    factor = level(totals, scale, keep) if keep is not None else 1 / max(scale[totals > 0].max(initial=0), 1e-300)
+    scale = np.where(totals > 0, scale * factor, 1.0)
     kinds = ", ".join(f"k{i} {described.schema[d].dataType.simpleString()}" for i, d in enumerate(dimensions))
-    known = spark.createDataFrame([(*[c[d] for d in dimensions], float(s)) for c, s in zip(cells, scale, strict=True)], f"{kinds}, probability double")
+    known = spark.createDataFrame([(*[c[d] for d in dimensions], float(s)) for c, s in zip(cells, scale, strict=True)], f"{kinds}, wanted double")
     same = [described[d].eqNullSafe(known[f"k{i}"]) for i, d in enumerate(dimensions)]
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return (described.join(F.broadcast(known), same).drop(*[f"k{i}" for i in range(len(dimensions))])
-            .withColumn("kept", chance < F.col("probability")))
+            .withColumn("probability", F.least("wanted", F.lit(1.0))).withColumn("kept", chance < F.col("probability")))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Probability of each document in a mixture that evens out sources, languages and topics, and whether it is kept."""
-    return mix_documents(describe_topics(read_table(spark, root, "documents"), ["source", "lang"]))
+    return mix_documents(describe_topics(read_table(spark, root, "documents"), ["source", "lang"]), keep=KEEP)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from snapshelf.llm.mixing import describe_topics, mix_documents, rake
+from snapshelf.llm.mixing import describe_topics, level, mix_documents, rake
 
 
 def test_rake_meets_all_targets():
@@ -39,3 +39,18 @@ def test_contradicting_targets_raise():
     places = [np.array([0, 0, 1]), np.array([0, 1, 1])]
     with pytest.raises(ValueError, match="contradict"):
         rake(np.array([20.0, 2, 78]), places, [np.array([0.1, 0.9]), np.array([0.3, 0.7])])
+
+
+def test_a_stray_document_does_not_set_the_level(spark):
+    rows = [(i, 1_000_000 + i, f"s{i % 3}") for i in range(300)] + [(300, 3, "stray")]
+    got = mix_documents(spark.createDataFrame(rows, "doc_id long, tokens long, source string"), dimensions=("source",), keep=0.8).toPandas()
+    assert np.isclose((got.tokens * got.probability).sum() / got.tokens.sum(), 0.8)
+    stray = got[got.source == "stray"].iloc[0]
+    assert stray.probability == 1 < stray.wanted
+
+
+def test_level_keeps_the_share():
+    rng = np.random.default_rng(2)
+    for keep in (0.01, 0.3, 0.9, 1.0):
+        totals, scale = rng.random(50) ** 4, rng.random(50) ** 3 + 1e-3
+        assert np.isclose((totals * np.minimum(scale * level(totals, scale, keep), 1)).sum(), keep * totals.sum())
