@@ -28,13 +28,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document of smallest id of each group of similar ones.
+    """Keep one document of each group of similar ones: that of smallest id, or any if none has an id.
 
-    A repeated row stays once.  Documents without an id stay unless one with an id is similar.
+    It is found again by id and text, as ids can be missing or repeated.
     """
-    classes = similar_documents(docs)
-    first = classes.filter("doc_id <=> class_id").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id", "text"])
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("digest").alias("digest"))
+    first = similar_documents(docs, digests=True).groupBy("root").agg(F.min(order).alias("first")).select("first.id", F.col("first.digest").alias("same"))
+    marked = docs.withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
+    return (marked.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("same")), "left_semi")
+            .dropDuplicates(["doc_id", "digest"]).drop("digest"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -171,14 +171,15 @@ def _compare(threshold: float):
     return compare
 
 
-def similar_documents(documents: DataFrame, size: int = NGRAM, threshold: float = THRESHOLD) -> DataFrame:
+def similar_documents(documents: DataFrame, size: int = NGRAM, threshold: float = THRESHOLD, digests: bool = False) -> DataFrame:
     """Group ``documents`` by links of similar n-grams.
 
     Returns, for each row, ``doc_id``, ``class_id`` (the smallest id that links
     lead to) and ``n_links`` (other rows whose similarity to it reaches
     ``threshold``, equal texts included).  Null and empty texts are equal to each
     other and similar to nothing else.  ``class_id`` is null only if no row of the
-    class has an id.
+    class has an id.  With ``digests``, the rows also have the ``digest`` (MD5) of their text and ``root``,
+    the digest that stands for their class.
     """
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     named = docs.select("doc_id", F.xxhash64("text").alias("node"), F.md5("text").alias("digest"), F.length("text").alias("chars"))
@@ -212,8 +213,8 @@ def similar_documents(documents: DataFrame, size: int = NGRAM, threshold: float
                .select("digest", F.coalesce("root", "digest").alias("root"), "first",
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     ids = classes.groupBy("root").agg(F.min("first").alias("class_id"))
-    return (named.select("doc_id", "digest").join(classes.join(ids, "root").select("digest", "class_id", "n_links"), "digest")
-            .select("doc_id", "class_id", "n_links"))
+    return (named.select("doc_id", "digest").join(classes.join(ids, "root").select("digest", "class_id", "n_links", "root"), "digest")
+            .select("doc_id", "class_id", "n_links", *["digest", "root"] * digests))
 
 
 def similar_document_classes(spark: SparkSession, root: str) -> DataFrame:

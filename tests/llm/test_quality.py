@@ -31,3 +31,12 @@ def test_pipeline(spark, data_dir):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, empty, root).count() == 0
+
+
+def test_one_of_similar_without_or_with_repeated_ids(spark):
+    words = lambda start: " ".join(f"w{i}" for i in range(start, start + 200))
+    rows = [(None, words(0)), (None, words(0) + " end"), (None, words(1000)), (1, words(1000) + " end"),
+            (2, words(2000)), (2, words(3000) + " end"), (1, words(3000)), (None, None), (None, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    first = sorted((r.doc_id or 0, (r.text or "").split(" ")[0]) for r in kept)
+    assert first == [(0, ""), (0, "w0"), (1, "w1000"), (1, "w3000"), (2, "w2000")]
