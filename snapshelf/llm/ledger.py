@@ -8,40 +8,26 @@ two attempts of it finish, one of them counts.
 
 from __future__ import annotations
 
-import base64
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshelf.llm.tokens import SPLIT
-from snapshelf.llm.words import chunks
+from snapshelf.llm.tokens import encode_texts
 from snapshelf.sources.files import exists, list_dirs
 
 KEYS = ("source", "lang", "version")
 _SUMS = "source string, lang string, version string, documents long, tokens long"
 
 
-def count_tokens(documents: DataFrame, ranks: str) -> DataFrame:
+def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``words`` and ``tokens`` of each row; a null text has none.
 
-    ``ranks`` is the text of a file of byte-level BPE ranks.
+    ``tokenizer`` is the text of a tokenizer file; tokens are counted as :func:`encode_texts` returns them.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)     # one file, of fixed size
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = (line.split() for line in shared.value.splitlines() if line)
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                texts = [t or "" for t in batch["text"][part]]
-                yield batch[["doc_id", "source", "lang"]][part].assign(
-                    words=[len(t.encode().split()) for t in texts], tokens=[len(coder.encode_ordinary(t)) for t in texts])
-
-    return documents.select("doc_id", "source", "lang", "text").mapInPandas(count, "doc_id long, source string, lang string, words long, tokens long")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("long")
+    coded = encode_texts(documents.withColumn("words", words), tokenizer, carry=["source", "lang", "words"])
+    return coded.select("doc_id", "source", "lang", "words", (F.octet_length("ids") / 4).cast("long").alias("tokens"))
 
 
 def inserted(rows: DataFrame) -> DataFrame:

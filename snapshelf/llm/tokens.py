@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -135,13 +135,14 @@ def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return f.read()
 
 
-def encode_texts(documents: DataFrame, source: str, decode: bool = False) -> DataFrame:
+def encode_texts(documents: DataFrame, source: str, decode: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Encode whole texts with the tokenizer file whose text is ``source``.
 
     Returns, for each row, ``doc_id``, ``ids`` (little-endian unsigned 32-bit
-    integers) and, if asked for, ``decoded``: the text that the ids stand for.  A null
-    text is encoded like an empty one.
+    integers) and, if asked for, ``decoded``: the text that the ids stand for, then the
+    ``carry`` columns.  A null text is encoded like an empty one.
     """
+    kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
     shared = documents.sparkSession.sparkContext.broadcast(source)    # one file, of fixed size
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,9 +151,12 @@ def encode_texts(documents: DataFrame, source: str, decode: bool = False) -> Dat
             for part in chunks(batch["text"], 1 << 20):
                 ids = bpe.encode([t or "" for t in batch["text"][part]])
                 out = pd.DataFrame({"doc_id": batch["doc_id"][part], "ids": ids})
-                yield out.assign(decoded=[bpe.decode(i) for i in ids]) if decode else out
+                if decode:
+                    out["decoded"] = [bpe.decode(i) for i in ids]
+                yield out.assign(**{c: batch[c][part] for c in carry})
 
-    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary" + ", decoded string" * decode)
+    return documents.select("doc_id", "text", *carry).mapInPandas(
+        encode, "doc_id long, ids binary" + ", decoded string" * decode + "".join(f", {c} {kinds[c]}" for c in carry))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
