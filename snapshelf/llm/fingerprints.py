@@ -3,8 +3,9 @@
 A substring of ``LENGTH`` characters is a closed syncmer if its smallest inner
 substring (by hash) stands at one of its two ends.  Whether it is one depends on
 nothing around it, so equal passages give equal anchors wherever they stand.  A
-fingerprint keeps the anchors of smallest hash in text order; two texts are
-alike as far as they share anchors in the same order.
+fingerprint keeps every anchor whose hash is below a fixed bound, and at least some of
+the smallest, in text order: it grows with the text, so long texts that share a passage
+share anchors.  Two texts are alike as far as they share anchors in the same order.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from snapshelf.llm.words import chunks, mix
 
-#: Characters of an anchor and of its inner substrings, and anchors in a fingerprint.
+#: Characters of an anchor and of its inner substrings, and least anchors in a fingerprint of a text that has as many.
 LENGTH, INNER, ANCHORS = 10, 4, 64
+#: All anchors with a smaller hash are kept: an eighth of them.
+BOUND = 1 << 29
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,7 +54,8 @@ def fingerprint_text(texts: list[str]) -> list[str]:
     for text, own, a, b in zip(texts, raw, edges[:-1], lasts, strict=True):
         if b > a:
             values, first = np.unique(hashes[a:b], return_index=True)
-            values, first = values[:ANCHORS], first[:ANCHORS]
+            size = max(ANCHORS, int(np.searchsorted(values, BOUND)))
+            values, first = values[:size], first[:size]
             out.append(values[np.argsort(first)].astype(">u4").tobytes().hex())
         else:
             out.append(f"{int(_whole(own)):08x}" if text else "")
@@ -67,11 +71,12 @@ def _whole(codes: np.ndarray) -> int:
 
 
 def likeness_of(a: str, b: str) -> float:
-    """Share of the joint smallest anchors that both have in the same order; 1 for two empty fingerprints."""
+    """Share of the anchors, up to the greatest hash that both fingerprints cover, that both have in the same order; 1 for two empty ones."""
     if a == b:
         return 1.0
     x, y = ({f[i:i + 8]: i for i in range(0, len(f), 8)} for f in (a, b))
-    joint = sorted(x.keys() | y.keys())[:max(len(x), len(y))]
+    most = min(max(*f, f"{BOUND - 1:08x}") if len(f) >= ANCHORS else "g" for f in (x, y))       # "g" is above all digits
+    joint = [h for h in x.keys() | y.keys() if h <= most]
     ends: list[int] = []                                 # ends of the longest common order
     for place in (y[h] for h in sorted((h for h in joint if h in x and h in y), key=x.__getitem__)):
         at = bisect_left(ends, place)

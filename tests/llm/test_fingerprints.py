@@ -34,3 +34,17 @@ def test_columns(spark):
     rows = spark.createDataFrame([("some longer text here", "x"), (None, ""), ("ab", "ab"), ("ab", "ba")], "a string, b string")
     got = rows.select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b")).select(likeness(F.col("a"), F.col("b")).alias("x"), "a").collect()
     assert [r.x for r in got] == [0, 1, 1, 0] and got[1].a == ""
+
+
+def test_long_texts_share_the_anchors_of_a_passage():
+    cut = lambda f: {f[i:i + 8] for i in range(0, len(f), 8)}
+    for _ in range(5):
+        passage = prose(50)
+        a, b = fingerprint_text([prose(9000) + passage + prose(9000), prose(7000) + passage + prose(11000)])
+        assert len(cut(a) & cut(b) & cut(fingerprint_text([passage])[0])) > 1
+
+
+def test_likeness_of_texts_of_unequal_length():
+    text = prose(4000)
+    whole, half, start = fingerprint_text([text, text[:len(text) // 2], text[:300]])
+    assert 0.4 < likeness_of(whole, half) < 0.6 and likeness_of(whole, start) < 0.1
