@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from snapshelf.functions.ids import catalog_request_id, notice_request_id
 from snapshelf.functions.ordering import top_per_key
 from snapshelf.functions.timefmt import wall_literal, wall_to_utc
+from snapshelf.sources.schemas import FEED, OBJECT_KEY
 from snapshelf.sources.tables import user_objects
 
 #: Log high-water mark used when the log is still empty.
@@ -98,3 +99,19 @@ def requests_incremental(feed: DataFrame, object_log: DataFrame, use_watermark:
     return (rows.join(logged, "request_id", "left_anti")
                 .select("object_schema", "object_name", "bytes", "request_id", "request_ts",
                         F.lit(False).alias("check_fingerprint")))
+
+
+def checked_feed(feed: DataFrame) -> DataFrame:
+    """The newest row per object of any relation that can drive a sync.
+
+    A feed has the columns ``object_schema``, ``object_name``, ``bytes`` (may be NULL),
+    ``request_id`` and ``request_ts``; others are ignored.  A missing column or a NULL id is an
+    error: without ids, a request that was logged before could not be recognised.
+    """
+    missing = [c for c in FEED.names if c not in feed.columns]
+    if missing:
+        raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
+    rows = feed.select(*[F.col(f.name).cast(f.dataType) for f in FEED.fields])
+    if not rows.filter(F.col("request_id").isNull()).isEmpty():
+        raise ValueError("the feed has rows without a request_id")
+    return top_per_key(rows, OBJECT_KEY, [F.col("request_ts"), F.col("request_id")])

@@ -21,6 +21,24 @@ from snapshelf.plans.store import COPY, NS, SnapshotStore, dir_token_col
 EXPIRED_SCHEMA = "object_schema string, object_name string, curr_schema_name string, curr_table_version int"
 
 
+def delete_dropped(spark: SparkSession, store: SnapshotStore) -> int:
+    """Delete the copies that the log says are dropped, and dated schemas without a live version; returns how many copies there were."""
+    log = store.object_log()
+    existing = store.list_copies()
+    if not existing:
+        return 0
+    have = spark.createDataFrame(existing, f"{NS} string, {COPY} string")
+    dropped = (log.filter(F.col("action") == "DROP")
+                  .select(dir_token_col(F.col("curr_schema_name")).alias(NS),
+                          dir_token_col(copy_name(F.col("object_name"), F.col("curr_table_version"))).alias(COPY))
+                  .distinct())
+    deleted = store.delete_versions(have.join(dropped, [NS, COPY], "left_semi").select(NS, COPY).collect())
+    live = live_versions(log).select(dir_token_col(F.col("curr_schema_name")).alias(NS)).distinct()
+    spaces = spark.createDataFrame([(e[0],) for e in existing], f"{NS} string").distinct()
+    store.delete_namespaces(r[NS] for r in spaces.join(live, NS, "left_anti").collect())
+    return deleted
+
+
 def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int | None = None,
             now: dt.datetime | None = None) -> DataFrame:
     """Expire, log, delete and clean up; returns this compaction's ``DROP``
@@ -42,19 +60,7 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
             if not log.filter(F.col("run_id") == rid).isEmpty():
                 raise ValueError(f"run {rid} is in the log already; its rows would be lost")
             store.commit_run(drop_records(log, expired, rid, now), rid)
-        log = store.object_log()
-        existing = store.list_copies()
-        deleted = 0
-        if existing:
-            have = spark.createDataFrame(existing, f"{NS} string, {COPY} string")
-            dropped = (log.filter(F.col("action") == "DROP")
-                          .select(dir_token_col(F.col("curr_schema_name")).alias(NS),
-                                  dir_token_col(copy_name(F.col("object_name"), F.col("curr_table_version"))).alias(COPY))
-                          .distinct())
-            deleted = store.delete_versions(have.join(dropped, [NS, COPY], "left_semi").select(NS, COPY).collect())
-            live = live_versions(log).select(dir_token_col(F.col("curr_schema_name")).alias(NS)).distinct()
-            spaces = spark.createDataFrame([(e[0],) for e in existing], f"{NS} string").distinct()
-            store.delete_namespaces(r[NS] for r in spaces.join(live, NS, "left_anti").collect())
+        deleted = delete_dropped(spark, store)
     except BaseException as exc:
         store.log_call("COMPACT", "FAILURE", f"call COMPACT {keep}\n{type(exc).__name__}: {exc}", session)
         raise

@@ -16,14 +16,17 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapshelf.functions.fingerprint import table_fingerprint as _table_fingerprint
 from snapshelf.operators import (audit, buckets, content, feeds, models, notices, replay, reports, retention,
                                  timetravel, versions)
 from snapshelf.plans import sync
+from snapshelf.plans.history import RowHistory
 from snapshelf.plans.store import SnapshotStore, new_work_dir
 from snapshelf.plans.sync_tables import sync_tables
 from snapshelf.sources import notices as loader
+from snapshelf.sources.schemas import OBJECT_KEY
 from snapshelf.sources.tables import read_table, table_path, user_objects
 
 UTC = dt.timezone.utc
@@ -170,14 +173,15 @@ def next_versions(spark, root):
 
 
 def run_manifest(spark, root):
-    """Log rows of the next full sync run, computed without writing anything."""
+    """Log rows of the next full sync run, committed to a fresh store in one write and read back."""
     log = _t(spark, root, "object_log")
     catalog = _t(spark, root, "source_catalog")
     changed = changed_objects(spark, root)
     requests = feeds.requests_full(catalog, DEPLOYMENT.run_ts)
     plan = versions.plan_copies(changed, requests, log, DEPLOYMENT.run_ts)
-    rows = versions.run_manifest(log, plan, DEPLOYMENT.run_id, DEPLOYMENT.run_ts)
-    return rows.select("run_id", "object_schema", "object_name", "action", "request_id", "prev_schema_name",
+    store = SnapshotStore(spark, new_work_dir(spark, "manifest"))
+    store.commit_run(versions.run_manifest(log, plan, DEPLOYMENT.run_id, DEPLOYMENT.run_ts), DEPLOYMENT.run_id)
+    return store.object_log().select("run_id", "object_schema", "object_name", "action", "request_id", "prev_schema_name",
                        "prev_table_version", "curr_schema_name", "curr_table_version")
 
 
@@ -371,6 +375,23 @@ def load_change_notices(spark, root):
     return loader.load_change_notices(spark, path, f"{work}/feed", f"{work}/quarantine")
 
 
+def row_history(spark, root):
+    """History of all rows: the latest stored version of each object, then the source as the next one.
+
+    A listed object gets a new version even if it has no rows now; others keep their last one.
+    """
+    stored, source = _t(spark, root, "stored_rows"), _t(spark, root, "source_rows")
+    latest = stored.groupBy(*OBJECT_KEY).agg(F.max("table_version").alias("table_version"))
+    history = RowHistory(spark, new_work_dir(spark, "history"), source.drop(*OBJECT_KEY).schema)
+    history.add(stored.join(latest, [*OBJECT_KEY, "table_version"], "left_semi"), latest)
+    known = history.versions().withColumnRenamed("table_version", "last")
+    listed = user_objects(_t(spark, root, "source_catalog")).select(*OBJECT_KEY).distinct()
+    following = listed.join(known, OBJECT_KEY, "left").select(*OBJECT_KEY, (F.coalesce("last", F.lit(0)) + 1).alias("table_version")).toArrow()
+    for _ in range(2):                                   # the second time nothing is new
+        history.add(source, spark.createDataFrame(following))
+    return history.read()
+
+
 #: Tables of the shared source kept one table per object.
 SHARED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 
@@ -389,3 +410,29 @@ def sync_shared_tables(spark, root, schema: str = "TPCH"):
     return first.select("run_id", "object_schema", "object_name", "action", "curr_schema_name", "curr_table_version",
                         "source_row_count", "target_row_count", "source_fingerprint", "target_fingerprint",
                         "target_bytes")
+
+
+#: Tables that each exist at two times, those that stay the same, and one that only the first or second time has.
+CHANGING = ("fund_holdings", "port_calls", "grade_scale")
+STEADY = ("customer", "orders", "lineitem", "events", "documents", "embeddings", "pages", "conversations")
+LEAVING, ARRIVING = "supplier", "part"
+
+
+def heterogeneous_sync(spark, root, schema: str = "SHARED"):
+    """Two daily syncs of separate tables, each with its own columns; a third one, without changes, must copy nothing.
+
+    Returns, for both runs, the version of each object with its rows and columns.
+    """
+    store = SnapshotStore(spark, new_work_dir(spark, "tables"))
+    settings = sync.SyncSettings(database=DEPLOYMENT.database, feed_schema=None, keep=DEPLOYMENT.keep)
+    first = {t: f"{t}_before" for t in CHANGING} | {t: t for t in (*STEADY, LEAVING)}
+    second = {t: t for t in (*CHANGING, *STEADY, ARRIVING)}
+    for days, tables in enumerate((first, second, second)):
+        out = sync_tables(spark, store, {(schema, name): _t(spark, root, t) for name, t in tables.items()},
+                          DEPLOYMENT.run_ts + dt.timedelta(days=days), DEPLOYMENT.run_id + days * 86_400_000, settings)
+        if days == 2 and not out.isEmpty():
+            raise RuntimeError("a sync of unchanged tables copied something")
+    rows = store.object_log().filter("action <> 'DROP'").select("run_id", *OBJECT_KEY, "action", "curr_schema_name", "curr_table_version", "target_row_count").collect()
+    width = {c: len(store.read_version(*c).columns) for c in {(r["curr_schema_name"], f"{r['object_name']}_{r['curr_table_version']:06d}") for r in rows}}
+    return spark.createDataFrame([(*r, width[r["curr_schema_name"], f"{r['object_name']}_{r['curr_table_version']:06d}"]) for r in rows], (
+        "run_id long, object_schema string, object_name string, action string, curr_schema_name string, curr_table_version int, row_count long, column_count int"))

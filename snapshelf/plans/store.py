@@ -158,6 +158,13 @@ class SnapshotStore:
             .partitionBy("run_id").parquet(self.log_dir))
         self._log = None
 
+    def add_runs(self, rows: DataFrame, calls: DataFrame) -> None:
+        """Take over whole runs of another store's object log in one commit, then rows of its run log."""
+        (rows.select(*OBJECT_LOG.names).repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run_id").parquet(self.log_dir))
+        self._log = None
+        calls.select(*RUN_LOG.names).coalesce(1).write.mode("append").parquet(self.run_log_dir)
+
     def adopt_log(self, rows: DataFrame) -> None:
         """Start a new store from an existing object log (all runs in one write)."""
         if self.exists(self.log_dir):
@@ -203,6 +210,28 @@ class SnapshotStore:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(NS, COPY).parquet(self.data_dir))
 
+    def write_empty(self, copies: Iterable[tuple[str, str]], payload: T.StructType) -> None:
+        """Give those of ``copies``, as ``(schema, copy)``, that were written without rows a file with their columns."""
+        have = set(self.list_copies())
+        missing = [self.version_dir(s, c) for s, c in copies if (dir_token(s), dir_token(c)) not in have]
+        if missing:
+            nothing = self.spark.createDataFrame([], payload).coalesce(1)
+            with ThreadPoolExecutor(8) as pool:
+                list(pool.map(nothing.write.mode("overwrite").parquet, missing))
+
+    def copy_versions(self, copies: Iterable[tuple[str, str, str, str]], source: SnapshotStore | None = None) -> None:
+        """Write stored versions again as new ones, each with its own columns and types.
+
+        ``copies`` holds ``(schema, copy, new schema, new copy)``; the first two are looked up in ``source``
+        (default: this store).  Callers check first that no log row of this store names the new ones.
+        """
+        def copy(one: tuple[str, str, str, str]) -> None:
+            rows = (source or self).read_version(*one[:2])
+            rows.hint("rebalance").write.mode("overwrite").parquet(self.version_dir(*one[2:]))
+
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(copy, copies))
+
     def read_version(self, schema: str, copy: str, payload: T.StructType | None = None) -> DataFrame:
         """Rows of one stored version in the schema it was written with.
         A version without rows has no files; ``payload`` then gives the

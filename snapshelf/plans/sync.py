@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from snapshelf.functions.fingerprint import empty_digest, grouped_fingerprint
 from snapshelf.operators.content import content_columns, object_digests
-from snapshelf.operators.feeds import feed_latest, requests_full, requests_incremental
+from snapshelf.operators.feeds import checked_feed, feed_latest, requests_full, requests_incremental
 from snapshelf.operators.versions import (changed_objects, create_rows_for, latest_versions,
                                           reference_rows)
 from snapshelf.functions.timefmt import dated_schema
@@ -139,6 +139,8 @@ def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFr
     store.replace_unlogged((p["curr_schema_name"], f"{p['object_name']}_{p['curr_table_version']:06d}") for p in plan)
     store.write_versions(source_rows, copy_targets(spark, [
         (p["object_schema"], p["object_name"], p["curr_schema_name"], p["curr_table_version"]) for p in plan]))
+    store.write_empty([(p["curr_schema_name"], f"{p['object_name']}_{p['curr_table_version']:06d}") for p in plan],
+                      T.StructType([f for f in source_rows.schema.fields if f.name not in OBJECT_KEY]))
     if on_copied is not None:
         on_copied(plan)
     prof = _copy_profile(store, plan, source_rows, fingerprint=not feed_mode)
@@ -205,28 +207,28 @@ def sync_full(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, sou
     return out
 
 
-def select_feed_requests(notices: DataFrame, catalog: DataFrame, object_log: DataFrame,
-                         start: dt.datetime | None, settings: SyncSettings, use_watermark: bool = True) -> DataFrame:
-    """Feed requests to act on: newest notice per object since ``start``, not
-    yet logged (and newer than the log's high-water mark unless switched
-    off), for objects the catalog lists exactly."""
-    feed = feed_latest(notices, start, settings.zone, settings.feed_schema)
+def select_feed_requests(feed: DataFrame, catalog: DataFrame, object_log: DataFrame, use_watermark: bool = True) -> DataFrame:
+    """Feed requests to act on: those not yet logged (and newer than the log's high-water mark
+    unless switched off), for objects the catalog lists exactly."""
     reqs = requests_incremental(feed, object_log, use_watermark)
     return reqs.join(user_objects(catalog).select(*OBJECT_KEY), OBJECT_KEY, "left_semi")
 
 
-def sync_feed(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, source_rows: DataFrame,
-              notices: DataFrame, start: dt.datetime | None, run_ts: dt.datetime, run_id: int | None = None,
-              settings: SyncSettings = SyncSettings(), use_watermark: bool = True,
-              compact_after: bool = True) -> DataFrame:
-    """One feed-driven sync: copy objects with new notifications, without
-    comparing content; commit the run, then compact.  A replayed feed copies
-    nothing because its request ids are already logged."""
+def sync_from_feed(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, source_rows: DataFrame, feed: DataFrame,
+                   run_ts: dt.datetime, run_id: int | None = None, settings: SyncSettings = SyncSettings(),
+                   use_watermark: bool = True, compact_after: bool = True) -> DataFrame:
+    """One sync driven by a change feed: copy the objects it requests, without comparing
+    content; commit the run, then compact.
+
+    ``feed`` is any relation that :func:`checked_feed` accepts, such as ``feed_from_catalog``, which
+    requests an object whenever its last-change time is new.  A replayed feed copies
+    nothing because its request ids are already logged.
+    """
     rid = run_id if run_id is not None else store.next_run_id(run_ts)
 
     def body(_session: int) -> DataFrame:
         log = store.object_log()
-        reqs = select_feed_requests(notices, catalog, log, start, settings, use_watermark)
+        reqs = select_feed_requests(checked_feed(feed), catalog, log, use_watermark)
         planned = (_plan(reqs, log).withColumn("source_row_count", F.lit(None).cast("long"))
                    .withColumn("source_fingerprint", F.lit(None).cast("string")))
         return execute_copies(store, planned, source_rows, catalog, rid, run_ts,
@@ -238,6 +240,15 @@ def sync_feed(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, sou
     return out
 
 
+def sync_feed(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, source_rows: DataFrame,
+              notices: DataFrame, start: dt.datetime | None, run_ts: dt.datetime, run_id: int | None = None,
+              settings: SyncSettings = SyncSettings(), use_watermark: bool = True,
+              compact_after: bool = True) -> DataFrame:
+    """:func:`sync_from_feed` with the newest notification of each object since ``start`` as its feed."""
+    feed = feed_latest(notices, start, settings.zone, settings.feed_schema)
+    return sync_from_feed(spark, store, catalog, source_rows, feed, run_ts, run_id, settings, use_watermark, compact_after)
+
+
 def snapshot_copy(store: SnapshotStore, rows: DataFrame, schema: str, name: str, version: int,
                   run_ts: dt.datetime) -> DataFrame:
     """Materialise one whole object as version ``version`` at its dated

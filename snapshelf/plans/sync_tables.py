@@ -30,6 +30,7 @@ def _copy_one(store: SnapshotStore, df: DataFrame, key: Key, ns: str, version: i
     rows = df.select(F.lit(key[0]).alias("object_schema"), F.lit(key[1]).alias("object_name"), "*")
     store.replace_unlogged([(ns, f"{key[1]}_{version:06d}")])
     store.write_versions(rows, copy_targets(store.spark, [(*key, ns, version)]))
+    store.write_empty([(ns, f"{key[1]}_{version:06d}")], df.schema)
 
 
 def _stored(store: SnapshotStore, ns: str, name: str, version: int, like: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ returns the resulting table once the stream has processed every row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapshelf.plans.store import new_work_dir
 from snapshelf.sources.notices import read_feed
@@ -44,13 +47,14 @@ def stream_latest_notice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_notice_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct notices per object and hour of ingestion.  A finite replay
-    never moves the watermark past its last week, so this job upserts
-    running counts (update mode) to return every window."""
+    """Distinct notices per object and hour of ingestion, each window written once.
+
+    A tick from eight days after the last notice closes the windows at the end."""
     work = new_work_dir(spark, "counts")
-    run_to_end(sn.hourly_notice_counts(spark, root, f"{work}/table", f"{work}/checkpoint", emit="update",
-                                       pattern=NOTICE_FILE))
-    return sn.read_counts(spark, f"{work}/table", emit="update")
+    last = read_table(spark, root, "change_notices").agg(F.max("ingestion_dt")).first()[0] or dt.datetime(2000, 1, 1)
+    sn.tick(spark, f"{work}/ticks", last + dt.timedelta(days=8))
+    run_to_end(sn.hourly_notice_counts(spark, root, f"{work}/table", f"{work}/checkpoint", pattern=NOTICE_FILE, ticks=f"{work}/ticks"))
+    return sn.read_counts(spark, f"{work}/table")
 
 
 def stream_job_status(spark: SparkSession, root: str) -> DataFrame:

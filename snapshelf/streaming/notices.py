@@ -12,6 +12,8 @@ All jobs checkpoint to a folder the caller names; a restart resumes there.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +82,12 @@ def latest_notice_table(spark: SparkSession, source: str, table_dir: str, checkp
     return _start(top.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
 
+def tick(spark: SparkSession, ticks: str, now: dt.datetime) -> None:
+    """Tell :func:`hourly_notice_counts` that the provider's wall clock shows ``now``."""
+    row = [(None, None, None, now.replace(tzinfo=None), None)]
+    spark.createDataFrame(row, NOTICES).coalesce(1).write.mode("append").parquet(ticks)
+
+
 COUNT_SCHEMA = T.StructType([T.StructField("view_name", T.StringType()),
                              T.StructField("window_start", T.TimestampNTZType()),
                              T.StructField("notices", T.LongType())])
@@ -88,16 +96,21 @@ COUNT_SCHEMA = T.StructType([T.StructField("view_name", T.StringType()),
 def hourly_notice_counts(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                          lateness: str = "7 days", emit: str = "append",
                          max_files_per_trigger: int | None = None, available_now: bool = True,
-                         pattern: str | None = None) -> StreamingQuery:
+                         pattern: str | None = None, ticks: str | None = None) -> StreamingQuery:
     """Distinct notices per object in tumbling one-hour windows of ingestion
     time (provider wall clock, unconverted).
 
     A watermark of ``lateness`` bounds the state of both the de-duplication
     and the window counts.  ``emit="append"`` writes each window once, after
     the watermark has passed it; ``emit="update"`` upserts running counts, so
-    the table is complete at any moment (useful for a finite replay).
+    the table is complete at any moment.
+
+    Windows close only as event time goes on.  ``ticks`` names a folder to which :func:`tick` writes
+    how far the provider's clock is, so that windows also close while no notices arrive.
     """
     valid, _ = split_notices(notice_stream(spark, source, max_files_per_trigger, pattern))
+    if ticks is not None:                                # a tick passes as a notice without a name until the windows are counted
+        valid = valid.unionByName(notice_stream(spark, ticks))
     # Watermarks need a zoned event time: carry the wall clock as the instant
     # that renders as it in UTC, and turn window starts back into wall times.
     timed = valid.withColumn("_event", wall_as_instant(F.col("ingestion_dt")))
@@ -108,11 +121,11 @@ def hourly_notice_counts(spark: SparkSession, source: str, table_dir: str, check
 
     if emit == "append":
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
+            batch.filter("view_name IS NOT NULL").write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
         writer = counts.writeStream.outputMode("append").foreachBatch(write)
     else:
         def write(batch: DataFrame, batch_id: int) -> None:
-            tables.upsert(spark, table_dir, batch, ["view_name", "window_start"], batch_id)
+            tables.upsert(spark, table_dir, batch.filter("view_name IS NOT NULL"), ["view_name", "window_start"], batch_id)
         writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 

@@ -1,9 +1,7 @@
-"""Versioned result tables that streaming jobs upsert into.
+"""Result tables that streaming jobs upsert into, one step per micro-batch.
 
-A table is a folder of complete versions ``v=<batch id>``; each micro-batch
-writes the merged table as the version of its batch id (replacing it if the
-batch is replayed after a restart) and readers take the highest finished
-version, so they never see half a merge.
+A batch writes only the parts of the table that hold its keys.  A batch that is replayed after a
+restart replaces its own step.
 """
 
 from __future__ import annotations
@@ -13,31 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from snapshelf.sources import files
+from snapshelf.plans.keyed import KeyedTable
 
 
-def current_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    versions = [d for d in files.list_dirs(spark, table_dir) if d.startswith("v=")]
-    if before is not None:
-        versions = [d for d in versions if int(d[2:]) < before]
-    done = (v for v in sorted(versions, reverse=True) if files.exists(spark, f"{table_dir}/{v}/_SUCCESS"))
-    newest = next(done, None)
-    return f"{table_dir}/{newest}" if newest else None
-
-
-def read_current(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    path = current_version(spark, table_dir, before)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id:012d}")
+def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    return KeyedTable(spark, table_dir, schema, ()).read()
 
 
 def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     """Replace the rows of ``keys`` found in ``updates`` and add new ones."""
-    current = read_current(spark, table_dir, updates.schema, before=batch_id)
-    merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    write_version(merged, table_dir, batch_id)
+    KeyedTable(spark, table_dir, updates.schema, keys).upsert(updates, batch_id)

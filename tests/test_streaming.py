@@ -181,5 +181,5 @@ def test_readers_skip_a_version_that_is_being_written(spark, work_dir):
     table = f"{work_dir}/table"
     df = spark.createDataFrame([("A", 1)], "k string, n int")
     tables.upsert(spark, table, df, ["k"], 0)
-    os.makedirs(f"{table}/v={1:012d}/_temporary")
+    os.makedirs(f"{table}/heads/{1:012d}/_temporary")
     assert [tuple(r) for r in tables.read_current(spark, table, df.schema).collect()] == [("A", 1)]
