@@ -10,9 +10,8 @@ The rendered form of a message is::
     text
     </turn>
 
-A ``<turn`` or ``</turn`` inside a text gets backslashes (one more than twice
-those before it), so no text can open or close a turn and every text can be read
-back exactly.  ``loss`` lists the character ranges of the assistant's texts.
+A ``<turn`` or ``</turn`` inside a text gets a backslash before it, which reading back takes
+away again, so no text can open or close a turn and every text can be read back exactly.  ``loss`` lists the character ranges of the assistant's texts.
 """
 
 from __future__ import annotations
@@ -25,11 +24,11 @@ ASSISTANT = "assistant"
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(\\*)(</?turn)", r"$1$1\\$2")
+    return F.regexp_replace(text, r"(</?turn)", r"\\$1")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(\\*)\1\\(</?turn)", "$1$2")
+    return F.regexp_replace(text, r"\\(</?turn)", "$1")
 
 
 def fold_events(events: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshelf.llm.carried import Carried
 from snapshelf.sources.tables import read_table
 
 #: Neighbours returned for a query.
@@ -35,8 +36,11 @@ def sign_codes(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes = [None if v is None else np.packbits(np.resize(np.array(v, float) > 0, len(v)), bitorder="little") for v in batch["vector"]]
-            yield pd.DataFrame({"id": batch["id"], "code": [None if c is None else c.tobytes() + b"\0" * (len(c) % 2) for c in codes]})
-    return vectors.select(F.col(f"`{key}`").alias("id"), F.col(f"`{vector}`").alias("vector")).mapInPandas(sign, "id long, code binary")
+            yield batch[names].assign(**{"code": [None if c is None else c.tobytes() + b"\0" * (len(c) % 2) for c in codes]})
+
+    kept = Carried(vectors, [key])
+    names = kept.names
+    return vectors.select(F.col(f"`{vector}`").alias("vector"), *kept.inside).mapInPandas(sign, f"{kept.kinds}, code binary").select(kept.back[0].cast("long").alias("id"), "code")
 
 
 def _masks() -> list[np.ndarray]:

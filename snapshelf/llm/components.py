@@ -17,8 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
     the largest component.  Nodes without edges and null ends are left out.
     """
     require_checkpoint_dir(edges.sparkSession)
-    a, b = edges.columns
-    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct().checkpoint()
+    edges = edges.toDF("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshelf.functions.ordering import require_checkpoint_dir
+from snapshelf.llm.carried import Carried
 from snapshelf.llm.words import chunks, split_words
 from snapshelf.sources.tables import read_table
 
@@ -75,8 +76,8 @@ def describe_topics(documents: DataFrame, carry: Sequence[str] = ()) -> DataFram
     above the average of all documents, or -1 for a text without words.
     """
     require_checkpoint_dir(documents.sparkSession)
-    kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
-    inner = [f"c{i}" for i in range(len(carry))]
+    kept = Carried(documents, ["doc_id", *carry])
+    names = kept.names
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,15 +85,14 @@ def describe_topics(documents: DataFrame, carry: Sequence[str] = ()) -> DataFram
                 w = split_words(batch["text"][part].tolist())
                 group = (w.hashes >> np.uint64(40)).astype(np.int64) % TOPICS
                 groups = np.bincount(w.text_of * TOPICS + group, minlength=len(w.counts) * TOPICS).reshape(-1, TOPICS)
-                yield pd.DataFrame({"doc_id": batch["doc_id"][part], "tokens": w.counts, "groups": list(groups), **{c: batch[c][part] for c in inner}})
+                yield pd.DataFrame({"tokens": w.counts, "groups": list(groups), **{c: batch[c][part] for c in names}})
 
-    rows = documents.select("doc_id", "text", *[F.col(f"`{c}`").alias(n) for c, n in zip(carry, inner, strict=True)]).mapInPandas(
-        count, "doc_id long, tokens long, groups array<long>" + "".join(f", {n} {kinds[c]}" for c, n in zip(carry, inner, strict=True))).checkpoint()
+    rows = documents.select("text", *kept.inside).mapInPandas(count, f"tokens long, groups array<long>, {kept.kinds}").checkpoint()
     sums = rows.agg(*[F.sum(F.col("groups")[i]).alias(str(i)) for i in range(TOPICS)]).first()
     total = sum(s or 0 for s in sums) or 1
     over = F.array(*[F.col("groups")[i] / F.col("tokens") - F.lit((sums[i] or 0) / total) for i in range(TOPICS)])
     topic = F.when(F.col("tokens") > 0, F.array_position(over, F.array_max(over)) - 1).otherwise(-1)
-    return rows.select("doc_id", "tokens", topic.cast("int").alias("topic"), *[F.col(n).alias(c) for c, n in zip(carry, inner, strict=True)])
+    return rows.select(kept.back[0], "tokens", topic.cast("int").alias("topic"), *kept.back[1:])
 
 
 def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None = None,
@@ -124,7 +124,7 @@ def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None =
             share = np.bincount(place, lifted, len(values))
         places.append(place)
         wanted.append(share / max(share.sum(), 1e-300))
-    scale = rake(lifted, places, wanted) * np.divide(lifted, totals, out=np.zeros(len(totals)), where=totals > 0)
+    scale = rake(totals, places, wanted)
     factor = level(totals, scale, keep) if keep is not None else 1 / max(scale[totals > 0].max(initial=0), 1e-300)
     scale = np.where(totals > 0, scale * factor, 1.0)
     kinds = ", ".join(f"k{i} {described.schema[d].dataType.simpleString()}" for i, d in enumerate(dimensions))

@@ -83,19 +83,23 @@ class QualityModel:
 
     def score(self, buckets: np.ndarray, first: np.ndarray, dense: np.ndarray) -> np.ndarray:
         """Probability that each text is good."""
-        return 1 / (1 + np.exp(-self._sums(buckets, first, dense)[0]))
+        return 1 / (1 + np.exp(-self._sums(buckets, first, dense)))
 
     def _sums(self, buckets, first, dense):
         d = dense.shape[1]
         scale = (1 / np.sqrt(np.maximum(np.diff(first), 1))).astype(np.float32)
-        linear = dense @ self.weights[:d] + scale * _sum_by_text(self.weights[d:][buckets], first)
+        # A bucket is one feature of a text, however often its words occur.
+        cells, often = np.unique(np.repeat(np.arange(len(scale)), np.diff(first)) * BUCKETS + buckets, return_counts=True)
+        text, buckets = cells // BUCKETS, cells % BUCKETS
+        first, often = np.searchsorted(text, np.arange(len(scale) + 1)), often * scale[text]
+        linear = dense @ self.weights[:d] + _sum_by_text(self.weights[d:][buckets] * often, first)
         total = dense @ self.factors[:d]
         squares = dense ** 2 @ self.factors[:d] ** 2
         for k in range(self.factors.shape[1]):   # one factor at a time bounds memory
-            v = self.factors[d:, k][buckets]
-            total[:, k] += scale * _sum_by_text(v, first)
-            squares[:, k] += scale ** 2 * _sum_by_text(v * v, first)
-        return self.bias + linear + 0.5 * (total ** 2 - squares).sum(1), total, scale
+            v = self.factors[d:, k][buckets] * often
+            total[:, k] += _sum_by_text(v, first)
+            squares[:, k] += _sum_by_text(v * v, first)
+        return self.bias + linear + 0.5 * (total ** 2 - squares).sum(1)
 
 
 def _sum_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:

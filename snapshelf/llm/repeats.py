@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshelf.llm.carried import Carried
 from snapshelf.llm.words import Words, chunks, mix, split_words, window_hashes, window_starts
 from snapshelf.sources.tables import read_table
 
@@ -236,7 +237,7 @@ def _cut(size: int, carried: Sequence[str]):
                             kept.append(data[at:w.starts[first + a] - w.offsets[i]].tobytes())
                             at = w.starts[first + b] - w.offsets[i] if b < len(gone) else len(data)
                         texts[i] = b"".join([*kept, data[at:].tobytes()]).decode("utf-8", "surrogatepass")
-                yield pd.DataFrame({"doc_id": frame["doc_id"], "text": texts, "n_words": w.counts,
+                yield pd.DataFrame({"text": texts, "n_words": w.counts,
                                     "n_removed": removed, **{c: frame[c] for c in carried}})
     return cut
 
@@ -251,9 +252,8 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW, carry: Sequence[str
     its result; different texts of one id are ordered by a hash of the text.
     """
     spark = documents.sparkSession
-    inner = [f"c{i}" for i in range(len(carry))]
-    docs = documents.select("doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("key"),
-                            "text", *[F.col(f"`{c}`").alias(n) for c, n in zip(carry, inner, strict=True)])
+    kept = Carried(documents, ["doc_id", *carry])
+    docs = documents.select(F.coalesce("doc_id", F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("key"), "text", *kept.inside)
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = max(8, chars // (8 * GATHER))               # words are about eight characters
     place = "id long, key long, spots binary"
@@ -279,10 +279,8 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW, carry: Sequence[str
                .groupBy("home").applyInPandas(_by_document, place).withColumnRenamed("spots", "windows"))
 
     out = docs.join(copies, ["id", "key"], "left").join(windows, ["id", "key"], "left")
-    kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
-    cut = out.mapInPandas(_cut(size, inner), "doc_id long, text string, n_words long, n_removed long"
-                          + "".join(f", {n} {kinds[c]}" for c, n in zip(carry, inner, strict=True)))
-    return cut.select("doc_id", "text", "n_words", "n_removed", *[F.col(n).alias(c) for c, n in zip(carry, inner, strict=True)])
+    cut = out.mapInPandas(_cut(size, kept.names), f"text string, n_words long, n_removed long, {kept.kinds}")
+    return cut.select(kept.back[0], "text", "n_words", "n_removed", *kept.back[1:])
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshelf.llm.carried import Carried
 from snapshelf.llm.words import chunks
 from snapshelf.sources.tables import read_table
 
@@ -140,9 +141,11 @@ def encode_texts(documents: DataFrame, source: str, decode: bool = False, carry:
 
     Returns, for each row, ``doc_id``, ``ids`` (little-endian unsigned 32-bit
     integers) and, if asked for, ``decoded``: the text that the ids stand for, then the
-    ``carry`` columns.  A null text is encoded like an empty one.
+    ``carry`` columns, without those that are named like one of these.  A null text is encoded like an empty one.
     """
-    kinds = {f.name: f.dataType.simpleString() for f in documents.schema}
+    own = ["ids"] + ["decoded"] * decode
+    kept = Carried(documents, ["doc_id", *(c for c in carry if c not in ("doc_id", *own))])
+    names = kept.names
     shared = documents.sparkSession.sparkContext.broadcast(source)    # one file, of fixed size
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,13 +153,13 @@ def encode_texts(documents: DataFrame, source: str, decode: bool = False, carry:
         for batch in batches:
             for part in chunks(batch["text"], 1 << 20):
                 ids = bpe.encode([t or "" for t in batch["text"][part]])
-                out = pd.DataFrame({"doc_id": batch["doc_id"][part], "ids": ids})
+                out = pd.DataFrame({"ids": ids}, index=batch.index[part])
                 if decode:
                     out["decoded"] = [bpe.decode(i) for i in ids]
-                yield out.assign(**{c: batch[c][part] for c in carry})
+                yield out.assign(**{c: batch[c][part] for c in names})
 
-    return documents.select("doc_id", "text", *carry).mapInPandas(
-        encode, "doc_id long, ids binary" + ", decoded string" * decode + "".join(f", {c} {kinds[c]}" for c in carry))
+    coded = documents.select("text", *kept.inside).mapInPandas(encode, "ids binary, " + "decoded string, " * decode + kept.kinds)
+    return coded.select(kept.back[0], *own, *kept.back[1:])
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:

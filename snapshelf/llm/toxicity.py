@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshelf.functions.ordering import require_checkpoint_dir
+from snapshelf.llm.carried import Carried
 from snapshelf.llm.labels import examples, held_out
 from snapshelf.llm.words import chunks, prefix_hashes, split_words
 from snapshelf.sources.tables import read_table
@@ -138,10 +139,8 @@ class ExampleIndex:
             out.append((near[order], exact[order]))
         return out
 
-    def vote(self, own: int, best: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
-        """Score, and the ids of the nearest toxic examples, without the document itself."""
-        other = self.ids[best] != own
-        best, near = best[other][:NEIGHBOURS], near[other][:NEIGHBOURS]
+    def vote(self, best: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
+        """Score, and the ids of the nearest toxic examples.  It depends on the text alone: an example with the same text votes too."""
         toxic = self.labels[best] > 0
         return float((near[toxic].sum() + PRIOR * self.rate) / (near.sum() + PRIOR)), self.ids[best][toxic][:3].tolist()
 
@@ -211,8 +210,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
         index, seen = ready.value, {}
         for batch in batches:
             for part, text, place, counts in _known_terms(batch["text"], shared.value):
-                own = batch["id"][part].tolist()
-                edge = np.searchsorted(text, np.arange(1, len(own)))
+                edge = np.searchsorted(text, np.arange(1, len(batch["text"][part])))
                 vectors = list(zip(np.split(place, edge), np.split(counts, edge), strict=True))
                 keys = [hash(t.tobytes() + n.tobytes()) for t, n in vectors]
                 if len(seen) > 10_000:
@@ -220,11 +218,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
                 new = list({k: v for k, v in zip(keys, vectors, strict=True) if k not in seen}.items())
                 for lo in range(0, len(new), TOGETHER):
                     some = new[lo:lo + TOGETHER]
-                    seen.update(zip([k for k, _ in some], index.nearest_of([v for _, v in some], NEIGHBOURS + 1), strict=True))
-                votes = [index.vote(i, *seen[k]) if len(t) else (float(index.blank), []) for i, k, (t, _) in zip(own, keys, vectors, strict=True)]
-                yield pd.DataFrame({"doc_id": batch["id"][part], "score": [s for s, _ in votes], "evidence": [e for _, e in votes]})
+                    seen.update(zip([k for k, _ in some], index.nearest_of([v for _, v in some], NEIGHBOURS), strict=True))
+                votes = [index.vote(*seen[k]) if len(t) else (float(index.blank), []) for k, (t, _) in zip(keys, vectors, strict=True)]
+                yield batch[names][part].assign(score=[s for s, _ in votes], evidence=[e for _, e in votes])
 
-    return docs.mapInPandas(score, "doc_id long, score double, evidence array<long>")
+    kept = Carried(documents, ["doc_id"])
+    names = kept.names
+    return documents.select("text", *kept.inside).mapInPandas(score, f"{kept.kinds}, score double, evidence array<long>").select(*kept.back, "score", "evidence")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -29,3 +29,9 @@ def test_round_trip(spark):
     for r in frame.select("conv_id", read_back(F.col("formatted")).alias("turns"), learned(F.col("formatted"), F.col("loss")).alias("learned")).collect():
         assert [tuple(t) for t in r.turns] == chats[r.conv_id]
         assert r.learned == "".join(t for role, t in chats[r.conv_id] if role == "assistant")
+
+
+def test_a_million_backslashes(spark):
+    text = "\\" * 1_000_000 + "</turn> <turn"
+    out = render(spark.createDataFrame([(1, 1, "assistant", text)], "conv_id long, message int, role string, text string"))
+    assert out.select(learned("formatted", "loss")).first()[0] == text

@@ -54,3 +54,15 @@ def test_level_keeps_the_share():
     for keep in (0.01, 0.3, 0.9, 1.0):
         totals, scale = rng.random(50) ** 4, rng.random(50) ** 3 + 1e-3
         assert np.isclose((totals * np.minimum(scale * level(totals, scale, keep), 1)).sum(), keep * totals.sum())
+
+
+def test_default_mixture_evens_out_each_dimension(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, int(n), f"s{a}", f"l{b}") for i, (a, b, n) in enumerate((a, b, 10 ** rng.uniform(2, 6)) for a in range(6) for b in range(5))]
+    got = mix_documents(spark.createDataFrame(rows, "doc_id long, tokens long, source string, lang string"), dimensions=("source", "lang")).toPandas()
+    assert got.wanted.max() / got.wanted.min() > 1.02
+    lifted = got.tokens ** 0.9                           # the shares that the default targets ask for
+    for d in ("source", "lang"):
+        share = (got.tokens * got.wanted).groupby(got[d]).sum() / (got.tokens * got.wanted).sum()
+        assert np.allclose(share, lifted.groupby(got[d]).sum() / lifted.sum(), atol=1e-4)
+    assert not np.allclose(got.wanted * got.tokens / lifted, (got.wanted * got.tokens / lifted).iloc[0], rtol=1e-3)     # raked, not only tempered

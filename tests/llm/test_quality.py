@@ -3,7 +3,7 @@
 import numpy as np
 
 import corpus_pipeline
-from snapshelf.llm.quality import document_quality, fit_quality, score_quality
+from snapshelf.llm.quality import BUCKETS, N_STRUCTURE, RANK, QualityModel, document_quality, fit_quality, score_quality, text_features
 
 
 def test_held_out_documents(spark, data_dir):
@@ -40,3 +40,20 @@ def test_one_of_similar_without_or_with_repeated_ids(spark):
     kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     first = sorted((r.doc_id or 0, (r.text or "").split(" ")[0]) for r in kept)
     assert first == [(0, ""), (0, "w0"), (1, "w1000"), (1, "w3000"), (2, "w2000")]
+
+
+def test_score_is_the_sum_over_all_pairs():
+    rng = np.random.default_rng(1)
+    n = N_STRUCTURE + BUCKETS
+    model = QualityModel((), np.zeros(N_STRUCTURE), np.ones(N_STRUCTURE), 0.1, rng.normal(0, 0.1, n), rng.normal(0, 0.1, (n, RANK)))
+    texts = ["spam spam spam spam spam eggs", "all words differ here", "", "a a b b"]
+    buckets, first, structure = text_features(texts)
+    dense = model.dense(structure, np.zeros((len(texts), 0)))
+    for i, got in enumerate(model.score(buckets, first, dense)):
+        x = np.zeros(n)
+        x[:N_STRUCTURE] = dense[i]
+        words = buckets[first[i]:first[i + 1]]
+        np.add.at(x, N_STRUCTURE + words, 1 / np.sqrt(max(len(words), 1)))
+        used = np.flatnonzero(x)
+        pairs = sum(x[a] * x[b] * (model.factors[a] @ model.factors[b]) for k, a in enumerate(used) for b in used[k + 1:])
+        assert np.isclose(got, 1 / (1 + np.exp(-(0.1 + x @ model.weights + pairs))), atol=1e-4)

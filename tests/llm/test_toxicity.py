@@ -59,6 +59,13 @@ def test_scores_and_odd_rows(spark):
     assert score_toxicity(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_equal_texts_score_alike(spark):
+    rows = [(i, "plain words" if i % 2 else f"grumbol {i % 5}") for i in range(40)] + [(99, "grumbol 0")]
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(40)], "doc_id long, toxic int")
+    by = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert by[0] == by[10] == by[99]
+
+
 def test_held_out_documents(spark, data_dir):
     got = document_toxicity(spark, f"{data_dir}/sf0.1").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").filter("held_out").collect()
     right = lambda label: np.mean([r.predicted == label for r in got if r.toxic == label])
