@@ -22,7 +22,7 @@ from snapshelf.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.  A null text is judged like an empty one."""
     model = fit_quality(docs, read_table(spark, root, "labels"), metadata=("n_chars",))
     return docs.filter(quality_score(spark, model) >= THRESHOLD)
 
@@ -32,11 +32,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
     It is found again by id and text, as ids can be missing or repeated.
     """
-    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("digest").alias("digest"))
-    first = similar_documents(docs, digests=True).groupBy("root").agg(F.min(order).alias("first")).select("first.id", F.col("first.digest").alias("same"))
-    marked = docs.withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
-    return (marked.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("same")), "left_semi")
-            .dropDuplicates(["doc_id", "digest"]).drop("digest"))
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("digest"))
+    first = similar_documents(docs, digests=True).groupBy("root").agg(F.min(order).alias("first")).select(F.col("first.id").alias("_id"), F.col("first.digest").alias("_same"))
+    marked = docs.withColumn("_digest", F.md5(F.coalesce("text", F.lit(""))))
+    return (marked.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_same")), "left_semi")
+            .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,14 +46,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics are more even."""
+    """Sample documents so that sources, languages and topics are more even.  Null is a source or language like any other; documents without words are kept."""
     mixed = mix_documents(describe_topics(docs, ["source", "lang"]), keep=KEEP)
-    kept = mixed.filter("kept").select(F.col("doc_id").alias("chosen")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+    kept = mixed.filter("kept").select(F.col("doc_id").alias("_chosen")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, and the text they decode to."""
+    """Token ids of each document, and the text they decode to.  A null text has no ids."""
     return encode_texts(docs, vocabulary(), decode=True)
 
 
