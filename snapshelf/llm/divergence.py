@@ -29,7 +29,7 @@ LISTED = 50
 #: Words of 64 bits that one task compares at a time, and sets compared in one product.
 WORDS, SETS = 16, 1024
 #: Characters counted together.
-_TEXT = 8 << 20
+_TEXT = 4 << 20
 
 #: ASCII bytes other than letters part the terms.
 _BREAKS = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
