@@ -115,6 +115,32 @@ def object_change_summary(source_rows: DataFrame, stored_rows: DataFrame) -> Dat
                     added.alias("added"), removed.alias("removed"), status.alias("status"))
 
 
+def column_changes(source_rows: DataFrame, stored_rows: DataFrame, row_key: str) -> DataFrame:
+    """Per object on both sides and column: blank values of each side, and how many rows revised the column.
+
+    Rows are paired by ``row_key`` where it occurs once on each side (``paired_keys``); NULL differs
+    from every value but not from NULL.  ``stored_rows`` holds one version of each object.  All columns
+    are compared in one pass, grouped by row key first, so no task gets all rows of a large object.
+    """
+    columns = [c for c in payload_columns(source_rows) if c != row_key]
+    keys, values = [*OBJECT_KEY, row_key], F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
+    sides = {"source": source_rows, "stored": stored_rows}
+    tagged = [df.select(*keys, F.lit(side).alias("_side"), values.alias("_row")) for side, df in sides.items()]
+    of = {side: F.col("_side") == side for side in sides}
+    by_key = tagged[0].unionByName(tagged[1]).groupBy(*keys).agg(
+        *[F.count_if(on).alias(f"{side}_n") for side, on in of.items()],
+        *[F.first(F.when(on, F.col("_row")), ignorenulls=True).alias(side) for side, on in of.items()],
+        *[F.count_if(on & F.col(f"_row.c{i}").isNull()).alias(f"{side}_{i}") for side, on in of.items() for i in range(len(columns))])
+    paired = (F.col("source_n") == 1) & (F.col("stored_n") == 1)
+    totals = by_key.groupBy(*OBJECT_KEY).agg(
+        F.sum("source_n").alias("source_n"), F.sum("stored_n").alias("stored_n"), F.count_if(paired).alias("paired_keys"),
+        *[F.sum(f"{side}_{i}").alias(f"{side}_{i}") for side in sides for i in range(len(columns))],
+        *[F.count_if(paired & ~F.col(f"source.c{i}").eqNullSafe(F.col(f"stored.c{i}"))).alias(f"revised_{i}") for i in range(len(columns))])
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"stored_{i}").alias("stored_nulls"), F.col(f"source_{i}").alias("source_nulls"),
+                                    "paired_keys", F.col(f"revised_{i}").alias("revised")) for i, c in enumerate(columns)])
+    return totals.filter("source_n > 0 AND stored_n > 0").select(*OBJECT_KEY, F.inline(per_column))
+
+
 def approx_distinct_rows(source_rows: DataFrame) -> DataFrame:
     """Per object: row count and an estimate of distinct whole rows.
 

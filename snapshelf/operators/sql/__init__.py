@@ -17,7 +17,7 @@ NAMES = (
     "run_summary", "call_durations", "failure_summary", "reclaimable_by_keep", "row_diff",
     "object_change_summary", "manifest_at", "manifest_as_of_time", "late_notices",
     "changed_objects", "fingerprint_drift", "next_versions", "read_as_of", "snapshot_copy", "load_change_notices",
-    "row_history",
+    "row_history", "log_checkpoint", "column_changes",
 )
 
 

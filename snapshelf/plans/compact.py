@@ -23,7 +23,7 @@ EXPIRED_SCHEMA = "object_schema string, object_name string, curr_schema_name str
 
 def delete_dropped(spark: SparkSession, store: SnapshotStore) -> int:
     """Delete the copies that the log says are dropped, and dated schemas without a live version; returns how many copies there were."""
-    log = store.object_log()
+    log = store.version_log()
     existing = store.list_copies()
     if not existing:
         return 0
@@ -49,7 +49,7 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
     session = store.new_id()
     store.log_call("COMPACT", "BEGIN", f"call COMPACT {keep}", session)
     try:
-        log = store.object_log()
+        log = store.version_log(keep)
         protected = store.published_versions()
         # The versions to drop are the list this job acts on: evaluate once.
         expired_list = expired_versions(log, keep, protected).collect()
@@ -57,7 +57,7 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
         if expired_list:
             expired = spark.createDataFrame(expired_list, EXPIRED_SCHEMA)
             rid = rid if rid is not None else store.next_run_id(now + dt.timedelta(minutes=30))
-            if not log.filter(F.col("run_id") == rid).isEmpty():
+            if not store.object_log().filter(F.col("run_id") == rid).isEmpty():
                 raise ValueError(f"run {rid} is in the log already; its rows would be lost")
             store.commit_run(drop_records(log, expired, rid, now), rid)
         deleted = delete_dropped(spark, store)

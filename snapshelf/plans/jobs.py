@@ -23,6 +23,7 @@ from snapshelf.operators import (audit, buckets, content, feeds, models, notices
                                  timetravel, versions)
 from snapshelf.plans import sync
 from snapshelf.plans.history import RowHistory
+from snapshelf.plans.log_summary import LogSummary
 from snapshelf.plans.store import SnapshotStore, new_work_dir
 from snapshelf.plans.sync_tables import sync_tables
 from snapshelf.sources import notices as loader
@@ -136,6 +137,13 @@ def object_change_summary(spark, root):
     return content.object_change_summary(_t(spark, root, "source_rows"), _t(spark, root, "stored_rows"))
 
 
+def column_changes(spark, root):
+    """Per object and column, blank values on both sides and values revised since the last copy."""
+    stored = _t(spark, root, "stored_rows")
+    latest = stored.groupBy(*OBJECT_KEY).agg(F.max("table_version").alias("table_version"))
+    return content.column_changes(_t(spark, root, "source_rows"), stored.join(latest, [*OBJECT_KEY, "table_version"], "left_semi"), "row_key")
+
+
 def approx_distinct_rows(spark, root):
     return content.approx_distinct_rows(_t(spark, root, "source_rows"))
 
@@ -392,6 +400,21 @@ def row_history(spark, root):
     return history.read()
 
 
+def log_checkpoint(spark, root):
+    """Summary of the object log: made of all runs but the newest week's, then extended by those.
+
+    Returns each version's spans of sync runs; extending once more must find nothing new.
+    """
+    log = _t(spark, root, "object_log")
+    summary = LogSummary(spark, new_work_dir(spark, "log"))
+    week_ago = DEPLOYMENT.run_id - 7 * 86_400_000
+    summary.extend(log.filter(F.col("run_id") < week_ago))
+    summary.extend(log)
+    if summary.extend(log):
+        raise RuntimeError("runs were added to the summary twice")
+    return summary.spans()
+
+
 #: Tables of the shared source kept one table per object.
 SHARED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 

@@ -54,6 +54,10 @@ class KeyedTable:
         """The parts that hold the keys of ``rows``."""
         return [r[0] for r in rows.select(self._part()).distinct().collect()]
 
+    def within(self, rows: DataFrame, parts: Sequence[int]) -> DataFrame:
+        """Those of ``rows`` whose keys belong to ``parts``."""
+        return rows.filter(self._part().isin(list(parts)))
+
     def read(self, parts: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
         """All rows, or those of some parts, as of the newest step (before ``before``)."""
         folders = [f for p, f in self._head(before) if parts is None or p in parts]

@@ -6,6 +6,7 @@ log and published pointers, all plain Parquet under one root::
     <root>/meta/run_log/                                  call starts and outcomes
     <root>/meta/published/<namespace>/mappings/<id>/      staged name mappings
     <root>/meta/published/<namespace>/pointer/            append-only pointer log
+    <root>/meta/log_summary/                              short form of the object log, if one was made
     <root>/meta/followed_notices/                         notices that stream-driven syncs acted on
 
 Many copies are written by *one* distributed write partitioned by location,
@@ -30,11 +31,13 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapshelf.functions.fingerprint import digest_aggregates, digest_from_aggregates
 from snapshelf.functions.timefmt import copy_name
+from snapshelf.plans.log_summary import LogSummary
 from snapshelf.sources.listing import token_name
 from snapshelf.sources.schemas import CATALOG, NOTICES, OBJECT_KEY, OBJECT_LOG, PUBLISHED, RUN_LOG
 
@@ -92,6 +95,7 @@ class SnapshotStore:
         self.run_log_dir = f"{self.root}/meta/run_log"
         self.published_dir = f"{self.root}/meta/published"
         self.notices_dir = f"{self.root}/meta/followed_notices"
+        self.summary_dir = f"{self.root}/meta/log_summary"
         self._last_id = 0
         self._log = None
 
@@ -145,6 +149,33 @@ class SnapshotStore:
                 self._log = df.select(*OBJECT_LOG.names)
         return self._log
 
+    def summarise_log(self) -> int:
+        """Make or extend the short form of the object log; returns how many runs were new to it.
+
+        Full syncs and compactions then read it and the runs committed since, however long the log is.
+        """
+        return LogSummary(self.spark, self.summary_dir).extend(self.object_log())
+
+    def _summarised(self) -> tuple[LogSummary, int] | None:
+        """The summary and the newest run in it, if there is one."""
+        if not self.exists(self.summary_dir):
+            return None
+        summary = LogSummary(self.spark, self.summary_dir)
+        through = summary.through()
+        return None if through is None else (summary, through)
+
+    def version_log(self, keep: int = 0) -> DataFrame:
+        """Rows that tell as much about versions, and their use by the ``keep`` newest runs, as the whole object log."""
+        found = self._summarised()
+        if found is None:
+            return self.object_log()
+        return found[0].short_log(keep).unionByName(self.object_log().filter(F.col("run_id") > found[1]))
+
+    def _check_unsummarised(self, run_id: int) -> None:
+        found = self._summarised()
+        if found is not None and run_id <= found[1]:
+            raise ValueError(f"run {run_id} is not newer than run {found[1]}, up to which the log is summarised")
+
     def run_log(self) -> DataFrame:
         if not self.exists(self.run_log_dir):
             return self.spark.createDataFrame([], RUN_LOG)
@@ -153,6 +184,7 @@ class SnapshotStore:
     def commit_run(self, rows: DataFrame, run_id: int) -> None:
         """Commit the log rows of one run: all or nothing, and a retry replaces
         the run's partition instead of appending its rows twice."""
+        self._check_unsummarised(run_id)
         out = rows.select(*OBJECT_LOG.names).filter(F.col("run_id") == F.lit(run_id))
         (out.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id").parquet(self.log_dir))
@@ -160,6 +192,8 @@ class SnapshotStore:
 
     def add_runs(self, rows: DataFrame, calls: DataFrame) -> None:
         """Take over whole runs of another store's object log in one commit, then rows of its run log."""
+        if self.exists(self.summary_dir) and (oldest := rows.agg(F.min("run_id")).collect()[0][0]) is not None:
+            self._check_unsummarised(oldest)
         (rows.select(*OBJECT_LOG.names).repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id").parquet(self.log_dir))
         self._log = None
@@ -232,6 +266,19 @@ class SnapshotStore:
         with ThreadPoolExecutor(8) as pool:
             list(pool.map(copy, copies))
 
+    def write_version(self, rows: DataFrame, schema: str, copy: str) -> tuple[int, str]:
+        """Write ``rows`` as one version; returns how many were written, and their digest.
+
+        Both are observed while the rows go to their files, after the last shuffle: a task that runs
+        again there counts once, and the new files need not be read.
+        """
+        seen = Observation(f"copy-{uuid.uuid4().hex}")
+        (rows.hint("rebalance").observe(seen, *digest_aggregates(rows.schema))
+             .write.mode("overwrite").parquet(self.version_dir(schema, copy)))
+        totals = self.spark.createDataFrame([tuple(seen.get[c] for c in ("_fp_n", "_fp_s1", "_fp_s2"))],
+                                            "_fp_n long, _fp_s1 decimal(38,0), _fp_s2 decimal(38,0)")
+        return tuple(totals.select("_fp_n", digest_from_aggregates(rows.schema)).collect()[0])
+
     def read_version(self, schema: str, copy: str, payload: T.StructType | None = None) -> DataFrame:
         """Rows of one stored version in the schema it was written with.
         A version without rows has no files; ``payload`` then gives the

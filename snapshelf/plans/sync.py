@@ -127,7 +127,7 @@ def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFr
     if not plan:
         return store.object_log().limit(0)
     plan_df = spark.createDataFrame(plan, PLAN_SCHEMA)
-    log = store.object_log()
+    log = store.version_log()
     logged = (log.filter(F.col("action") == "CREATE")
                  .join(F.broadcast(plan_df.select(*OBJECT_KEY, "curr_schema_name", "curr_table_version")),
                        OBJECT_KEY + ["curr_schema_name", "curr_table_version"], "left_semi").limit(1).collect())
@@ -187,7 +187,7 @@ def sync_full(spark: SparkSession, store: SnapshotStore, catalog: DataFrame, sou
     rid = run_id if run_id is not None else store.next_run_id(run_ts)
 
     def body(_session: int) -> DataFrame:
-        log = store.object_log()
+        log = store.version_log()
         cols = content_columns(source_rows)
         src = object_digests(source_rows)
         stored = _stored_digests(store, log, source_rows)

@@ -4,7 +4,7 @@ Each source table is digested (in bounded batches of union jobs) and
 compared with the digest of its latest stored version; every changed table is written as
 its own new version -- several writes run at once from a small thread pool,
 each a distributed Spark write -- and the run is committed in one log write,
-as for long sources.  Versions of one object may differ in schema: each
+as for long sources.  What a copy holds is counted and digested while it is written.  Versions of one object may differ in schema: each
 version keeps the schema it was copied with.
 """
 
@@ -20,19 +20,12 @@ from pyspark.sql import functions as F
 from snapshelf.operators.content import table_digests
 from snapshelf.operators.versions import create_rows_for, latest_versions, reference_rows
 from snapshelf.plans.compact import compact
-from snapshelf.plans.store import SnapshotStore, copy_targets
+from snapshelf.plans.store import SnapshotStore
 from snapshelf.plans.sync import OWN_DIGEST, SyncSettings, _run
 
 Key = tuple[str, str]
 
 
-def _copy_one(store: SnapshotStore, df: DataFrame, key: Key, ns: str, version: int) -> None:
-    rows = df.select(F.lit(key[0]).alias("object_schema"), F.lit(key[1]).alias("object_name"), "*")
-    store.replace_unlogged([(ns, f"{key[1]}_{version:06d}")])
-    store.write_versions(rows, copy_targets(store.spark, [(*key, ns, version)]))
-    store.write_empty([(ns, f"{key[1]}_{version:06d}")], df.schema)
-
-
 def _stored(store: SnapshotStore, ns: str, name: str, version: int, like: DataFrame) -> DataFrame:
     return store.read_version(ns, f"{name}_{version:06d}", like.schema)
 
@@ -48,7 +41,7 @@ def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key,
     dated = run_ts.astimezone(dt.timezone.utc).strftime("%Y_%m_%d")
 
     def body(_session: int) -> DataFrame:
-        log = store.object_log()
+        log = store.version_log()
         src = {(r["object_schema"], r["object_name"]): r for r in table_digests(tables).collect()}
         latest = {(r["object_schema"], r["object_name"]): r for r in latest_versions(log).collect()}
         stored = {k: r["target_fingerprint"].removeprefix(OWN_DIGEST) for k, r in latest.items()
@@ -68,9 +61,8 @@ def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key,
         if not plan:
             return log.limit(0)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(lambda p: _copy_one(store, tables[p[0]], p[0], p[2], p[3]), plan))
-        copies = {(k[0], k[1]): _stored(store, ns, k[1], v, tables[k]) for k, _, ns, v in plan}
-        back = {(r["object_schema"], r["object_name"]): r for r in table_digests(copies).collect()}
+            written = pool.map(lambda p: store.write_version(tables[p[0]], p[2], f"{p[0][1]}_{p[3]:06d}"), plan)
+            copied = {p[0]: w for p, w in zip(plan, written)}
         cat = {}
         if catalog is not None:
             cat = {(r["object_schema"], r["object_name"]): r for r in catalog.collect()
@@ -80,10 +72,10 @@ def sync_tables(spark: SparkSession, store: SnapshotStore, tables: Mapping[Key,
             c = cat.get(k)
             rows.append((k[0], k[1], None, run_ts, prev["curr_schema_name"] if prev else None,
                          int(prev["curr_table_version"]) if prev else None, ns, v,
-                         OWN_DIGEST + src[k]["fingerprint"], OWN_DIGEST + back[k]["fingerprint"],
+                         OWN_DIGEST + src[k]["fingerprint"], OWN_DIGEST + copied[k][1],
                          c["last_altered"] if c else run_ts, run_ts, c["bytes"] if c else None,
                          store.version_bytes(ns, f"{k[1]}_{v:06d}"),
-                         int(src[k]["row_count"]), int(back[k]["row_count"]), True))
+                         int(src[k]["row_count"]), copied[k][0], True))
         planned = spark.createDataFrame(rows, (
             "object_schema string, object_name string, request_id long, request_ts timestamp, "
             "prev_schema_name string, prev_table_version int, curr_schema_name string, curr_table_version int, "
