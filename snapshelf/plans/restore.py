@@ -49,10 +49,15 @@ def restore_run(spark: SparkSession, store: SnapshotStore, run: int, run_ts: dt.
         plan = moved.select(*names).collect()
         store.replace_unlogged(_copy(p) for p in plan)
         store.copy_versions((*_copy(p, "_from", "restored_version"), *_copy(p)) for p in plan)
-        # What is known of a restored version's rows holds for its copy too.
+        # What is known of a restored version's rows holds for its copy too, but for digests from before an erasure.
         profile = [f.name for f in OBJECT_LOG.fields if f.name.startswith(("source_", "target_")) or f.name == "fingerprint_check"]
         of_old = (log.filter(F.col("action") == "CREATE").dropDuplicates(_VERSION)
                   .select(*OBJECT_KEY, F.col("curr_table_version").alias("restored_version"), *profile))
+        erased = [(*[p[k] for k in OBJECT_KEY], p["restored_version"]) for p in plan if store.is_rewritten(*_copy(p, "_from", "restored_version"))]
+        if erased:
+            marks = spark.createDataFrame([(*e, True) for e in erased], "object_schema string, object_name string, restored_version int, _erased boolean")
+            of_old = (of_old.join(marks, [*OBJECT_KEY, "restored_version"], "left")
+                      .withColumn("target_fingerprint", F.when(F.col("_erased").isNull(), F.col("target_fingerprint"))).drop("_erased"))
         created = (moved.drop(*profile).join(of_old, [*OBJECT_KEY, "restored_version"], "left")
                    .withColumns({"action": F.lit("CREATE"), "request_ts": F.lit(run_ts).cast("timestamp"), "target_commit_ts": F.lit(run_ts).cast("timestamp"),
                                  "request_id": F.xxhash64(*OBJECT_KEY, F.lit(rid))}))
@@ -65,7 +70,7 @@ def restore_run(spark: SparkSession, store: SnapshotStore, run: int, run_ts: dt.
 
 
 def _check(primary: SnapshotStore, replica: SnapshotStore, copied: list) -> dict[tuple[str, str, int], int]:
-    """Row counts of copied versions, whose digests must equal those that the primary store logged, or those of its rows if it has none."""
+    """Row counts of copied versions, whose digests must equal those that the primary store logged, or those of its rows if it has none or rows were erased."""
     def digests(store: SnapshotStore, some: list, keyed: bool) -> dict:
         frames = {}
         for r in some:
@@ -81,7 +86,7 @@ def _check(primary: SnapshotStore, replica: SnapshotStore, copied: list) -> dict
     rest = [r for r in copied if found[name(r)][1] != r["target_fingerprint"]]
     plain = digests(replica, rest, keyed=False)
     rest = [r for r in rest if plain[name(r)][1] != r["target_fingerprint"]]
-    there = digests(primary, [r for r in rest if not (r["target_fingerprint"] or "").startswith(OWN_DIGEST)], keyed=False)
+    there = digests(primary, [r for r in rest if not (r["target_fingerprint"] or "").startswith(OWN_DIGEST) or primary.is_rewritten(*_copy(r))], keyed=False)
     if bad := [name(r) for r in rest if there.get(name(r)) != plain[name(r)]]:
         raise RuntimeError(f"copied versions differ from the primary store: {bad[:5]}")
     return {(*[r[k] for k in OBJECT_KEY], r["curr_table_version"]): found[name(r)][0] for r in copied}

@@ -2,6 +2,7 @@
 log and published pointers, all plain Parquet under one root::
 
     <root>/data/ns=<dated schema>/copy=<name>_<000001>/   immutable versions
+    <root>/data/ns=<dated schema>/copy=<name>_<000001>~1/ the same version after rows were erased from it
     <root>/meta/object_log/run_id=<id>/                   one partition per run
     <root>/meta/run_log/                                  call starts and outcomes
     <root>/meta/published/<namespace>/mappings/<id>/      staged name mappings
@@ -27,7 +28,7 @@ import datetime as dt
 import re
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -44,6 +45,8 @@ from snapshelf.sources.schemas import CATALOG, NOTICES, OBJECT_KEY, OBJECT_LOG,
 _SAFE = re.compile(r"^[A-Za-z0-9_.\-]+$")
 _SAFE_SQL = r"^[A-Za-z0-9_.\-]+$"
 NS, COPY = "ns", "copy"
+#: Stands before the number of a version's later form; no directory token has it.
+_FORM = "~"
 
 
 def dir_token(name: str) -> str:
@@ -128,6 +131,17 @@ class SnapshotStore:
         with ThreadPoolExecutor(16) as pool:
             return sum(pool.map(self._delete_owned, paths))
 
+    def _delete_versions_at(self, paths: Iterable[str]) -> int:
+        """Delete versions in all their forms, given by their first folders; returns how many there were."""
+        with ThreadPoolExecutor(16) as pool:
+            return sum(pool.map(lambda path: max([self._delete_owned(f) for f in [path, *self._later_forms(path)]]), paths))
+
+    def _later_forms(self, path: str) -> list[str]:
+        """Folders that took the place of a version's first folder ``path``, the current one last."""
+        fs, p = self._fs(f"{path}{_FORM}*")
+        found = [s.getPath().getName().rpartition(_FORM)[2] for s in fs.globStatus(p) or []]
+        return [f"{path}{_FORM}{n}" for n in sorted(map(int, found))]
+
     # -- ids and logs -------------------------------------------------------
     def new_id(self) -> int:
         """Increasing id (epoch microseconds) for log rows and sessions."""
@@ -223,6 +237,15 @@ class SnapshotStore:
     def version_dir(self, schema: str, copy: str) -> str:
         return f"{self.data_dir}/{NS}={dir_token(schema)}/{COPY}={dir_token(copy)}"
 
+    def current_dir(self, schema: str, copy: str) -> str:
+        """Folder that holds a version's rows now: the first one, unless rows were erased."""
+        path = self.version_dir(schema, copy)
+        return [path, *self._later_forms(path)][-1]
+
+    def is_rewritten(self, schema: str, copy: str) -> bool:
+        """Whether rows were erased from a version, so that what the log says of its content no longer holds."""
+        return bool(self._later_forms(self.version_dir(schema, copy)))
+
     def write_versions(self, rows: DataFrame, targets: DataFrame) -> None:
         """Write the rows of every targeted object as its new version, in one job.
 
@@ -272,6 +295,7 @@ class SnapshotStore:
         Both are observed while the rows go to their files, after the last shuffle: a task that runs
         again there counts once, and the new files need not be read.
         """
+        self._delete_all(self._later_forms(self.version_dir(schema, copy)))
         seen = Observation(f"copy-{uuid.uuid4().hex}")
         (rows.hint("rebalance").observe(seen, *digest_aggregates(rows.schema))
              .write.mode("overwrite").parquet(self.version_dir(schema, copy)))
@@ -283,7 +307,7 @@ class SnapshotStore:
         """Rows of one stored version in the schema it was written with.
         A version without rows has no files; ``payload`` then gives the
         schema of the empty result."""
-        path = self.version_dir(schema, copy)
+        path = self.current_dir(schema, copy)
         if not self.exists(path):
             if payload is None:
                 raise FileNotFoundError(path)
@@ -295,13 +319,12 @@ class SnapshotStore:
         plus each row's file path and size.  ``targets`` holds
         ``(object_schema, object_name, curr_schema_name, version)``; versions
         without files hold no rows.  ``None`` when none has files."""
-        have = set(self.list_copies())
+        have = self._folders()
         found = []
         for schema, name, ns, version in targets:
             cname = f"{name}_{int(version):06d}"
-            if (dir_token(ns), dir_token(cname)) in have:
-                found.append((schema, name, int(version), f"{NS}={dir_token(ns)}/{COPY}={dir_token(cname)}",
-                              self.version_dir(ns, cname)))
+            if folders := have.get((dir_token(ns), dir_token(cname))):
+                found.append((schema, name, int(version), folders[-1], f"{self.data_dir}/{folders[-1]}"))
         if not found:
             return None
         tags = self.spark.createDataFrame(
@@ -316,20 +339,67 @@ class SnapshotStore:
                   .select(*OBJECT_KEY, "table_version", *payload, "_file", "_file_size"))
 
     def list_copies(self) -> list[tuple[str, str]]:
-        """``(ns token, copy token)`` of every version folder in the store."""
+        """``(ns token, copy token)`` of every version in the store."""
+        return list(self._folders())
+
+    def _folders(self) -> dict[tuple[str, str], list[str]]:
+        """Folders of each version below the data area, by ``(ns token, copy token)``, the current one last."""
         fs, p = self._fs(f"{self.data_dir}/{NS}=*/{COPY}=*")
-        found = fs.globStatus(p) or []
-        out = []
-        for st in found:
+        found = []
+        for st in fs.globStatus(p) or []:
             if st.isDirectory():
                 path = st.getPath()
-                out.append((path.getParent().getName()[len(NS) + 1:], path.getName()[len(COPY) + 1:]))
+                ns, (copy, _, form) = path.getParent().getName(), path.getName().partition(_FORM)
+                found.append((ns[len(NS) + 1:], copy[len(COPY) + 1:], int(form or 0), f"{ns}/{path.getName()}"))
+        out = {}
+        for ns, copy, _, folder in sorted(found):
+            out.setdefault((ns, copy), []).append(folder)
         return out
 
+    def finish_rewrites(self) -> int:
+        """Delete the folders whose place later forms took, also those that a stopped erasure left; returns how many there were."""
+        return self._delete_all(f"{self.data_dir}/{folder}" for folders in self._folders().values() for folder in folders[:-1])
+
+    def scan_versions(self, columns: str, only: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+        """``columns``, given with their types, of all stored rows, with the tokens ``ns`` and ``copy`` of their version.
+
+        Versions without such a column hold nulls there.  ``only`` names the versions to read by their tokens.
+        """
+        found = self._folders()
+        folders = [f"{self.data_dir}/{found[version][-1]}" for version in (found if only is None else only)]
+        schema = T.StructType.fromDDL(f"{columns}, {NS} string, {COPY} string")
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", self.data_dir).parquet(*folders)
+                    .withColumn(COPY, F.substring_index(COPY, _FORM, 1)))
+
+    def rewrite_versions(self, tokens: Iterable[tuple[str, str]], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change(rows)`` in the place of the rows of versions given as ``(ns token, copy token)``.
+
+        New rows are written beside the old ones, in full, and take their place by one rename.  Readers
+        find one or the other; those still at the old files when these are deleted fail and can start again.
+        """
+        folders = self._folders()
+
+        def rewrite(version: tuple[str, str]) -> None:
+            ns, copy = version
+            old = folders[ns, copy][-1]
+            form = int(old.partition(_FORM)[2] or 0) + 1
+            # Spark passes over names that start with a dot; a stopped attempt is overwritten.
+            staged = f"{self.data_dir}/{NS}={ns}/.{COPY}={copy}{_FORM}{form}"
+            change(self.spark.read.parquet(f"{self.data_dir}/{old}")).hint("rebalance").write.mode("overwrite").parquet(staged)
+            fs, p = self._fs(staged)
+            if not fs.rename(p, self._fs(f"{self.data_dir}/{NS}={ns}/{COPY}={copy}{_FORM}{form}")[1]):
+                raise OSError(f"could not rename {staged}")
+            self._delete_owned(f"{self.data_dir}/{old}")
+
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(rewrite, tokens))
+
     def replace_unlogged(self, copies: Iterable[tuple[str, str]]) -> None:
         """Remove copies, given as ``(schema, copy)``, that a stopped attempt left
         behind; callers check first that no log row names them."""
-        self._delete_all(self.version_dir(*c) for c in copies)
+        self._delete_versions_at(self.version_dir(*c) for c in copies)
 
     def catalog(self, catalog_name: str = "SNAPSHOT_DB") -> DataFrame:
         """Listing of the store in catalog form: one row per version folder
@@ -339,13 +409,15 @@ class SnapshotStore:
         reading content); row counts from Parquet footers.  Versions written
         without rows have no folder and are not listed.
         """
-        if not self.list_copies():
+        folders = [f"{self.data_dir}/{found[-1]}" for found in self._folders().values()]
+        if not folders:
             return self.spark.createDataFrame([], CATALOG)
-        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                 .load(self.data_dir).select(NS, COPY, "length", "modificationTime"))
+        version = [NS, F.substring_index(COPY, _FORM, 1).alias(COPY)]
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("basePath", self.data_dir)
+                 .load(folders).select(*version, "length", "modificationTime"))
         sizes = files.groupBy(NS, COPY).agg(F.sum("length").alias("bytes"),
                                             F.max("modificationTime").alias("last_altered"))
-        counts = self.spark.read.parquet(self.data_dir).groupBy(NS, COPY).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = self.spark.read.option("basePath", self.data_dir).parquet(*folders).select(*version).groupBy(NS, COPY).agg(F.count(F.lit(1)).alias("row_count"))
         return (sizes.join(counts, [NS, COPY], "left")
                      .select(F.lit("BASE TABLE").alias("object_type"), F.lit(catalog_name).alias("object_catalog"),
                              token_name(F.col(NS)).alias("object_schema"), token_name(F.col(COPY)).alias("object_name"),
@@ -354,14 +426,14 @@ class SnapshotStore:
 
     def delete_versions(self, tokens: Iterable[tuple[str, str]]) -> int:
         """Delete version folders, given as ``(ns token, copy token)``; returns how many there were."""
-        return self._delete_all(f"{self.data_dir}/{NS}={ns}/{COPY}={copy}" for ns, copy in tokens)
+        return self._delete_versions_at(f"{self.data_dir}/{NS}={ns}/{COPY}={copy}" for ns, copy in tokens)
 
     def delete_namespaces(self, ns_tokens: Iterable[str]) -> int:
         return self._delete_all(f"{self.data_dir}/{NS}={ns}" for ns in ns_tokens)
 
     def version_bytes(self, schema: str, copy: str) -> int:
         """Size of one stored version's files; 0 if it was written without rows."""
-        fs, p = self._fs(self.version_dir(schema, copy))
+        fs, p = self._fs(self.current_dir(schema, copy))
         return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
     # -- notices ------------------------------------------------------------

@@ -128,8 +128,20 @@ def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFr
         return store.object_log().limit(0)
     plan_df = spark.createDataFrame(plan, PLAN_SCHEMA)
     log = store.version_log()
+    write_copies(store, plan, source_rows, log)
+    if on_copied is not None:
+        on_copied(plan)
+    prof = _copy_profile(store, plan, source_rows, fingerprint=not feed_mode)
+    return commit_copies(store, plan_df, prof, source_rows, catalog, log, run_id, run_ts, feed_mode)
+
+
+def write_copies(store: SnapshotStore, plan: list, source_rows: DataFrame, log: DataFrame) -> None:
+    """Write the rows of the planned copies, never over a version that ``log`` names."""
+    spark = store.spark
+    plan_df = spark.createDataFrame([(p["object_schema"], p["object_name"], p["curr_schema_name"], p["curr_table_version"]) for p in plan],
+                                    "object_schema string, object_name string, curr_schema_name string, curr_table_version int")
     logged = (log.filter(F.col("action") == "CREATE")
-                 .join(F.broadcast(plan_df.select(*OBJECT_KEY, "curr_schema_name", "curr_table_version")),
+                 .join(F.broadcast(plan_df),
                        OBJECT_KEY + ["curr_schema_name", "curr_table_version"], "left_semi").limit(1).collect())
     if logged:
         raise RuntimeError(f"refusing to overwrite logged version {logged[0]['curr_schema_name']}."
@@ -141,9 +153,11 @@ def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFr
         (p["object_schema"], p["object_name"], p["curr_schema_name"], p["curr_table_version"]) for p in plan]))
     store.write_empty([(p["curr_schema_name"], f"{p['object_name']}_{p['curr_table_version']:06d}") for p in plan],
                       T.StructType([f for f in source_rows.schema.fields if f.name not in OBJECT_KEY]))
-    if on_copied is not None:
-        on_copied(plan)
-    prof = _copy_profile(store, plan, source_rows, fingerprint=not feed_mode)
+
+
+def commit_copies(store: SnapshotStore, plan_df: DataFrame, prof: DataFrame, source_rows: DataFrame, catalog: DataFrame,
+                  log: DataFrame, run_id: int, run_ts: dt.datetime, feed_mode: bool) -> DataFrame:
+    """Commit a run of written copies, with the profile of each, and return its log rows."""
     cat = user_objects(catalog).select(*OBJECT_KEY, F.col("last_altered").alias("source_commit_ts"),
                                        F.col("bytes").alias("source_bytes"))
     full = plan_df.join(cat, OBJECT_KEY, "left").join(prof, OBJECT_KEY, "left")
