@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from snapshelf.functions.ordering import require_checkpoint_dir
 from snapshelf.llm.carried import Carried
+from snapshelf.llm.raking import rake_cells, value_key
 from snapshelf.llm.words import chunks, split_words
 from snapshelf.sources.tables import read_table
 
-#: Most cells of a mixture; more raise an error.
-MAX_CELLS = 1_000_000
+#: Most cells that are raked in memory; more are raked as a table, with the same result.
+CELLS_IN_MEMORY = 100_000
 #: Groups of the hashed vocabulary that serve as topics.
 TOPICS = 8
 #: Targets lift small cells: shares are those of the cells' tokens to this power.
@@ -96,7 +97,8 @@ def describe_topics(documents: DataFrame, carry: Sequence[str] = ()) -> DataFram
 
 
 def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None = None,
-                  dimensions: Sequence[str] = DIMENSIONS, seed: int = 1, keep: float | None = None) -> DataFrame:
+                  dimensions: Sequence[str] = DIMENSIONS, seed: int = 1, keep: float | None = None,
+                  in_memory: int = CELLS_IN_MEMORY) -> DataFrame:
     """Add ``wanted``, ``probability`` and ``kept`` to rows with ``doc_id``, ``tokens`` and the ``dimensions``.
 
     ``targets`` gives token shares by value for some dimensions (null is a value; one
@@ -108,17 +110,24 @@ def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None =
     ask for, is above 1 there.  Without ``keep``, as much is kept as meets all targets.  Rows
     of one id are kept or dropped together, and rows of cells without tokens are kept.
     """
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return (_with_wanted(described, targets or {}, dimensions, keep, in_memory)
+            .withColumn("probability", F.least("wanted", F.lit(1.0))).withColumn("kept", chance < F.col("probability")))
+
+
+def _with_wanted(described: DataFrame, targets: Mapping[str, Mapping], dimensions: Sequence[str], keep: float | None, in_memory: int) -> DataFrame:
     spark = described.sparkSession
-    cells = described.groupBy(*dimensions).agg(F.sum("tokens").cast("double").alias("tokens")).orderBy(*dimensions).limit(MAX_CELLS + 1).collect()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"the dimensions have more than {MAX_CELLS} combinations")
+    sums = described.groupBy(*dimensions).agg(F.sum("tokens").cast("double").alias("tokens"))
+    cells = sums.orderBy(*dimensions).limit(in_memory + 1).collect()
+    if len(cells) > in_memory:
+        return _with_wanted_of_many(described, sums, targets, dimensions, keep)
     totals = np.array([c["tokens"] or 0 for c in cells], float)
     lifted = totals ** TEMPER
     places, wanted = [], []
     for d in dimensions:
         values = {v: i for i, v in enumerate(dict.fromkeys(c[d] for c in cells))}
         place = np.array([values[c[d]] for c in cells], int)
-        if targets and d in targets:
+        if d in targets:
             share = np.array([targets[d].get(v, 0) for v in values], float)
         else:
             share = np.bincount(place, lifted, len(values))
@@ -130,9 +139,24 @@ def mix_documents(described: DataFrame, targets: Mapping[str, Mapping] | None =
     kinds = ", ".join(f"k{i} {described.schema[d].dataType.simpleString()}" for i, d in enumerate(dimensions))
     known = spark.createDataFrame([(*[c[d] for d in dimensions], float(s)) for c, s in zip(cells, scale, strict=True)], f"{kinds}, wanted double")
     same = [described[d].eqNullSafe(known[f"k{i}"]) for i, d in enumerate(dimensions)]
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (described.join(F.broadcast(known), same).drop(*[f"k{i}" for i in range(len(dimensions))])
-            .withColumn("probability", F.least("wanted", F.lit(1.0))).withColumn("kept", chance < F.col("probability")))
+    return described.join(F.broadcast(known), same).drop(*[f"k{i}" for i in range(len(dimensions))])
+
+
+def _with_wanted_of_many(described: DataFrame, sums: DataFrame, targets: Mapping[str, Mapping], dimensions: Sequence[str], keep: float | None) -> DataFrame:
+    """The same for any number of cells, which stay on Spark."""
+    spark, keys = described.sparkSession, [f"_k{i}" for i in range(len(dimensions))]
+    cells = (sums.select(*[value_key(F.col(d)).alias(k) for d, k in zip(dimensions, keys, strict=True)], F.coalesce("tokens", F.lit(0.0)).alias("tokens"))
+             .checkpoint())
+    shares = {}
+    for d, k in zip(dimensions, keys, strict=True):
+        if d in targets:
+            given = spark.createDataFrame([(v, float(s)) for v, s in targets[d].items()], f"value {described.schema[d].dataType.simpleString()}, share double")
+            shares[k] = given.select(value_key(F.col("value")).alias(k), "share")
+        else:
+            shares[k] = cells.groupBy(k).agg(F.sum(F.pow("tokens", F.lit(TEMPER))).alias("share"))
+    known = rake_cells(cells, keys, shares, keep)
+    # A cell may hold a large part of all rows; Spark splits such a key of a join between tables.
+    return described.join(known, [value_key(described[d]) == known[k] for d, k in zip(dimensions, keys, strict=True)]).drop(*keys)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

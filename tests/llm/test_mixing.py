@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from snapshelf.llm.mixing import describe_topics, level, mix_documents, rake
+from snapshelf.llm.raking import rake_table
 
 
 def test_rake_meets_all_targets():
@@ -66,3 +67,20 @@ def test_default_mixture_evens_out_each_dimension(spark):
         share = (got.tokens * got.wanted).groupby(got[d]).sum() / (got.tokens * got.wanted).sum()
         assert np.allclose(share, lifted.groupby(got[d]).sum() / lifted.sum(), atol=1e-4)
     assert not np.allclose(got.wanted * got.tokens / lifted, (got.wanted * got.tokens / lifted).iloc[0], rtol=1e-3)     # raked, not only tempered
+
+
+def test_cells_on_spark_give_the_same_weights(spark):
+    """Raked as a table, as mixtures with very many cells are, and in memory."""
+    rng = np.random.default_rng(5)
+    rows = [(i, int(10 ** rng.uniform(0, 5)), f"s{rng.integers(9)}" if i % 11 else None, int(rng.integers(4)) if i % 7 else None) for i in range(300)]
+    rows += [(900, 0, "blank", None), (901, None, "blank", 1), (None, 50, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, tokens long, source string, topic int")
+    wanted = {"topic": {0: 0.3, 1: 0.2, None: 0.4, 99: 0.1}}
+    for targets, keep in ((None, 0.8), (None, None), (wanted, 0.5), (None, 1.0)):
+        few, many = ({r.doc_id: (r.wanted, r.kept) for r in mix_documents(docs, targets, ("source", "topic"), keep=keep, in_memory=n).collect()} for n in (1000, 5))
+        assert few.keys() == many.keys() and len(few) == len(rows)
+        assert np.allclose([few[i][0] for i in few], [many[i][0] for i in few], rtol=1e-4)
+    with pytest.raises(ValueError, match="contradict"):
+        pair = spark.createDataFrame([(1, 20, "a", "x"), (2, 2, "a", "y"), (3, 78, "b", "y")], "doc_id long, tokens long, source string, lang string")
+        rake_table(pair.withColumn("tokens", pair.tokens.cast("double")), {d: spark.createDataFrame(t, f"{d} string, share double") for d, t in (
+            ("source", [("a", 0.1), ("b", 0.9)]), ("lang", [("x", 0.3), ("y", 0.7)]))}, sweeps=5)
