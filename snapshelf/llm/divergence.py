@@ -118,7 +118,8 @@ def compare_sources(documents: DataFrame, least: int = LEAST, listed: int = LIST
                      .join(langs, "lang", "left").fillna(0, ["total", "lang_total", "terms"]), "sources")
 
     placed = global_positions(terms, [F.col("lang"), F.col("all").desc(), F.col("term")]).withColumn("position", F.col("position") - 1)
-    shares = (cells.join(placed, ["lang", "term"]).join(groups, ["lang", "source"])
+    # The terms grow with the texts and take far more memory than their files suggest, so they must not be broadcast.
+    shares = (cells.join(placed.hint("merge"), ["lang", "term"]).join(groups, ["lang", "source"])
               .select("lang", "source", "term", "position", _share(F.col("n"), F.col("total"), F.col("terms")).alias("share"),
                       _share(F.col("all"), F.col("lang_total"), F.col("terms")).alias("usual")))
 

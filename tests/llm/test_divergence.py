@@ -49,3 +49,9 @@ def test_matches_sums_over_all_terms(spark):
 
 def test_empty_table(spark):
     assert compare_sources(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_terms_are_not_broadcast(spark, capsys):
+    compare_sources(spark.createDataFrame([("the Zug", "en", "a", 1, ""), ("the", "en", "b", 1, "")], SCHEMA), 1).explain()
+    joins = re.findall(r"(\w+Join) \[lang#\d+L?, term#", capsys.readouterr().out)
+    assert joins and set(joins) == {"SortMergeJoin"}
