@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshelf.sources import schemas
+from snapshelf.sources import files, schemas
 
 #: Schema of the source's own system catalog, which is never synced.
 SYSTEM_SCHEMA = "INFORMATION_SCHEMA"
@@ -37,6 +37,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def stream_place(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a table from, and the pattern of its files' names: a table is one file in ``root`` or a folder of files."""
+    path = table_path(root, name)
+    return (path, None) if files.is_folder(spark, path) else (root, path.rpartition("/")[2])
+
+
 def user_objects(catalog: DataFrame) -> DataFrame:
     """Catalog rows outside the system schema (exact, case-sensitive)."""
     return catalog.filter(F.col("object_schema") != F.lit(SYSTEM_SCHEMA))

@@ -13,6 +13,7 @@ from snapshelf.operators.audit import job_status
 from snapshelf.sources.notices import NOTICE_COLUMNS, load_change_notices, read_feed, split_notices
 from snapshelf.sources.schemas import NOTICES
 from snapshelf.sources.tables import read_table
+from snapshelf.streaming import jobs
 from snapshelf.streaming import notices as sn
 from snapshelf.streaming import status as ss
 from snapshelf.streaming import tables
@@ -183,3 +184,12 @@ def test_readers_skip_a_version_that_is_being_written(spark, work_dir):
     tables.upsert(spark, table, df, ["k"], 0)
     os.makedirs(f"{table}/heads/{1:012d}/_temporary")
     assert [tuple(r) for r in tables.read_current(spark, table, df.schema).collect()] == [("A", 1)]
+
+
+def test_jobs_stream_tables_that_are_folders_of_files(spark, work_dir):
+    at = dt.datetime(2026, 11, 1, 9)
+    rows = [("V1", "r1", 1, at, at), ("V2", "r2", 1, at, None), ("V1", "r3", 2, at + dt.timedelta(hours=1), at), ("V1", "r1", 1, at, at)]
+    spark.createDataFrame(rows, NOTICES).repartition(3).write.parquet(f"{work_dir}/change_notices.parquet")
+    assert rows_of(jobs.stream_notice_ingest(spark, work_dir)) == sorted(set(rows), key=str)
+    assert {r["view_name"]: r["resource_id"] for r in jobs.stream_latest_notice(spark, work_dir).collect()} == {"V1": "r3", "V2": "r2"}
+    assert sorted((r["view_name"], r["notices"]) for r in jobs.stream_notice_counts(spark, work_dir).collect()) == [("V1", 1), ("V1", 1), ("V2", 1)]
