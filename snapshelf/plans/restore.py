@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshelf.functions.timefmt import dated_schema
-from snapshelf.operators.content import table_digests
+from snapshelf.functions.fingerprint import empty_digest, grouped_fingerprint
 from snapshelf.operators.timetravel import RunNotFound, manifest_rows, restorable_runs
 from snapshelf.operators.versions import latest_create, live_versions
 from snapshelf.plans.compact import delete_dropped
-from snapshelf.plans.store import SnapshotStore
+from snapshelf.plans.store import TAGS, SnapshotStore, dir_token
 from snapshelf.plans.sync import OWN_DIGEST, _run
 from snapshelf.sources.schemas import OBJECT_KEY, OBJECT_LOG
 
@@ -23,6 +23,11 @@ def _copy(row, schema: str = "curr_schema_name", version: str = "curr_table_vers
     return row[schema], f"{row['object_name']}_{row[version]:06d}"
 
 
+def _tokens(row, *names: str) -> tuple[str, str]:
+    schema, copy = _copy(row, *names)
+    return dir_token(schema), dir_token(copy)
+
+
 def restore_run(spark: SparkSession, store: SnapshotStore, run: int, run_ts: dt.datetime, run_id: int | None = None) -> DataFrame:
     """Commit a new run that serves the same names and rows as the restorable run ``run``.
 
@@ -53,7 +58,8 @@ def restore_run(spark: SparkSession, store: SnapshotStore, run: int, run_ts: dt.
         profile = [f.name for f in OBJECT_LOG.fields if f.name.startswith(("source_", "target_")) or f.name == "fingerprint_check"]
         of_old = (log.filter(F.col("action") == "CREATE").dropDuplicates(_VERSION)
                   .select(*OBJECT_KEY, F.col("curr_table_version").alias("restored_version"), *profile))
-        erased = [(*[p[k] for k in OBJECT_KEY], p["restored_version"]) for p in plan if store.is_rewritten(*_copy(p, "_from", "restored_version"))]
+        rewritten = store.rewritten_versions()
+        erased = [(*[p[k] for k in OBJECT_KEY], p["restored_version"]) for p in plan if _tokens(p, "_from", "restored_version") in rewritten]
         if erased:
             marks = spark.createDataFrame([(*e, True) for e in erased], "object_schema string, object_name string, restored_version int, _erased boolean")
             of_old = (of_old.join(marks, [*OBJECT_KEY, "restored_version"], "left")
@@ -72,21 +78,26 @@ def restore_run(spark: SparkSession, store: SnapshotStore, run: int, run_ts: dt.
 def _check(primary: SnapshotStore, replica: SnapshotStore, copied: list) -> dict[tuple[str, str, int], int]:
     """Row counts of copied versions, whose digests must equal those that the primary store logged, or those of its rows if it has none or rows were erased."""
     def digests(store: SnapshotStore, some: list, keyed: bool) -> dict:
-        frames = {}
-        for r in some:
-            rows = store.read_version(*_copy(r))
-            key = [F.lit(r[k]).alias(k) for k in OBJECT_KEY] if keyed else []
-            frames[r["object_schema"], _copy(r)[1]] = rows.select(*key, "*")
-        return {k: (d["row_count"], OWN_DIGEST + d["fingerprint"]) for d in (table_digests(frames).collect() if frames else [])
-                for k in [(d["object_schema"], d["object_name"])]}
-
-    name = lambda r: (r["object_schema"], _copy(r)[1])
+        """Row count and digest of each version, those with the same columns in one job."""
+        of, out = {_tokens(r): r for r in some}, {}
+        for versions, rows in store.read_alike(of):
+            columns = [c for c in rows.columns if c not in TAGS]
+            if keyed:
+                keys = store.spark.createDataFrame([(*v, *[of[v][k] for k in OBJECT_KEY]) for v in versions], ", ".join(f"{c} string" for c in [*TAGS, *OBJECT_KEY]))
+                rows, columns = rows.join(F.broadcast(keys), TAGS), [*OBJECT_KEY, *columns]
+            nothing = store.spark.range(1).select(empty_digest(rows.schema, columns)).first()[0]
+            found = {(d[0], d[1]): (d["row_count"], OWN_DIGEST + d["fingerprint"]) for d in grouped_fingerprint(rows, TAGS, columns).collect()}
+            out |= {v: found.get(v, (0, OWN_DIGEST + nothing)) for v in versions}
+        return out
+
+    name = _tokens
     found = digests(replica, copied, keyed=True)
     # Stores of separate tables log digests without the object's key; other tools log their own.
     rest = [r for r in copied if found[name(r)][1] != r["target_fingerprint"]]
     plain = digests(replica, rest, keyed=False)
     rest = [r for r in rest if plain[name(r)][1] != r["target_fingerprint"]]
-    there = digests(primary, [r for r in rest if not (r["target_fingerprint"] or "").startswith(OWN_DIGEST) or primary.is_rewritten(*_copy(r))], keyed=False)
+    rewritten = primary.rewritten_versions() if rest else ()
+    there = digests(primary, [r for r in rest if not (r["target_fingerprint"] or "").startswith(OWN_DIGEST) or name(r) in rewritten], keyed=False)
     if bad := [name(r) for r in rest if there.get(name(r)) != plain[name(r)]]:
         raise RuntimeError(f"copied versions differ from the primary store: {bad[:5]}")
     return {(*[r[k] for k in OBJECT_KEY], r["curr_table_version"]): found[name(r)][0] for r in copied}
