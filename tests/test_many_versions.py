@@ -37,3 +37,10 @@ def test_opened_names(store):
     read = lambda some: store.read_each(names(some), lambda copy, rows: seen.__setitem__(copy, rows))
     assert jobs(store, lambda: read(range(2))) == jobs(store, lambda: read(range(12)))
     assert seen["S_1", "T5_000001"].agg(F.sum("qty")).first()[0] == 10
+
+
+def test_erased_rows(store):
+    erase = lambda some, least: store.rewrite_versions(names(some), lambda rows: rows.filter(F.col("qty") != least))
+    assert jobs(store, lambda: erase(range(2), 99)) == jobs(store, lambda: erase(range(12), 99))
+    erase(range(12), 3)
+    assert store.read_version("S_1", "T3_000001").count() == 0 and store.read_version("S_1", "T4_000001").count() == 2
