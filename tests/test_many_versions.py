@@ -26,6 +26,12 @@ def names(some):
     return [("S_1", f"T{i}_000001") for i in some]
 
 
+def test_copies_for_a_restored_run(store):
+    copy = lambda some, to: store.copy_versions((*n, to, n[1]) for n in names(some))
+    assert jobs(store, lambda: copy(range(2), "S_2")) == jobs(store, lambda: copy(range(12), "S_3"))
+    assert sorted(map(tuple, store.read_version("S_3", "T7_000001").collect())) == [(7, "x")] * 2
+
+
 def test_digests_of_replicated_versions(store):
     logged = [{"object_schema": "S", "object_name": f"T{i}", "curr_schema_name": "S_1", "curr_table_version": 1, "target_fingerprint": None} for i in range(12)]
     assert jobs(store, lambda: _check(store, store, logged[:2])) == jobs(store, lambda: _check(store, store, logged))
