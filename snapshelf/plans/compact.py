@@ -18,25 +18,21 @@ from snapshelf.operators.retention import drop_records, expired_versions
 from snapshelf.operators.versions import live_versions
 from snapshelf.plans.store import COPY, NS, SnapshotStore, dir_token_col
 
-EXPIRED_SCHEMA = "object_schema string, object_name string, curr_schema_name string, curr_table_version int"
-
 
 def delete_dropped(spark: SparkSession, store: SnapshotStore) -> int:
-    """Delete the copies that the log says are dropped, and dated schemas without a live version; returns how many copies there were."""
+    """Delete the copies that the log says are dropped, and dated schemas without a live version; returns how many dropped copies there were."""
     log = store.version_log()
-    existing = store.list_copies()
-    if not existing:
-        return 0
-    have = spark.createDataFrame(existing, f"{NS} string, {COPY} string")
+    store.finish_rewrites()
+    have = store.copies()
     dropped = (log.filter(F.col("action") == "DROP")
                   .select(dir_token_col(F.col("curr_schema_name")).alias(NS),
                           dir_token_col(copy_name(F.col("object_name"), F.col("curr_table_version"))).alias(COPY))
-                  .distinct())
-    deleted = store.delete_versions(have.join(dropped, [NS, COPY], "left_semi").select(NS, COPY).collect())
-    live = live_versions(log).select(dir_token_col(F.col("curr_schema_name")).alias(NS)).distinct()
-    spaces = spark.createDataFrame([(e[0],) for e in existing], f"{NS} string").distinct()
-    store.delete_namespaces(r[NS] for r in spaces.join(live, NS, "left_anti").collect())
-    return deleted
+                  .distinct().withColumn("dropped", F.lit(True)))
+    live = live_versions(log).select(dir_token_col(F.col("curr_schema_name")).alias(NS)).distinct().withColumn("live", F.lit(True))
+    gone = (have.join(dropped, [NS, COPY], "left").join(live, NS, "left").filter("dropped OR live IS NULL")
+            .select(NS, COPY, F.coalesce("dropped", F.lit(False)).alias("dropped")).collect())
+    store.delete_versions((r[NS], r[COPY]) for r in gone)
+    return sum(r["dropped"] for r in gone)
 
 
 def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int | None = None,
@@ -52,10 +48,10 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
         log = store.version_log(keep)
         protected = store.published_versions()
         # The versions to drop are the list this job acts on: evaluate once.
-        expired_list = expired_versions(log, keep, protected).collect()
+        expired_list = expired_versions(log, keep, protected).toArrow()
         rid = run_id
-        if expired_list:
-            expired = spark.createDataFrame(expired_list, EXPIRED_SCHEMA)
+        if expired_list.num_rows:
+            expired = spark.createDataFrame(expired_list)
             rid = rid if rid is not None else store.next_run_id(now + dt.timedelta(minutes=30))
             if not store.object_log().filter(F.col("run_id") == rid).isEmpty():
                 raise ValueError(f"run {rid} is in the log already; its rows would be lost")
@@ -65,6 +61,6 @@ def compact(spark: SparkSession, store: SnapshotStore, keep: int, run_id: int |
         store.log_call("COMPACT", "FAILURE", f"call COMPACT {keep}\n{type(exc).__name__}: {exc}", session)
         raise
     store.log_call("COMPACT", "END", f"call COMPACT {keep}: {deleted} copies deleted", session)
-    if not expired_list:
+    if not expired_list.num_rows:
         return log.limit(0)
     return store.object_log().filter((F.col("run_id") == rid) & (F.col("action") == "DROP"))

@@ -27,7 +27,7 @@ from snapshelf.operators.versions import (changed_objects, create_rows_for, late
                                           reference_rows)
 from snapshelf.functions.timefmt import dated_schema
 from snapshelf.plans.compact import compact
-from snapshelf.plans.store import SnapshotStore, copy_targets
+from snapshelf.plans.store import SnapshotStore, copy_targets, file_shares
 from snapshelf.sources.schemas import OBJECT_KEY
 from snapshelf.sources.tables import user_objects
 
@@ -86,8 +86,7 @@ def _copy_profile(store: SnapshotStore, plan: list, source_rows: DataFrame, fing
     if rows is None:
         return spark.createDataFrame([], schema)
     cols = content_columns(source_rows)
-    files = (rows.groupBy(*OBJECT_KEY, "_file").agg(F.max("_file_size").alias("_sz"))
-                 .groupBy(*OBJECT_KEY).agg(F.sum("_sz").cast("long").alias("target_bytes")))
+    files = file_shares(rows, OBJECT_KEY).select(*OBJECT_KEY, F.col("bytes").alias("target_bytes"))
     prof = grouped_fingerprint(rows.select(*cols), OBJECT_KEY, cols, "target_row_count", "target_fingerprint")
     if not fingerprint:
         prof = prof.withColumn("target_fingerprint", F.lit(None).cast("string"))
@@ -137,22 +136,14 @@ def execute_copies(store: SnapshotStore, planned: DataFrame, source_rows: DataFr
 
 def write_copies(store: SnapshotStore, plan: list, source_rows: DataFrame, log: DataFrame) -> None:
     """Write the rows of the planned copies, never over a version that ``log`` names."""
-    spark = store.spark
-    plan_df = spark.createDataFrame([(p["object_schema"], p["object_name"], p["curr_schema_name"], p["curr_table_version"]) for p in plan],
-                                    "object_schema string, object_name string, curr_schema_name string, curr_table_version int")
+    targets = copy_targets(store.spark, [(p["object_schema"], p["object_name"], p["curr_schema_name"], p["curr_table_version"]) for p in plan])
     logged = (log.filter(F.col("action") == "CREATE")
-                 .join(F.broadcast(plan_df),
+                 .join(F.broadcast(targets),
                        OBJECT_KEY + ["curr_schema_name", "curr_table_version"], "left_semi").limit(1).collect())
     if logged:
         raise RuntimeError(f"refusing to overwrite logged version {logged[0]['curr_schema_name']}."
                            f"{logged[0]['object_name']}")
-    # An unlogged copy left by a stopped attempt is replaced, even when the
-    # object has no rows now (the write below would then create nothing).
-    store.replace_unlogged((p["curr_schema_name"], f"{p['object_name']}_{p['curr_table_version']:06d}") for p in plan)
-    store.write_versions(source_rows, copy_targets(spark, [
-        (p["object_schema"], p["object_name"], p["curr_schema_name"], p["curr_table_version"]) for p in plan]))
-    store.write_empty([(p["curr_schema_name"], f"{p['object_name']}_{p['curr_table_version']:06d}") for p in plan],
-                      T.StructType([f for f in source_rows.schema.fields if f.name not in OBJECT_KEY]))
+    store.write_versions(source_rows, targets)           # replaces unlogged copies that a stopped attempt left
 
 
 def commit_copies(store: SnapshotStore, plan_df: DataFrame, prof: DataFrame, source_rows: DataFrame, catalog: DataFrame,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapshelf.plans.restore import _check
-from snapshelf.plans.store import SnapshotStore, copy_targets
+from snapshelf.plans.store import FOLDERS, SnapshotStore, copy_targets
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,29 @@ def test_erased_rows(store):
     assert jobs(store, lambda: erase(range(2), 99)) == jobs(store, lambda: erase(range(12), 99))
     erase(range(12), 3)
     assert store.read_version("S_1", "T3_000001").count() == 0 and store.read_version("S_1", "T4_000001").count() == 2
+
+
+def test_versions_share_folders_and_go_alone(spark, work_dir):
+    store = SnapshotStore(spark, work_dir)
+    rows = spark.createDataFrame([("S", f"T{i}", i) for i in range(300) if i != 7], "object_schema string, object_name string, qty int")
+    store.write_versions(rows, copy_targets(spark, [("S", f"T{i}", "S_1", 1) for i in range(300)]))
+    files = lambda: spark.read.option("recursiveFileLookup", "true").parquet(store.data_dir)
+    assert len(store.list_copies()) == 300 and len(files().inputFiles()) <= FOLDERS
+    assert store.read_version("S_1", "T7_000001").columns == ["qty"] and store.read_version("S_1", "T7_000001").isEmpty()
+    assert store.delete_versions([("S_1", "T8_000001"), ("S_1", "unknown")]) == 1
+    assert len(store.list_copies()) == 299 and files().filter("qty = 8").isEmpty()
+    assert sorted(r[0] for r in store.scan_versions("qty int").select("qty").collect()) == [i for i in range(300) if i not in (7, 8)]
+    with pytest.raises(FileNotFoundError):
+        store.read_version("S_1", "T8_000001")
+    assert store.finish_rewrites() == 0
+
+
+def test_versions_in_folders_of_their_own_are_still_read(spark, work_dir):
+    store = SnapshotStore(spark, work_dir)
+    for copy, n in (("A_000001", 1), ("B_000001", 2), ("B_000001~1", 3)):
+        spark.range(n).write.parquet(f"{store.data_dir}/ns=S_1/copy={copy}")
+    assert store.read_version("S_1", "A_000001").count() == 1 and store.rewritten_versions() == {("S_1", "B_000001")}
+    store.copy_versions([("S_1", "B_000001", "S_2", "B_000002")])
+    assert store.finish_rewrites() == 1                  # the folder from before rows were erased
+    counts = {(r["object_schema"], r["object_name"]): r["row_count"] for r in store.catalog().collect()}
+    assert counts == {("S_1", "A_000001"): 1, ("S_1", "B_000001"): 3, ("S_2", "B_000002"): 3}
