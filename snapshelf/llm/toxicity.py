@@ -78,15 +78,15 @@ class ExampleIndex:
         self.ids, self.labels, self.idf, self.wide = ids, labels, idf, wide
         sizes = np.array([len(t) for t, _ in vectors], int)
         self.first = np.concatenate(([0], np.cumsum(sizes)))
-        self.terms = np.concatenate([np.empty(0, np.int32), *[t for t, _ in vectors]]).astype(np.int32)
-        self.counts = np.concatenate([np.empty(0, np.int32), *[n for _, n in vectors]]).astype(np.int32)
+        self.terms = np.concatenate([np.empty(0, np.int32), *[t for t, _ in vectors]]).astype(np.int32, copy=False)
+        self.counts = np.concatenate([np.empty(0, np.uint8), *[n for _, n in vectors]])
         self.rate = (labels.sum() + 1) / (len(labels) + 2)
         self.blank = (labels[sizes == 0].sum() + self.rate) / ((sizes == 0).sum() + 1)      # share of toxic texts without words
         self.matrix = None
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Unit vector of term counts."""
-        w = (1 + np.log(counts)) * self.idf[terms]
+        w = (1 + np.log(counts.astype(float))) * self.idf[terms]
         return w / max(np.sqrt((w * w).sum()), 1e-12)
 
     def _prepare(self) -> None:
@@ -145,6 +145,15 @@ class ExampleIndex:
         return float((near[toxic].sum() + PRIOR * self.rate) / (near.sum() + PRIOR)), self.ids[best][toxic][:3].tolist()
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts of one text, in as few bytes each as the largest needs: nearly always one."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def unpack_counts(packed: memoryview, terms: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // max(terms, 1) or 1}")
+
+
 def _known_terms(texts: pd.Series, known: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of ``texts`` with text, place in ``known`` (its length if not there) and count of each term."""
     for part in chunks(texts):
@@ -191,20 +200,26 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
         for batch in batches:
             for part, text, place, counts in _known_terms(batch["text"], shared.value):
                 edge = np.searchsorted(text, np.arange(1, len(batch["text"][part])))
-                cut = lambda values, edge=edge: [v.astype(np.int32).tobytes() for v in np.split(values, edge)]
-                yield pd.DataFrame({"id": batch["id"][part], "label": batch["label"][part], "terms": cut(place), "counts": cut(counts)})
+                yield pd.DataFrame({"id": batch["id"][part], "label": batch["label"][part], "terms": [t.astype(np.int32).tobytes() for t in np.split(place, edge)],
+                                    "counts": [pack_counts(n) for n in np.split(counts, edge)]})
 
     sums = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(len(terms) + 1, np.int64)
     found[column(sums, "term")] = column(sums, "n")
-    rows = chosen.mapInPandas(pack, "id long, label int, terms binary, counts binary").toArrow()
-    ids, given = column(rows, "id"), column(rows, "label").astype(np.int64)
-    vectors = [tuple(np.frombuffer(v.as_buffer(), np.int32) for v in pair) for pair in zip(rows.column("terms"), rows.column("counts"), strict=True)]
-    having = np.zeros((2, len(terms)), np.int64)         # clean and toxic examples with each term
-    for (t, _), label in zip(vectors, given, strict=True):
-        having[int(label > 0), t] += 1
-    weights = term_weights(int(found[-1]), found[:-1], len(ids), having.sum(0), having[1], int((given > 0).sum()))
-    ready = spark.sparkContext.broadcast(ExampleIndex(ids, given, vectors, weights))
+
+    def example_index() -> ExampleIndex:
+        """What it is made from is as large as the index, and must be gone before that is sent out."""
+        rows = chosen.mapInPandas(pack, "id long, label int, terms binary, counts binary").toArrow()
+        ids, given, vectors = column(rows, "id"), column(rows, "label").astype(np.int64), []
+        having = np.zeros((2, len(terms)), np.int64)     # clean and toxic examples with each term
+        for packed, number, label in zip(rows.column("terms"), rows.column("counts"), given, strict=True):
+            t = np.frombuffer(packed.as_buffer(), np.int32)
+            vectors.append((t, unpack_counts(memoryview(number.as_buffer()), len(t))))
+            having[int(label > 0), t] += 1
+        weights = term_weights(int(found[-1]), found[:-1], len(ids), having.sum(0), having[1], int((given > 0).sum()))
+        return ExampleIndex(ids.copy(), given, vectors, weights)
+
+    ready = spark.sparkContext.broadcast(example_index())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, seen = ready.value, {}

@@ -1,8 +1,9 @@
 """Nearest examples against brute force, and scores of held-out documents.  The word "grumbol" is made up for the tests."""
 
 import numpy as np
+import pytest
 
-from snapshelf.llm.toxicity import ExampleIndex, document_toxicity, score_toxicity
+from snapshelf.llm.toxicity import ExampleIndex, document_toxicity, pack_counts, score_toxicity, unpack_counts
 
 
 def test_index_is_exact():
@@ -70,3 +71,9 @@ def test_held_out_documents(spark, data_dir):
     got = document_toxicity(spark, f"{data_dir}/sf0.1").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").filter("held_out").collect()
     right = lambda label: np.mean([r.predicted == label for r in got if r.toxic == label])
     assert right(1) > 0.8 and right(0) > 0.98
+
+
+@pytest.mark.parametrize("counts,size", [([1, 255], 1), ([1, 256], 2), ([70_000], 4), ([], 0)])
+def test_counts_take_few_bytes(counts, size):
+    packed = pack_counts(np.array(counts, np.int64))
+    assert len(packed) == size * len(counts) and unpack_counts(memoryview(packed), len(counts)).tolist() == counts
