@@ -29,27 +29,40 @@ NEUTRAL = 0.1
 STEMS = (4, 5, 6, 7, 8)
 #: Neighbours that vote, and weight of the overall rate beside them.
 NEIGHBOURS, PRIOR = 15, 0.5
-#: Terms in the matrix of examples, texts compared at once, and most error of a cosine in single precision.
-WIDE, TOGETHER, ROUNDING = 2048, 128, 2e-5
+#: Light terms, and the groups by which their share of a cosine is bounded.
+WIDE, GROUPS = 8192, 256
+#: Most examples whose cosine is summed one by one, texts compared at once, and most error of a cosine in single precision.
+MANY, TOGETHER, ROUNDING = 1000, 128, 2e-5
 #: A document is flagged if its score reaches this.
 THRESHOLD = 0.7
 
 _BREAKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
-def term_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term hash and count of every distinct term of each text, in that order."""
+def distinct_terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All distinct term hashes in ``texts``; then text, number among these and count of every distinct term of each text, in that order."""
     w = split_words([(t or "").lower() for t in texts], _BREAKS)
     text, terms = [w.text_of], [w.hashes]
     for size in STEMS:
         at, hashes = prefix_hashes(w, size)
         text.append(text[0][at])
         terms.append(hashes)
-    text, terms = np.concatenate(text), np.concatenate(terms).view(np.int64)
-    order = np.lexsort((terms, text))
+    text, terms = np.concatenate(text).astype(np.min_scalar_type(len(texts))), np.concatenate(terms).view(np.int64)
+    order = np.argsort(terms)
     text, terms = text[order], terms[order]
-    new = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (terms[1:] != terms[:-1])))) if len(text) else np.arange(0)
-    return text[new], terms[new], np.diff(np.append(new, len(text)))
+    new = _changes(terms)
+    number = np.repeat(np.arange(len(new), dtype=np.int32), np.diff(np.append(new, len(terms))))
+    order = np.argsort(text, kind="stable")              # short numbers are sorted in one pass over their bytes
+    text, number = text[order], number[order]
+    at = _changes(text, number)
+    return terms[new], text[at].astype(np.int64), number[at], np.diff(np.append(at, len(text)))
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Rows that differ from the row before, the first included."""
+    if not len(columns[0]):
+        return np.arange(0)
+    return np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], 0)))
 
 
 def term_weights(total: int, found: np.ndarray, size: int, examples: np.ndarray, toxic: np.ndarray, positive: int) -> np.ndarray:
@@ -66,12 +79,19 @@ def term_weights(total: int, found: np.ndarray, size: int, examples: np.ndarray,
     return np.maximum(idf, 1e-3) * (NEUTRAL + np.abs(apart))
 
 
+def spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``start`` on, as many as its ``size``, one span after the other."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)
+
+
 class ExampleIndex:
     """Exact nearest examples by cosine.
 
-    Cosines with all examples are summed in single precision: one matrix product covers
-    the ``wide`` most frequent terms, postings the others.  Whatever can be among the nearest
-    within the rounding error is then compared in double precision.
+    Most shared terms are frequent words that hardly weigh anything.  For the ``wide`` terms with
+    the least weight for their number of examples, a cosine's share is only bounded: in each group of such terms it is at most
+    the product of both texts' lengths.  The shares of all other terms are summed from postings in single precision.
+    Whatever can then be among the nearest is compared over all terms in double precision.
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray, wide: int = WIDE):
@@ -82,32 +102,41 @@ class ExampleIndex:
         self.counts = np.concatenate([np.empty(0, np.uint8), *[n for _, n in vectors]])
         self.rate = (labels.sum() + 1) / (len(labels) + 2)
         self.blank = (labels[sizes == 0].sum() + self.rate) / ((sizes == 0).sum() + 1)      # share of toxic texts without words
-        self.matrix = None
+        self.lengths = None
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Unit vector of term counts."""
-        w = (1 + np.log(counts.astype(float))) * self.idf[terms]
-        return w / max(np.sqrt((w * w).sum()), 1e-12)
+        w = self._weights(terms, counts)
+        return w / self._length(w)
+
+    def _weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return (1 + np.log(counts.astype(float))) * self.idf[terms]
+
+    @staticmethod
+    def _length(weights: np.ndarray) -> float:
+        return max(np.sqrt((weights * weights).sum()), 1e-12)
+
+    def _group_lengths(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Length of a vector in each group of light terms."""
+        return np.sqrt(np.bincount(self.group[terms], weights * weights, GROUPS + 1)[:GROUPS])
 
     def _prepare(self) -> None:
-        """Matrix and postings, made where they are used, as they are larger than what they come from."""
+        """Postings and lengths, made where they are used, as they are larger than what they come from."""
         often = np.bincount(self.terms, minlength=len(self.idf))
-        column = np.full(len(self.idf), -1, np.int32)
-        top = np.argsort(-often, kind="stable")[:self.wide]
-        column[top] = np.arange(len(top))
-        matrix, rest = np.zeros((len(self.ids), len(top)), np.float32), []
+        light = np.argsort(self.idf / np.maximum(often, 1), kind="stable")[:self.wide]
+        self.group = np.full(len(self.idf), GROUPS, np.int16)
+        self.group[light] = np.arange(len(light)) % GROUPS
+        self.bounds, lengths = np.zeros((len(self.ids), GROUPS), np.float32), np.ones(len(self.ids))
+        weights = np.empty(len(self.terms), np.float32)
         for i, (a, b) in enumerate(zip(self.first[:-1], self.first[1:], strict=True)):
-            terms = self.terms[a:b]
-            weights, at = self.weigh(terms, self.counts[a:b]).astype(np.float32), column[terms]
-            matrix[i, at[at >= 0]] = weights[at >= 0]
-            rest.append(weights[at < 0])
-        weights = np.concatenate([np.empty(0, np.float32), *rest])
-        rare = column[self.terms] < 0
-        order = np.argsort(self.terms[rare], kind="stable")
-        self.example = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.first))[rare][order]
+            w = self._weights(self.terms[a:b], self.counts[a:b])
+            lengths[i] = self._length(w)
+            weights[a:b] = w = w / lengths[i]
+            self.bounds[i] = self._group_lengths(self.terms[a:b], w)
+        order = np.argsort(self.terms, kind="stable")
         self.weight = weights[order]
-        often[top] = 0
-        self.column, self.posted, self.start, self.matrix = column, often, np.cumsum(often) - often, matrix
+        self.example = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.first))[order]
+        self.posted, self.start, self.lengths = often, np.cumsum(often) - often, lengths
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples and their cosines; of equally near ones the first."""
@@ -115,30 +144,50 @@ class ExampleIndex:
 
     def nearest_of(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """:meth:`nearest` for several texts at once."""
-        if self.matrix is None:
+        if self.lengths is None:
             self._prepare()
         queries = [self.weigh(t, n) for t, n in vectors]
-        dense = np.zeros((len(vectors), self.matrix.shape[1]), np.float32)
-        for row, (terms, _), query in zip(dense, vectors, queries, strict=True):
-            at = self.column[terms]
-            row[at[at >= 0]] = query[at >= 0]
-        full, out = np.zeros(len(self.idf)), []
-        for scores, (terms, _), query in zip(dense @ self.matrix.T, vectors, queries, strict=True):
-            size = self.posted[terms]
-            ends = np.cumsum(size)
-            if len(ends) and ends[-1]:
-                at = np.arange(ends[-1]) + np.repeat(self.start[terms] - ends + size, size)
-                scores = scores + np.bincount(self.example[at], self.weight[at] * np.repeat(query.astype(np.float32), size), len(scores))
-            least = np.partition(scores, -k)[-k] - ROUNDING if len(scores) > k else 0
-            near = np.flatnonzero((scores >= least) & (scores > 0))
-            full[terms] = query
-            exact = np.array([self.weigh(self.terms[a:b], self.counts[a:b]) @ full[self.terms[a:b]]
-                              for a, b in zip(self.first[near], self.first[near + 1], strict=True)])
-            full[terms] = 0
+        groups = np.array([self._group_lengths(t, q) for (t, _), q in zip(vectors, queries, strict=True)], np.float32).reshape(-1, GROUPS)
+        full, held, out = np.empty(len(self.idf)), np.zeros(len(self.idf), bool), []
+        for bounds, (terms, _), query in zip(groups @ self.bounds.T, vectors, queries, strict=True):
+            light = self.group[terms] < GROUPS
+            sums = self._shares(terms[~light], query[~light])
+            near = self._candidates(sums, sums + bounds, k)
+            if len(near) > MANY:
+                sums = sums + self._shares(terms[light], query[light])
+                near = self._candidates(sums, sums, k)
+            full[terms], held[terms] = query, True
+            exact = self._cosines(near, full, held)
+            held[terms] = False
             order = np.lexsort((self.ids[near], -exact.round(12)))[:k]
+            order = order[exact[order] > 0]
             out.append((near[order], exact[order]))
         return out
 
+    def _shares(self, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """What ``terms`` add to the cosine with each example."""
+        size = self.posted[terms]
+        at = spans(self.start[terms], size)
+        return np.bincount(self.example[at], self.weight[at] * np.repeat(query.astype(np.float32), size), len(self.ids))
+
+    @staticmethod
+    def _candidates(least: np.ndarray, most: np.ndarray, k: int) -> np.ndarray:
+        """Examples that can be among the ``k`` nearest if their cosines lie between ``least`` and ``most``."""
+        columns = 32 * k
+        if len(least) > 4 * columns:                     # the largest value of each column holds nearly all of the largest
+            least = least[:len(least) // columns * columns].reshape(-1, columns).max(0)
+        bar = np.partition(least, -k)[-k] - ROUNDING if len(least) > k else 0
+        return np.flatnonzero((most >= bar) & (most > 0))
+
+    def _cosines(self, examples: np.ndarray, query: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """Cosines with some examples, given the weight of every term in the text."""
+        size = self.first[examples + 1] - self.first[examples]
+        at = spans(self.first[examples], size)
+        shared = np.flatnonzero(held[self.terms[at]])
+        at, of = at[shared], np.repeat(np.arange(len(examples)), size)[shared]
+        shares = self._weights(self.terms[at], self.counts[at]) * query[self.terms[at]]
+        return np.bincount(of, shares, len(examples)) / self.lengths[examples]
+
     def vote(self, best: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
         """Score, and the ids of the nearest toxic examples.  It depends on the text alone: an example with the same text votes too."""
         toxic = self.labels[best] > 0
@@ -157,10 +206,10 @@ def unpack_counts(packed: memoryview, terms: int) -> np.ndarray:
 def _known_terms(texts: pd.Series, known: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of ``texts`` with text, place in ``known`` (its length if not there) and count of each term."""
     for part in chunks(texts):
-        text, terms, counts = term_counts(texts[part].tolist())
+        terms, text, number, counts = distinct_terms(texts[part].tolist())
         place = np.searchsorted(known, terms)
         place[np.append(known, 0)[place] != terms] = len(known)
-        yield part, text, place, counts
+        yield part, text, place[number], counts
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -179,7 +228,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
     def list_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in chunks(batch["text"]):
-                yield pd.DataFrame({"term": np.unique(term_counts(batch["text"][part].tolist())[1])})
+                yield pd.DataFrame({"term": distinct_terms(batch["text"][part].tolist())[0]})
 
     column = lambda frame, name: frame.column(name).to_numpy()
     terms = np.sort(column(chosen.mapInPandas(list_terms, "term long").distinct().toArrow(), "term"))

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from snapshelf.llm import toxicity
 from snapshelf.llm.toxicity import ExampleIndex, document_toxicity, pack_counts, score_toxicity, unpack_counts
 
 
@@ -31,6 +32,35 @@ def test_rare_terms_are_exact_too():
         assert a.tolist() == b.tolist() and np.allclose(x, y)
 
 
+def test_frequent_light_terms_are_bounded(monkeypatch):
+    """Texts share many light words and few heavy ones: few examples need all their terms compared, and the nearest are exact."""
+    rng = np.random.default_rng(6)
+    make = lambda: (t := np.sort(np.append(rng.choice(200, 80, False), 200 + rng.choice(300, 6, False))), rng.integers(1, 4, len(t)))
+    vectors, idf = [make() for _ in range(3000)], np.append(np.full(200, 0.05), np.full(300, 5.0))
+    index, compared = ExampleIndex(np.arange(3000), rng.integers(0, 2, 3000), vectors, idf, wide=200), []
+    cosines = index._cosines
+    monkeypatch.setattr(index, "_cosines", lambda examples, *more: compared.append(len(examples)) or cosines(examples, *more))
+    full = np.zeros((3000, 500))
+    for i, (t, n) in enumerate(vectors):
+        full[i, t] = index.weigh(t, n)
+    texts = [make() for _ in range(50)]
+    for (t, n), (best, near) in zip(texts, index.nearest_of(texts, 9), strict=True):
+        cosine = full[:, t] @ index.weigh(t, n)
+        assert best.tolist() == np.lexsort((np.arange(3000), -cosine.round(12)))[:9].tolist() and np.allclose(near, cosine[best])
+    assert np.mean(compared) < 100
+
+
+@pytest.mark.parametrize("many", [0, 10**6])
+def test_both_ways_to_compare_agree(monkeypatch, many):
+    rng = np.random.default_rng(7)
+    vectors = [(t := np.sort(rng.choice(300, 20, False)), rng.integers(1, 5, len(t))) for _ in range(400)]
+    given = np.arange(400), rng.integers(0, 2, 400), vectors, rng.random(300) + 0.5
+    want = ExampleIndex(*given, wide=0).nearest_of(vectors, 9)
+    monkeypatch.setattr(toxicity, "MANY", many)
+    for (a, x), (b, y) in zip(ExampleIndex(*given, wide=200).nearest_of(vectors, 9), want, strict=True):
+        assert a.tolist() == b.tolist() and np.allclose(x, y)
+
+
 def test_all_words_count(spark):
     """Toxic texts are told by words that clean ones use too, and one bad word does not outweigh a long clean text."""
     def text(i):
