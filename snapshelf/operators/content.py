@@ -36,6 +36,15 @@ def object_digests(rows: DataFrame, by: Sequence[str] = tuple(OBJECT_KEY)) -> Da
     return grouped_fingerprint(rows, list(by), content_columns(rows))
 
 
+def latest_rows(stored_rows: DataFrame) -> DataFrame:
+    """The rows of each object's newest version.
+
+    The list of newest versions, one row per object, goes to every task, so the rows are not shuffled.
+    """
+    latest = stored_rows.groupBy(*OBJECT_KEY).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    return stored_rows.join(F.broadcast(latest), [*OBJECT_KEY, VERSION_COLUMN], "left_semi")
+
+
 def object_fingerprints(source_rows: DataFrame, stored_rows: DataFrame) -> DataFrame:
     """Per object on either side: counts and digests of source and stored rows,
     computed alike, NULL digest where the object is absent."""

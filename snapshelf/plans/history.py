@@ -50,10 +50,10 @@ class RowHistory:
                  .filter(F.col("_have").isNull() | (F.col(VERSION) > F.col("_have"))).drop("_have").toArrow())
         if not fresh.num_rows:
             return 0
-        named = self.spark.createDataFrame(fresh)        # one row per object, of a size that Spark knows
+        named = F.broadcast(self.spark.createDataFrame(fresh))       # one row per object; the rows themselves stay where they are
         parts, step = self.table.parts_of(named), (self.table.last_step() or 0) + 1
         old = self.table.read(parts)
-        spans = follow_versions(old, rows.select(*OBJECT_KEY, *[f.name for f in self.table.schema.fields if f.name not in (*OBJECT_KEY, *SPAN)]), named)
-        self.table.replace(old.join(named, OBJECT_KEY, "left_anti").unionByName(spans), parts, step)
+        spans = follow_versions(old, rows.select(*OBJECT_KEY, *[f.name for f in self.table.schema.fields if f.name not in (*OBJECT_KEY, *SPAN)]), named, self.table.part())
+        self.table.replace(old.join(named, OBJECT_KEY, "left_anti"), parts, step, gathered=spans)
         self.known.upsert(named, (self.known.last_step() or 0) + 1)
         return fresh.num_rows

@@ -139,9 +139,7 @@ def object_change_summary(spark, root):
 
 def column_changes(spark, root):
     """Per object and column, blank values on both sides and values revised since the last copy."""
-    stored = _t(spark, root, "stored_rows")
-    latest = stored.groupBy(*OBJECT_KEY).agg(F.max("table_version").alias("table_version"))
-    return content.column_changes(_t(spark, root, "source_rows"), stored.join(latest, [*OBJECT_KEY, "table_version"], "left_semi"), "row_key")
+    return content.column_changes(_t(spark, root, "source_rows"), content.latest_rows(_t(spark, root, "stored_rows")), "row_key")
 
 
 def approx_distinct_rows(spark, root):
@@ -391,7 +389,7 @@ def row_history(spark, root):
     stored, source = _t(spark, root, "stored_rows"), _t(spark, root, "source_rows")
     latest = stored.groupBy(*OBJECT_KEY).agg(F.max("table_version").alias("table_version"))
     history = RowHistory(spark, new_work_dir(spark, "history"), source.drop(*OBJECT_KEY).schema)
-    history.add(stored.join(latest, [*OBJECT_KEY, "table_version"], "left_semi"), latest)
+    history.add(content.latest_rows(stored), latest)
     known = history.versions().withColumnRenamed("table_version", "last")
     listed = user_objects(_t(spark, root, "source_catalog")).select(*OBJECT_KEY).distinct()
     following = listed.join(known, OBJECT_KEY, "left").select(*OBJECT_KEY, (F.coalesce("last", F.lit(0)) + 1).alias("table_version")).toArrow()

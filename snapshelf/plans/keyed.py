@@ -35,7 +35,8 @@ class KeyedTable:
                  closed: Column | None = None):
         self.spark, self.root, self.schema, self.keys, self.parts, self.closed = spark, root, schema, list(keys), parts, closed
 
-    def _part(self) -> Column:
+    def part(self) -> Column:
+        """The part of a row, by its key."""
         return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.keys]), F.lit(self.parts)).cast("int")
 
     def last_step(self, before: int | None = None) -> int | None:
@@ -52,22 +53,29 @@ class KeyedTable:
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that hold the keys of ``rows``."""
-        return [r[0] for r in rows.select(self._part()).distinct().collect()]
+        return [r[0] for r in rows.select(self.part()).distinct().collect()]
 
     def within(self, rows: DataFrame, parts: Sequence[int]) -> DataFrame:
         """Those of ``rows`` whose keys belong to ``parts``."""
-        return rows.filter(self._part().isin(list(parts)))
+        return rows.filter(self.part().isin(list(parts)))
 
     def read(self, parts: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
         """All rows, or those of some parts, as of the newest step (before ``before``)."""
         folders = [f for p, f in self._head(before) if parts is None or p in parts]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
-    def replace(self, rows: DataFrame, parts: Sequence[int], step: int) -> None:
-        """Make ``rows`` the whole content of ``parts``, and add the closed ones to theirs."""
+    def replace(self, rows: DataFrame, parts: Sequence[int], step: int, gathered: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of ``parts``, and add the closed ones to theirs.
+
+        ``gathered`` are more such rows, which few tasks have of each part: they are written without a shuffle.
+        """
         folder = f"{self.root}/rows/{step:012d}-{uuid.uuid4().hex[:8]}"
-        part = self._part() if self.closed is None else F.when(self.closed, CLOSED).otherwise(self._part())
-        rows.select(*[F.col(f"`{c}`") for c in self.schema.names], part.alias(PART)).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        part = self.part() if self.closed is None else F.when(self.closed, CLOSED).otherwise(self.part())
+        columns = [*[F.col(f"`{c}`") for c in self.schema.names], part.alias(PART)]
+        out = rows.select(*columns).hint("rebalance", PART)
+        if gathered is not None:
+            out = out.unionByName(gathered.select(*columns))
+        out.write.partitionBy(PART).parquet(folder)
         new = [(int(d.split("=")[1]), f"{folder}/{d}") for d in files.list_dirs(self.spark, folder) if d.startswith(PART)]
         head = [h for h in self._head(step) if h[0] not in parts] + new
         self.spark.createDataFrame(head, "part int, folder string").coalesce(1).write.mode("overwrite").parquet(f"{self.root}/heads/{step:012d}")

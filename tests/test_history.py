@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from snapshelf.operators.history import rows_at
+from snapshelf.operators.history import follow_versions, rows_at
 from snapshelf.plans.history import RowHistory
 from snapshelf.plans.keyed import KeyedTable
 
@@ -50,6 +51,27 @@ def test_rows_that_end_are_the_youngest(spark, work_dir):
     assert sorted(tuple(r)[3:] for r in history.read().collect()) == [(1, 4, 1), (2, 3, 1), (2, 4, 1)]
 
 
+def test_rows_are_shuffled_once(spark, work_dir):
+    rows = spark.createDataFrame([("S", "A", 1)], "object_schema string, object_name string, n int")
+    history = RowHistory(spark, work_dir, rows.select("n").schema)
+    history.add(rows, versions(spark, ["A"], 1))
+    spans = follow_versions(history.read(), rows, F.broadcast(versions(spark, ["A"], 2)), history.table.part())
+    assert spans._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    written = []
+    history.table.replace = lambda others, parts, step, gathered: written.append(gathered)
+    history.add(rows, versions(spark, ["A"], 2))
+    assert written[0].columns == history.table.schema.names      # the spans are written as they come out
+
+
+def test_equal_numbers_of_different_bits_meet(spark, work_dir):
+    rows = lambda zero: spark.createDataFrame([("S", "A", zero, (zero,)), ("S", "A", float("nan"), (float("nan"),))],
+                                              "object_schema string, object_name string, x double, y struct<z:double>")
+    history = RowHistory(spark, work_dir, rows(0.0).select("x", "y").schema)
+    history.add(rows(0.0), versions(spark, ["A"], 1))
+    history.add(rows(-0.0), versions(spark, ["A"], 2))
+    assert [tuple(r)[4:] for r in history.read().collect()] == [(1, None, 1)] * 2
+
+
 def test_clashing_columns_are_refused(spark, work_dir):
     with pytest.raises(ValueError, match="copies"):
         RowHistory(spark, work_dir, spark.createDataFrame([], "copies int").schema)
