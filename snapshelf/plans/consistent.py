@@ -50,11 +50,14 @@ def sync_consistent(spark: SparkSession, store: SnapshotStore, read_source: Call
             if source.columns != columns:
                 raise SourceUnsettled("the columns of the source changed during the sync")
             now = {_key(r): r["fingerprint"] for r in object_digests(source).select(*OBJECT_KEY, "fingerprint").collect()}
-            unneeded = [k for k in plans if k not in now or now[k] == held.get(k)]
-            store.replace_unlogged((plans[k]["curr_schema_name"], f"{k[1]}_{plans[k]['curr_table_version']:06d}") for k in unneeded)
+            unneeded = {k for k in plans if k not in now or now[k] == held.get(k)}
+            todo = [k for k, digest in now.items()
+                    if digest != (profiles[k]["target_fingerprint"] if k in profiles and k not in unneeded else held.get(k))]
+            # Removed together, as each removal writes the other versions of the same folders again.
+            outdated = unneeded | (plans.keys() & todo)
+            store.replace_unlogged((plans[k]["curr_schema_name"], f"{k[1]}_{plans[k]['curr_table_version']:06d}") for k in outdated)
             for k in unneeded:
                 del plans[k], profiles[k]
-            todo = [k for k, digest in now.items() if digest != (profiles[k]["target_fingerprint"] if k in profiles else held.get(k))]
             if not todo:
                 break
             if done == rounds:

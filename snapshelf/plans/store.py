@@ -336,7 +336,7 @@ class SnapshotStore:
         write = uuid.uuid4().hex
         # REBALANCE lets AQE gather each folder into few files while still splitting a hot
         # object's rows over many tasks.  Sorted rows let readers of one version skip the others.
-        out = rows.join(targets, list(keys)).drop(*keys).hint("rebalance", PART).sortWithinPartitions(PART, *TAGS)
+        out = rows.join(F.broadcast(targets), list(keys)).drop(*keys).hint("rebalance", PART).sortWithinPartitions(PART, *TAGS)
         out.write.partitionBy(PART).parquet(f"{self.data_dir}/{write}")
         written = set(self.list_dirs(f"{self.data_dir}/{write}"))
         places = {v: Place(f"{write}/{PART}={n}", True) for v, n in part.items() if f"{PART}={n}" in written}

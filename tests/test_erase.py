@@ -117,6 +117,16 @@ def test_changes_during_a_sync(spark, work_dir):
         "A": ("REFERENCE", 0), "B": ("CREATE", 1), "Same": ("REFERENCE", 0), "New": ("REFERENCE", 0)}
 
 
+def test_outdated_copies_are_removed_together(spark, work_dir, monkeypatch):
+    store, now, removals = SnapshotStore(spark, f"{work_dir}/store"), [0], []
+    states = [{"A": [("a", 1)], "B": [("b", 1)], "Gone": [("g", 1)]}, {"A": [("a", 2)], "B": [("b", 1)]}]
+    replace = SnapshotStore._replace
+    monkeypatch.setattr(SnapshotStore, "_replace", lambda self, places, change: (removals.append({c for _, c in places}), replace(self, places, change)))
+    sync_consistent(spark, store, lambda: frame(spark, states[now[0]]), day(1), 1000, on_copied=lambda _: now.__setitem__(0, 1))
+    assert [r for r in removals if r] == [{"A_000001", "Gone_000001"}]      # each removal writes the versions beside it again
+    assert {n: served(store, n) for n in states[1]} == {n: [str(r) for r in rs] for n, rs in states[1].items()}
+
+
 def test_restless_source_commits_nothing(spark, work_dir):
     store, n = SnapshotStore(spark, f"{work_dir}/store"), [0]
     with pytest.raises(SourceUnsettled):
